@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 
-_QUOTED = re.compile(r'"((?:[^"]|"")*)"')
+_QUOTED = re.compile(r'"((?:[^"]|"")*+)"')
 _PLAIN = re.compile(r'[^,\r\n"]*')
 _DELIMITERS = ",\r\n"
 

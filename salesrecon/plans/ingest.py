@@ -64,10 +64,15 @@ def latest_versions(raw: DataFrame | None, records: DataFrame | None, feed: str)
     return keyed.unionByName(versions.where(F.col(cols[0]).isNull()).select(*cols))
 
 
+def merged_feed_of(raw: DataFrame, feed_files: DataFrame, feed: str) -> DataFrame:
+    """Surviving raw rows of ``feed`` after ``raw`` and every accepted file of that feed."""
+    parsed = deliveries.parse_deliveries(feed_files.where(F.col("feed") == feed))
+    return latest_versions(raw, deliveries.feed_records(parsed, feed), feed)
+
+
 def merge_deliveries(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """Surviving raw rows of ``feed`` after the raw table and every accepted delivery."""
-    parsed = deliveries.parse_deliveries(deliveries.read_feed_files(spark, data_dir))
-    return latest_versions(read_feed(spark, data_dir, feed), deliveries.feed_records(parsed, feed), feed)
+    return merged_feed_of(read_feed(spark, data_dir, feed), deliveries.read_feed_files(spark, data_dir), feed)
 
 
 def merged_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,51 +164,50 @@ def _apply_batch(state: DataFrame, batch: DataFrame, feed: str) -> DataFrame:
 
 
 def run_sales_merge(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    """Merge the delivered order and scan files of ``data_dir`` day by day under ``target``."""
+    raw = {f: read_feed(spark, data_dir, f) for f in SALES_MERGE_FEEDS}
+    return merge_sales_deliveries(raw, deliveries.read_feed_files(spark, data_dir), target)
+
+
+def merge_sales_deliveries(raw: dict[str, DataFrame], feed_files: DataFrame, target: str) -> DataFrame:
     """Merge each delivery day's order and scan files into the sales table under ``target``.
 
-    Layout: ``parsed/<attempt>`` (the accepted order and scan records, parsed
-    once by the first batch), ``state/<attempt>/<feed>`` (surviving raw
-    versions), ``sales/<attempt>`` (the sales table after that batch) and
-    ``ledger`` (one row per processed file with its batch and attempt). A
-    batch's ledger rows are appended only after its state and sales are
-    written, so the ledger is the commit point: a rerun after a stop resumes
-    from the last committed batch and never applies a recorded file again.
-    Batch 0 is the raw tables alone. Returns the latest committed sales table.
+    Layout: ``state/<attempt>/<feed>`` (surviving raw versions),
+    ``sales/<attempt>`` (the sales table after that batch) and ``ledger`` (one
+    row per processed file with its batch and attempt). A batch's ledger rows
+    are appended only after its state and sales are written, so the ledger is
+    the commit point: a rerun after a stop resumes from the last committed
+    batch, picks up files delivered since, and never applies a recorded file
+    again. Batch 0 is the raw tables alone. Each batch parses only its own
+    day's files. Returns the latest committed sales table.
     """
+    spark = feed_files.sparkSession
     ledger_path = os.path.join(target, "ledger")
-    files = (deliveries.read_feed_files(spark, data_dir)
-             .where(F.col("feed").isin(*SALES_MERGE_FEEDS)).select("file_name", "delivered_at"))
+    sales_files = feed_files.where(F.col("feed").isin(*SALES_MERGE_FEEDS))
     ledger = _read_ledger(spark, ledger_path)
     if ledger is None:
         attempt = uuid.uuid4().hex
-        parsed = deliveries.parse_deliveries(deliveries.read_feed_files(spark, data_dir)
-                                             .where(F.col("feed").isin(*SALES_MERGE_FEEDS)))
-        (parsed.where((F.col("record_no") > 0) & F.col("reason").isNull())
-         .write.mode("errorifexists").parquet(os.path.join(target, "parsed", attempt)))
         _write_batch(spark, target, attempt,
-                     {f: latest_versions(read_feed(spark, data_dir, f), None, f)
-                      for f in SALES_MERGE_FEEDS})
+                     {f: latest_versions(raw[f], None, f) for f in SALES_MERGE_FEEDS})
         _commit(ledger_path, spark.createDataFrame([(None,)], "file_name string"), 0, attempt)
         ledger = _read_ledger(spark, ledger_path)
-    first_attempt = ledger.where(F.col("batch_no") == 0).first()["attempt"]
-    parsed = spark.read.parquet(os.path.join(target, "parsed", first_attempt))
     last = ledger.orderBy(F.desc("batch_no")).first()
     batch_no, attempt = last["batch_no"], last["attempt"]
     done = ledger.where(F.col("file_name").isNotNull()).select("file_name")
-    pending = files.join(done, "file_name", "left_anti")
+    pending = sales_files.join(done, "file_name", "left_anti")
     days = [r["day"] for r in pending.select(F.to_date("delivered_at").alias("day")).distinct()
             .orderBy("day").collect()]
     for day in days:
-        batch_files = pending.where(F.to_date("delivered_at") == F.lit(day)).select("file_name")
+        batch = pending.where(F.to_date("delivered_at") == F.lit(day))
+        parsed = deliveries.parse_deliveries(batch).where(F.col("record_no") > 0)
         merged = {}
         for feed in SALES_MERGE_FEEDS:
             state = spark.read.parquet(os.path.join(target, "state", attempt, feed))
-            records = deliveries.feed_records(parsed, feed).join(batch_files, "file_name", "left_semi")
-            merged[feed] = _apply_batch(state, records, feed)
+            merged[feed] = _apply_batch(state, deliveries.feed_records(parsed, feed), feed)
         batch_no += 1
         attempt = uuid.uuid4().hex
         _write_batch(spark, target, attempt, merged)
-        _commit(ledger_path, batch_files, batch_no, attempt)
+        _commit(ledger_path, batch.select("file_name"), batch_no, attempt)
     return spark.read.parquet(os.path.join(target, "sales", attempt))
 
 
