@@ -397,10 +397,12 @@ def publish_sales_by_date_of(sales: DataFrame, target: str) -> DataFrame:
 
     ``target`` must not exist yet: every publication goes to a fresh folder, so
     no earlier partition survives into it, and the report is read back from
-    what was written rather than from the plan that wrote it.
+    what was written rather than from the plan that wrote it. The rebalance
+    hint clusters rows by date for few files per partition, while adaptive
+    execution splits a date that holds a large share of all sales.
     """
     (sales.withColumn("sale_date", F.to_date("sale_ts"))
-     .repartition("sale_date")
+     .hint("rebalance", "sale_date")
      .write.mode("errorifexists").partitionBy("sale_date").parquet(target))
     written = sales.sparkSession.read.parquet(target)
     return (written.groupBy("sale_date")
