@@ -35,7 +35,7 @@ class Side:
     ts: str
 
 
-def _interval(delta: timedelta) -> Column:
+def interval_literal(delta: timedelta) -> Column:
     micros = int(delta / timedelta(microseconds=1))
     sign = "-" if micros < 0 else ""
     seconds = Decimal(abs(micros)).scaleb(-6)
@@ -44,7 +44,7 @@ def _interval(delta: timedelta) -> Column:
 
 def within_window(ts: Column, start: Column, lower: timedelta, upper: timedelta) -> Column:
     """``start + lower <= ts <= start + upper``, both ends inclusive."""
-    return ts.between(start + _interval(lower), start + _interval(upper))
+    return ts.between(start + interval_literal(lower), start + interval_literal(upper))
 
 
 def band_join(left: DataFrame, right: DataFrame, keys: list[str], left_ts: str, right_ts: str,
@@ -58,7 +58,7 @@ def band_join(left: DataFrame, right: DataFrame, keys: list[str], left_ts: str,
     bucket = "_band_bucket"
     left_b = left.withColumn(
         bucket, F.explode(F.array(*(
-            F.floor(hour_index(F.col(left_ts) + _interval(lower)) / width_hours) + step
+            F.floor(hour_index(F.col(left_ts) + interval_literal(lower)) / width_hours) + step
             for step in (0, 1))))).alias("_l")
     right_b = right.withColumn(
         bucket, F.floor(hour_index(F.col(right_ts)) / width_hours)).alias("_r")

@@ -13,7 +13,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesrecon.operators import matching
+from salesrecon.operators import assignment, matching
 from salesrecon.plans import marts, staging
 from salesrecon.plans.marts import MART_CTES, MATCH_KEYS, match_ctes_sql
 from salesrecon.plans.reports import flag_ids
@@ -241,3 +241,19 @@ SELECT *, CASE WHEN true_pos + false_pos = 0 THEN NULL ELSE CAST(true_pos AS DOU
           CASE WHEN true_pos + false_neg = 0 THEN NULL ELSE CAST(true_pos AS DOUBLE) / (true_pos + false_neg) END AS recall
 FROM c"""
 
+
+
+def max_pickup_assignment_of(orders: DataFrame, scans: DataFrame,
+                             window: timedelta = marts.PICKUP_WINDOW) -> DataFrame:
+    """A maximum one-to-one assignment of pickup orders to scans within the window.
+
+    Unlike the mutual nearest pass, an order whose nearest scan is taken falls
+    back to its next scan, so as many pairs form as the window allows.
+    """
+    return assignment.max_window_assignment(marts.pickup_orders(orders), scans, marts.MATCH_KEYS,
+                                            marts.ORDER_SIDE, marts.SCAN_SIDE, window)
+
+
+def max_pickup_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup orders paired with scans by a maximum assignment within 48 hours."""
+    return max_pickup_assignment_of(*_staged(spark, data_dir))
