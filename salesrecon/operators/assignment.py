@@ -28,31 +28,37 @@ from salesrecon.operators.matching import Side, interval_literal, eligible
 PAIR_SCHEMA = "left_id string, left_ts timestamp_ntz, right_id string, right_ts timestamp_ntz"
 
 
-def _sweep(window_micros: int):
+def _sweep(window_micros: int, group_cols: list[str]):
+    """Sweep partitions sorted by group, time, kind and ID; one queue per group."""
     limit = pd.Timedelta(microseconds=window_micros)
 
-    def sweep(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["ts", "kind", "id"], kind="stable")
+    def sweep(batches):
+        group = None
         open_orders: deque = deque()
-        out = {"left_id": [], "left_ts": [], "right_id": [], "right_ts": []}
-        for kind, rid, ts in zip(rows["kind"], rows["id"], rows["ts"]):
-            if kind == 0:
-                open_orders.append((ts, rid))
-                continue
-            while open_orders and open_orders[0][0] + limit < ts:
-                open_orders.popleft()
-            if open_orders:
-                ots, oid = open_orders.popleft()
-                out["left_id"].append(oid)
-                out["left_ts"].append(ots)
-                out["right_id"].append(rid)
-                out["right_ts"].append(ts)
-        return pd.DataFrame({
-            "left_id": pd.Series(out["left_id"], dtype=object),
-            "left_ts": pd.Series(out["left_ts"], dtype="datetime64[ns]"),
-            "right_id": pd.Series(out["right_id"], dtype=object),
-            "right_ts": pd.Series(out["right_ts"], dtype="datetime64[ns]"),
-        })
+        for rows in batches:
+            out = {"left_id": [], "left_ts": [], "right_id": [], "right_ts": []}
+            groups = zip(*(rows[c] for c in group_cols))
+            for g, kind, rid, ts in zip(groups, rows["kind"], rows["id"], rows["ts"]):
+                if g != group:
+                    group = g
+                    open_orders.clear()
+                if kind == 0:
+                    open_orders.append((ts, rid))
+                    continue
+                while open_orders and open_orders[0][0] + limit < ts:
+                    open_orders.popleft()
+                if open_orders:
+                    ots, oid = open_orders.popleft()
+                    out["left_id"].append(oid)
+                    out["left_ts"].append(ots)
+                    out["right_id"].append(rid)
+                    out["right_ts"].append(ts)
+            yield pd.DataFrame({
+                "left_id": pd.Series(out["left_id"], dtype=object),
+                "left_ts": pd.Series(out["left_ts"], dtype="datetime64[ns]"),
+                "right_id": pd.Series(out["right_id"], dtype=object),
+                "right_ts": pd.Series(out["right_ts"], dtype="datetime64[ns]"),
+            })
     return sweep
 
 
@@ -78,8 +84,11 @@ def max_window_assignment(left: DataFrame, right: DataFrame, keys: list[str], ls
     segmented = starts.withColumn("_segment", F.sum("_start").over(
         ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     micros = int(window / timedelta(microseconds=1))
-    pairs = (segmented.select(*keys, "_segment", "kind", "id", "ts")
-             .groupBy(*keys, "_segment").applyInPandas(_sweep(micros), PAIR_SCHEMA))
+    groups = [*keys, "_segment"]
+    pairs = (segmented.select(*groups, "kind", "id", "ts")
+             .repartition(*groups)
+             .sortWithinPartitions(*groups, "ts", "kind", "id")
+             .mapInPandas(_sweep(micros, groups), PAIR_SCHEMA))
     lag = seconds_between(F.col("left_ts"), F.col("right_ts"))
     by_left = Window.partitionBy("left_id").orderBy(lag, "right_id", "right_ts")
     by_right = Window.partitionBy("right_id").orderBy(lag, "left_id", "left_ts")
