@@ -98,8 +98,8 @@ def _pipeline() -> Pipeline:
     return Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=200, regParam=0.01,
-                           elasticNetParam=0.0, tol=1e-9),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01,
+                           elasticNetParam=0.0, tol=1e-6),
     ])
 
 
