@@ -64,8 +64,12 @@ def parse_deliveries(files: DataFrame) -> DataFrame:
 def file_audit_of(files: DataFrame, parsed: DataFrame) -> DataFrame:
     """One row per file: accepted, reason, data_records and the earlier identical delivery."""
     verdict = parsed.where(F.col("record_no") == 0).select("file_name", "reason", "data_records")
-    first = Window.partitionBy("feed", "content").orderBy("delivered_at", "file_name")
-    twins = (files.withColumn("_first_name", F.first("file_name").over(first))
+    # Files are compared by a SHA-256 digest of their text, so the shuffle that
+    # groups identical deliveries moves digests and names, not file contents.
+    first = Window.partitionBy("feed", "_digest").orderBy("delivered_at", "file_name")
+    digests = files.select("file_name", "feed", "delivered_at",
+                           F.sha2(F.col("content"), 256).alias("_digest"))
+    twins = (digests.withColumn("_first_name", F.first("file_name").over(first))
              .withColumn("_first_at", F.first("delivered_at").over(first))
              .select("file_name", "feed", "delivered_at",
                      F.when((F.col("_first_name") != F.col("file_name"))
