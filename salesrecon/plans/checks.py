@@ -9,12 +9,16 @@ number the business expects from the staged feeds.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesrecon.operators import quality
 from salesrecon.plans import marts, staging
 from salesrecon.plans.marts import MART_CTES
+from salesrecon.session import materialize, run_dir
+from salesrecon.sources.tables import read_feed
 
 # The sixteen constraints: (table, column, check); the relationship's parent
 # is the customer dimension's customer_email.
@@ -71,26 +75,43 @@ def run_checks(tables: dict[str, DataFrame]) -> DataFrame:
     return result.withColumn("passed", F.col("failures") == 0)
 
 
-def layer_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The six checked tables built from the raw feeds under ``data_dir``."""
-    orders = staging.stage_online_orders(spark, data_dir)
-    scans = staging.stage_pos_transactions(spark, data_dir)
-    members = staging.stage_loyalty_members(spark, data_dir)
-    matched = marts.matched_ids_of(orders, scans)
-    sales = marts.online_sales(orders).unionByName(marts.pos_sales(scans, matched))
-    return {
-        "stg_online_orders": orders,
-        "stg_pos_transactions": scans,
-        "stg_loyalty_members": members,
-        "int_pos_matched": matched,
-        "fct_sales": sales,
-        "dim_customers": marts.customers_of(sales, members),
+def layer_tables_of(orders_raw: DataFrame, scans_raw: DataFrame, members_raw: DataFrame,
+                    folder: str) -> dict[str, DataFrame]:
+    """Build the six checked tables in dependency order, each written under ``folder``.
+
+    Each table is built from the written tables before it, so the raw feeds
+    are read and typed once, and the checks read stored tables.
+    """
+    tables = {
+        "stg_online_orders": materialize(staging.stage(orders_raw, "online_orders"),
+                                         os.path.join(folder, "stg_online_orders")),
+        "stg_pos_transactions": materialize(staging.stage(scans_raw, "pos_transactions"),
+                                            os.path.join(folder, "stg_pos_transactions")),
+        "stg_loyalty_members": materialize(staging.stage(members_raw, "loyalty_members"),
+                                           os.path.join(folder, "stg_loyalty_members")),
     }
+    orders, scans = tables["stg_online_orders"], tables["stg_pos_transactions"]
+    tables["int_pos_matched"] = materialize(marts.matched_ids_of(orders, scans),
+                                            os.path.join(folder, "int_pos_matched"))
+    tables["fct_sales"] = materialize(
+        marts.online_sales(orders).unionByName(marts.pos_sales(scans, tables["int_pos_matched"])),
+        os.path.join(folder, "fct_sales"))
+    tables["dim_customers"] = materialize(
+        marts.customers_of(tables["fct_sales"], tables["stg_loyalty_members"]),
+        os.path.join(folder, "dim_customers"))
+    return tables
+
+
+def layer_tables(spark: SparkSession, data_dir: str, folder: str) -> dict[str, DataFrame]:
+    """The six checked tables built from the raw feeds under ``data_dir``, stored in ``folder``."""
+    return layer_tables_of(read_feed(spark, data_dir, "online_orders"),
+                           read_feed(spark, data_dir, "pos_transactions"),
+                           read_feed(spark, data_dir, "loyalty_members"), folder)
 
 
 def data_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures of each of the sixteen declared constraints."""
-    return run_checks(layer_tables(spark, data_dir))
+    return run_checks(layer_tables(spark, data_dir, run_dir(spark, "data_checks")))
 
 
 def _check_sql(table: str, column: str, check: str) -> str:
@@ -168,9 +189,11 @@ SELECT * FROM fct_sales f WHERE f.customer_email IS NOT NULL
 
 def diff_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bag difference of the sales table against the plain union of both feeds."""
-    orders = staging.stage_online_orders(spark, data_dir)
-    scans = staging.stage_pos_transactions(spark, data_dir)
-    return quality.diff_rows(marts.sales_of(orders, scans), marts.union_sales_of(orders, scans))
+    run = run_dir(spark, "diff_rows")
+    orders = materialize(staging.stage_online_orders(spark, data_dir), os.path.join(run, "orders"))
+    scans = materialize(staging.stage_pos_transactions(spark, data_dir), os.path.join(run, "scans"))
+    sales = materialize(marts.sales_of(orders, scans), os.path.join(run, "sales"))
+    return quality.diff_rows(sales, marts.union_sales_of(orders, scans))
 
 
 DIFF_ROWS_SQL = f"""

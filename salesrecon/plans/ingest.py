@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from salesrecon.functions.casts import parse_timestamp
 from salesrecon.operators import quality
 from salesrecon.plans import marts, staging
-from salesrecon.session import run_dir
+from salesrecon.session import materialize, run_dir
 from salesrecon.sources import deliveries
 from salesrecon.sources.tables import FEED_COLUMNS, read_feed
 
@@ -99,8 +99,9 @@ def dim_customers_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows the deliveries added to or removed from the sales table, as a bag difference."""
-    before = marts.fct_sales(spark, data_dir)
-    after = merged_sales(spark, data_dir)
+    run = run_dir(spark, "sales_change_log")
+    before = materialize(marts.fct_sales(spark, data_dir), os.path.join(run, "before"))
+    after = materialize(merged_sales(spark, data_dir), os.path.join(run, "after"))
     diff = quality.diff_rows(before, after)
     return diff.select(F.when(F.col("side") == "missing", "added").otherwise("removed").alias("change"),
                        *marts.SALES_COLUMNS)

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins at run time
 # (broadcasting only a side measured small, splitting skewed partitions), and
@@ -63,3 +63,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return os.path.join(checkpoint_dir(spark), job, uuid.uuid4().hex)
+
+
+def materialize(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as Parquet to the new folder ``folder`` and read it back.
+
+    Used where one result feeds several branches of a plan: the branches then
+    read the written table (with column pruning) instead of each recomputing
+    it from the raw feeds, and the lineage is cut at shared storage, so a lost
+    executor costs a re-read rather than a rebuild.
+    """
+    df.write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.parquet(folder)
