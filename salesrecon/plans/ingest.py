@@ -16,18 +16,21 @@ resumes where it stopped and a processed file is never applied twice.
 from __future__ import annotations
 
 import os
+import re
 import uuid
+from datetime import timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesrecon.functions.casts import parse_timestamp
 from salesrecon.operators import quality
 from salesrecon.plans import marts, staging
 from salesrecon.session import materialize, run_dir
 from salesrecon.sources import deliveries
-from salesrecon.sources.tables import FEED_COLUMNS, read_feed
+from salesrecon.sources.tables import FEED_COLUMNS, read_feed, text_schema
 
 
 def _versions(raw: DataFrame | None, records: DataFrame | None, feed: str) -> DataFrame:
@@ -153,15 +156,153 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SALES_MERGE_FEEDS = ("online_orders", "pos_transactions")
+# Raw text column holding the event time of each merged feed.
+EVENT_TEXT = {"online_orders": "order_timestamp", "pos_transactions": "txn_datetime"}
+SALES_TABLE = "fct_sales"
+# Day key of rows whose event time is missing or not a timestamp.
+NO_DAY = "none"
+# Calendar days a pickup window spans: a sale on day X depends only on orders
+# and scans dated within this many days of X (its order lies at most one
+# window before it, and that order's candidate scans at most one window after).
+MATCH_REACH_DAYS = -(-marts.PICKUP_WINDOW // timedelta(days=1))
 
 
-def _apply_batch(state: DataFrame, batch: DataFrame, feed: str) -> DataFrame:
-    """Records of a later delivery replace stored versions with the same ID."""
-    cols = FEED_COLUMNS[feed]
-    newest = latest_versions(None, batch, feed)
-    ids = newest.where(F.col(cols[0]).isNotNull()).select(cols[0])
-    kept = state.where(F.col(cols[0]).isNotNull()).join(ids, cols[0], "left_anti").select(*cols)
-    return kept.unionByName(state.where(F.col(cols[0]).isNull())).unionByName(newest)
+def _day_key(ts) -> F.Column:
+    return F.coalesce(F.date_format(ts, "yyyy-MM-dd"), F.lit(NO_DAY))
+
+
+def _with_event_day(rows: DataFrame, feed: str) -> DataFrame:
+    return rows.select(*FEED_COLUMNS[feed],
+                       _day_key(parse_timestamp(F.col(EVENT_TEXT[feed]))[0]).alias("_day"))
+
+
+def _state_schema(feed: str) -> T.StructType:
+    return text_schema(feed).add("_day", T.StringType())
+
+
+def _sales_of_state(orders: DataFrame, scans: DataFrame) -> DataFrame:
+    sales = marts.sales_of(staging.stage_orders(orders.select(*FEED_COLUMNS["online_orders"])),
+                           staging.stage_scans(scans.select(*FEED_COLUMNS["pos_transactions"])))
+    return sales.withColumn("_day", _day_key(F.col("sale_ts")))
+
+
+def _reaches(spark: SparkSession, days: set[str], near: int, far: int) -> tuple[set[str], set[str]]:
+    """Day keys within ``near`` and within ``far`` calendar days of ``days``, from one small job.
+
+    The no-day key stands alone: rows without an event time match nothing.
+    """
+    if not days:
+        return set(), set()
+    keys = spark.createDataFrame([(d,) for d in sorted(days)], "_day string")
+    day = F.to_date("_day")
+    spread = (keys.where(F.col("_day") != NO_DAY)
+              .select(F.explode(F.sequence(F.lit(-far), F.lit(far))).alias("offset"), day.alias("d"))
+              .select(_day_key(F.date_add("d", F.col("offset"))).alias("_day"),
+                      F.abs("offset").alias("offset"))
+              .unionByName(keys.where(F.col("_day") == NO_DAY).select("_day", F.lit(0).alias("offset")))
+              .groupBy("_day").agg(F.min("offset").alias("offset")))
+    rows = spread.collect()
+    return {r["_day"] for r in rows if r["offset"] <= near}, {r["_day"] for r in rows}
+
+
+class _Manifest:
+    """Which attempt's folder holds each (table, day) partition of the merge state.
+
+    Partitions are written once and never changed; a batch writes only the
+    days it touches and a new manifest naming the folder of every day. The
+    manifest is metadata: one row per table and calendar day, not per record.
+    """
+
+    def __init__(self, parts: dict[tuple[str, str], str]):
+        self.parts = parts
+
+    def days(self, table: str) -> set[str]:
+        return {d for t, d in self.parts if t == table}
+
+    def read(self, spark: SparkSession, table: str, schema: T.StructType,
+             days: set[str] | None = None) -> DataFrame:
+        paths = sorted(p for (t, d), p in self.parts.items() if t == table and (days is None or d in days))
+        if not paths:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(*paths)
+
+    def replace(self, table: str, days: set[str], written: dict[str, str]) -> "_Manifest":
+        kept = {k: p for k, p in self.parts.items() if not (k[0] == table and k[1] in days)}
+        kept.update({(table, d): p for d, p in written.items()})
+        return _Manifest(kept)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        rows = [(t, d, p) for (t, d), p in sorted(self.parts.items())]
+        (spark.createDataFrame(rows, "table_name string, day string, path string")
+         .coalesce(1).write.mode("errorifexists").parquet(path))
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> "_Manifest":
+        return _Manifest({(r["table_name"], r["day"]): r["path"] for r in spark.read.parquet(path).collect()})
+
+
+def _write_days(df: DataFrame, folder: str) -> dict[str, str]:
+    """Write ``df`` partitioned by its day key under ``folder``; the folder of each day written.
+
+    The written days are read off the file listing, so no job rereads the data.
+    Day keys are ISO dates or the no-day key, which need no escaping in paths.
+    """
+    df.withColumn("_part", F.col("_day")).write.mode("errorifexists").partitionBy("_part").parquet(folder)
+    schema = T.StructType([*df.schema.fields, T.StructField("_part", T.StringType())])
+    files = df.sparkSession.read.schema(schema).parquet(folder).inputFiles()
+    days = {m.group(1) for m in (re.search(r"/_part=([^/]+)/[^/]+$", f) for f in files) if m}
+    return {d: f"{folder}/_part={d}" for d in days}
+
+
+def _sales_schema(spark: SparkSession) -> T.StructType:
+    empty = {f: spark.createDataFrame([], _state_schema(f)) for f in SALES_MERGE_FEEDS}
+    return _sales_of_state(empty["online_orders"], empty["pos_transactions"]).schema
+
+
+def _first_batch(spark: SparkSession, raw: dict[str, DataFrame], target: str, attempt: str) -> _Manifest:
+    """Batch 0: the surviving raw versions and the sales table built from them, stored by day."""
+    manifest = _Manifest({})
+    for feed in SALES_MERGE_FEEDS:
+        written = _write_days(_with_event_day(latest_versions(raw[feed], None, feed), feed),
+                              os.path.join(target, "state", attempt, feed))
+        manifest = manifest.replace(feed, set(), written)
+    state = {f: manifest.read(spark, f, _state_schema(f)) for f in SALES_MERGE_FEEDS}
+    sales = _sales_of_state(state["online_orders"], state["pos_transactions"])
+    return manifest.replace(SALES_TABLE, set(), _write_days(sales, os.path.join(target, "sales", attempt)))
+
+
+def _next_batch(spark: SparkSession, manifest: _Manifest, records: dict[str, DataFrame],
+                target: str, attempt: str) -> _Manifest:
+    """Apply one delivery's records: later versions replace stored ones with the same ID.
+
+    Only the days holding a replaced or a new version are rewritten, and the
+    sales table is rebuilt only for days within one pickup window of them,
+    from the orders and scans within two windows; every other partition is
+    carried over from the previous manifest.
+    """
+    changed: set[str] = set()
+    for feed in SALES_MERGE_FEEDS:
+        id_col = FEED_COLUMNS[feed][0]
+        schema = _state_schema(feed)
+        newest = _with_event_day(latest_versions(None, records[feed], feed), feed)
+        ids = newest.where(F.col(id_col).isNotNull()).select(id_col)
+        replaced = manifest.read(spark, feed, schema).select(id_col, "_day").join(ids, id_col, "left_semi")
+        days = {r["_day"] for r in newest.select("_day").unionByName(replaced.select("_day"))
+                .distinct().collect()}
+        if not days:
+            continue
+        touched = manifest.read(spark, feed, schema, days)
+        kept = touched.where(F.col(id_col).isNotNull()).join(ids, id_col, "left_anti").select(*schema.names)
+        rows = kept.unionByName(touched.where(F.col(id_col).isNull())).unionByName(newest)
+        manifest = manifest.replace(feed, days, _write_days(rows, os.path.join(target, "state", attempt, feed)))
+        changed |= days
+    affected, context = _reaches(spark, changed, MATCH_REACH_DAYS, 2 * MATCH_REACH_DAYS)
+    if not affected:
+        return manifest
+    state = {f: manifest.read(spark, f, _state_schema(f), context) for f in SALES_MERGE_FEEDS}
+    sales = (_sales_of_state(state["online_orders"], state["pos_transactions"])
+             .where(F.col("_day").isin(sorted(affected))))
+    return manifest.replace(SALES_TABLE, affected, _write_days(sales, os.path.join(target, "sales", attempt)))
 
 
 def run_sales_merge(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
@@ -173,14 +314,17 @@ def run_sales_merge(spark: SparkSession, data_dir: str, target: str) -> DataFram
 def merge_sales_deliveries(raw: dict[str, DataFrame], feed_files: DataFrame, target: str) -> DataFrame:
     """Merge each delivery day's order and scan files into the sales table under ``target``.
 
-    Layout: ``state/<attempt>/<feed>`` (surviving raw versions),
-    ``sales/<attempt>`` (the sales table after that batch) and ``ledger`` (one
-    row per processed file with its batch and attempt). A batch's ledger rows
-    are appended only after its state and sales are written, so the ledger is
-    the commit point: a rerun after a stop resumes from the last committed
-    batch, picks up files delivered since, and never applies a recorded file
-    again. Batch 0 is the raw tables alone. Each batch parses only its own
-    day's files. Returns the latest committed sales table.
+    Layout: ``records/<attempt>`` holds the batch's parsed records,
+    ``state/<attempt>/<feed>`` and ``sales/<attempt>`` the day partitions an
+    attempt wrote, ``manifest/<attempt>`` names the folder of
+    every day of the state and the sales table after that batch, and
+    ``ledger`` has one row per processed file with its batch and attempt.
+    A batch's ledger rows are appended only after its partitions and manifest
+    are written, so the ledger is the commit point: a rerun after a stop
+    resumes from the last committed batch, picks up files delivered since, and
+    never applies a recorded file again; folders of an uncommitted attempt are
+    never read. Batch 0 is the raw tables alone. Each batch parses only its
+    own day's files. Returns the latest committed sales table.
     """
     spark = feed_files.sparkSession
     ledger_path = os.path.join(target, "ledger")
@@ -188,28 +332,28 @@ def merge_sales_deliveries(raw: dict[str, DataFrame], feed_files: DataFrame, tar
     ledger = _read_ledger(spark, ledger_path)
     if ledger is None:
         attempt = uuid.uuid4().hex
-        _write_batch(spark, target, attempt,
-                     {f: latest_versions(raw[f], None, f) for f in SALES_MERGE_FEEDS})
+        _first_batch(spark, raw, target, attempt).save(spark, os.path.join(target, "manifest", attempt))
         _commit(ledger_path, spark.createDataFrame([(None,)], "file_name string"), 0, attempt)
         ledger = _read_ledger(spark, ledger_path)
     last = ledger.orderBy(F.desc("batch_no")).first()
     batch_no, attempt = last["batch_no"], last["attempt"]
+    manifest = _Manifest.load(spark, os.path.join(target, "manifest", attempt))
     done = ledger.where(F.col("file_name").isNotNull()).select("file_name")
     pending = sales_files.join(done, "file_name", "left_anti")
     days = [r["day"] for r in pending.select(F.to_date("delivered_at").alias("day")).distinct()
             .orderBy("day").collect()]
     for day in days:
         batch = pending.where(F.to_date("delivered_at") == F.lit(day))
-        parsed = deliveries.parse_deliveries(batch).where(F.col("record_no") > 0)
-        merged = {}
-        for feed in SALES_MERGE_FEEDS:
-            state = spark.read.parquet(os.path.join(target, "state", attempt, feed))
-            merged[feed] = _apply_batch(state, deliveries.feed_records(parsed, feed), feed)
         batch_no += 1
         attempt = uuid.uuid4().hex
-        _write_batch(spark, target, attempt, merged)
+        # The day's files are parsed once; every step of the batch reads the stored records.
+        parsed = materialize(deliveries.parse_deliveries(batch).where(F.col("record_no") > 0),
+                             os.path.join(target, "records", attempt))
+        records = {f: deliveries.feed_records(parsed, f) for f in SALES_MERGE_FEEDS}
+        manifest = _next_batch(spark, manifest, records, target, attempt)
+        manifest.save(spark, os.path.join(target, "manifest", attempt))
         _commit(ledger_path, batch.select("file_name"), batch_no, attempt)
-    return spark.read.parquet(os.path.join(target, "sales", attempt))
+    return manifest.read(spark, SALES_TABLE, _sales_schema(spark)).drop("_day")
 
 
 def _read_ledger(spark: SparkSession, path: str) -> DataFrame | None:
@@ -221,15 +365,6 @@ def _read_ledger(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def _write_batch(spark: SparkSession, target: str, attempt: str, state: dict[str, DataFrame]) -> None:
-    for feed, df in state.items():
-        df.write.mode("errorifexists").parquet(os.path.join(target, "state", attempt, feed))
-    stored = {f: spark.read.parquet(os.path.join(target, "state", attempt, f)) for f in state}
-    sales = marts.sales_of(staging.stage_orders(stored["online_orders"]),
-                           staging.stage_scans(stored["pos_transactions"]))
-    sales.write.mode("errorifexists").parquet(os.path.join(target, "sales", attempt))
-
-
 def _commit(ledger_path: str, batch_files: DataFrame, batch_no: int, attempt: str) -> None:
     """Append the batch's files to the ledger: the batch counts as done from here on."""
     (batch_files.select(F.lit(batch_no).alias("batch_no"), F.lit(attempt).alias("attempt"),

@@ -92,3 +92,44 @@ def test_tier_history(spark):
     rows = ingest.loyalty_tier_history_of(raw, records).collect()
     assert_same_bag(rows, [("L1", "bronze", None, t1, False), ("L1", "silver", t1, t2, False),
                            ("L1", "gold", t2, None, True), ("L2", None, None, None, True)])
+
+
+def test_day_scoped_batches_equal_rebuild(spark, tmp_path):
+    raw = {"online_orders": spark.createDataFrame([
+        ("W5", "e@example.com", "2026-07-10T10:00:00", "SKU-5", "1", "2.00", "web", "pickup"),
+        ("W6", "f@example.com", "2026-07-30T23:00:00", "SKU-6", "1", "3.00", "web", "pickup"),
+        ("W7", "g@example.com", "2026-07-01T09:00:00", "SKU-7", "1", "4.00", "web", "ship"),
+        ("W8", "h@example.com", "not a time", "SKU-8", "1", "4.00", "web", "ship"),
+    ], text_schema("online_orders")),
+        "pos_transactions": spark.createDataFrame([
+            ("P5", "e@example.com", "2026-07-11T09:00:00", "SKU-5", "1", "2.00", "S1"),
+            ("P6", "f@example.com", "2026-08-01T23:00:00", "SKU-6", "1", "3.00", "S1"),
+        ], text_schema("pos_transactions"))}
+    # W5 moves ten days on, so P5 loses its order and P9 gains it; W10 competes
+    # for P6 across the 48-hour edge; W8 gets a readable time; P6 is re-scanned.
+    moves = ORDER_HEADER + ("\nW5,e@example.com,2026-07-20T10:00:00,SKU-5,1,2.00,web,pickup"
+                            "\nW10,f@example.com,2026-07-31T22:00:00,SKU-6,1,3.00,web,pickup"
+                            "\nW8,h@example.com,2026-07-15T08:00:00,SKU-8,1,4.00,web,ship\n")
+    scans = SCAN_HEADER + ("\nP9,e@example.com,2026-07-21T08:00:00,SKU-5,1,2.00,S2"
+                           "\nP10,f@example.com,2026-08-01T01:00:00,SKU-6,1,3.00,S2\n")
+    rescan = SCAN_HEADER + "\nP6,f@example.com,2026-08-02T00:00:00,SKU-6,1,3.00,S1\n"
+    files = spark.createDataFrame([
+        ("moves.csv", "online_orders", datetime(2026, 8, 3, 8), moves),
+        ("scans.csv", "pos_transactions", datetime(2026, 8, 4, 8), scans),
+        ("rescan.csv", "pos_transactions", datetime(2026, 8, 5, 8), rescan)], FILES_SCHEMA)
+    orders = staging.stage_orders(ingest.merged_feed_of(raw["online_orders"], files, "online_orders"))
+    scans_df = staging.stage_scans(ingest.merged_feed_of(raw["pos_transactions"], files, "pos_transactions"))
+    expected = marts.sales_of(orders, scans_df).collect()
+    target = str(tmp_path / "merge")
+    ingest.merge_sales_deliveries(raw, files.where(F.col("file_name") == "moves.csv"), target)
+    merged = ingest.merge_sales_deliveries(raw, files, target).collect()
+    assert_same_bag(merged, expected)
+    assert {r.sale_id for r in expected} >= {"P5", "W5", "W7", "W8"}
+    # Days no delivery touched still come from the first batch's partitions.
+    ledger = spark.read.parquet(target + "/ledger")
+    first = ledger.where(F.col("batch_no") == 0).first()["attempt"]
+    last = ledger.orderBy(F.desc("batch_no")).first()["attempt"]
+    manifest = {(r.table_name, r.day): r.path for r in spark.read.parquet(f"{target}/manifest/{last}").collect()}
+    assert first in manifest[("online_orders", "2026-07-01")]
+    assert first in manifest[("fct_sales", "2026-07-01")]
+    assert ("online_orders", "2026-07-10") not in manifest
