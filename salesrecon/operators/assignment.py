@@ -7,10 +7,11 @@ assignment can: with equal windows the earliest-opened order is always the
 one that closes first, and the exchange argument for points in intervals
 applies.
 
-The sweep is sequential only within independent pieces. Rows of a key are
-ordered by time with Spark windows, and a new segment starts where no earlier
-order's window reaches the row, so no pair crosses a segment boundary. Each
-(key, segment) is then swept by a small pandas function in its own task.
+The sweep is sequential only within independent pieces. A new segment starts
+where no earlier order's window reaches the row, so no pair crosses a segment
+boundary; segments are found per (key, window-wide time bucket). Each
+(key, segment) is then swept by a small pandas function, with one task
+sweeping many segments in turn.
 """
 
 from __future__ import annotations
@@ -62,6 +63,39 @@ def _sweep(window_micros: int, group_cols: list[str]):
     return sweep
 
 
+def _segments(events: DataFrame, keys: list[str], window: timedelta) -> DataFrame:
+    """Each event with the (time, kind, ID) of the row that starts its segment.
+
+    A row starts a segment when no earlier order of its key reaches it. Rows
+    are cut into buckets one window wide, so the only orders that can reach a
+    row lie in its own bucket or the one before. Row-level windows therefore
+    run per (key, bucket), and only one summary row per (key, bucket) is
+    ordered along a key's whole history, so a key busy all the time is still
+    spread over many tasks.
+    """
+    width = max(1, int(window / timedelta(microseconds=1)))
+    since = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col("ts"))
+    rows = events.withColumn("_bucket", F.floor(since / F.lit(width)))
+    local = Window.partitionBy(*keys, "_bucket").orderBy("ts", "kind", "id")
+    order_reach = F.when(F.col("kind") == 0, F.col("ts") + interval_literal(window))
+    reach_before = (rows.groupBy(*keys, "_bucket").agg(F.max(order_reach).alias("_prev_reach"))
+                    .withColumn("_bucket", F.col("_bucket") + 1))
+    reach = F.greatest(F.max(order_reach).over(local.rowsBetween(Window.unboundedPreceding, -1)),
+                       F.col("_prev_reach"))
+    flagged = (rows.join(reach_before, [*keys, "_bucket"], "left")
+               .withColumn("_reach", reach)
+               .withColumn("_start", F.col("_reach").isNull() | (F.col("ts") > F.col("_reach"))))
+    start_key = F.when(F.col("_start"), F.struct("ts", "kind", "id"))
+    history = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (flagged.groupBy(*keys, "_bucket").agg(F.max(start_key).alias("_last"))
+               .withColumn("_carry", F.max("_last").over(history)).drop("_last"))
+    last_local = F.max(start_key).over(local.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    seg = F.coalesce(last_local, F.col("_carry"))
+    return (flagged.join(carried, [*keys, "_bucket"], "left").withColumn("_seg", seg)
+            .select(*keys, "kind", "id", "ts", F.col("_seg.ts").alias("_seg_ts"),
+                    F.col("_seg.kind").alias("_seg_kind"), F.col("_seg.id").alias("_seg_id")))
+
+
 def max_window_assignment(left: DataFrame, right: DataFrame, keys: list[str], lside: Side,
                           rside: Side, window: timedelta) -> DataFrame:
     """Pairs (left ID and time, right ID and time, lag) of a maximum window assignment.
@@ -77,14 +111,9 @@ def max_window_assignment(left: DataFrame, right: DataFrame, keys: list[str], ls
                            .select(F.lit(1).alias("kind"), F.col(rside.id).alias("id"),
                                    F.col(rside.ts).alias("ts"), *keys))
               .dropDuplicates(["kind", "id", "ts", *keys]))
-    ordered = Window.partitionBy(*keys).orderBy("ts", "kind", "id")
-    reach = F.max(F.when(F.col("kind") == 0, F.col("ts") + interval_literal(window))).over(
-        ordered.rowsBetween(Window.unboundedPreceding, -1))
-    starts = events.withColumn("_start", (reach.isNull() | (F.col("ts") > reach)).cast("int"))
-    segmented = starts.withColumn("_segment", F.sum("_start").over(
-        ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    segmented = _segments(events, keys, window)
     micros = int(window / timedelta(microseconds=1))
-    groups = [*keys, "_segment"]
+    groups = [*keys, "_seg_ts", "_seg_kind", "_seg_id"]
     pairs = (segmented.select(*groups, "kind", "id", "ts")
              .repartition(*groups)
              .sortWithinPartitions(*groups, "ts", "kind", "id")
