@@ -257,3 +257,27 @@ def max_pickup_assignment_of(orders: DataFrame, scans: DataFrame,
 def max_pickup_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickup orders paired with scans by a maximum assignment within 48 hours."""
     return max_pickup_assignment_of(*_staged(spark, data_dir))
+
+
+def assignment_gain_of(orders: DataFrame, scans: DataFrame,
+                       window: timedelta = marts.PICKUP_WINDOW) -> DataFrame:
+    """Pairs of the maximum assignment whose order the mutual nearest pass leaves unpaired.
+
+    Each row is a pickup the stricter rule would keep as a duplicate sale, with
+    the scan the assignment absorbs instead; ``scan_in_mutual`` tells whether
+    the mutual pass already gave that scan to another order, i.e. whether the
+    gain comes from re-pairing rather than from a scan nobody claimed. Both
+    sides are keyed by ID, so the comparison is two shuffle joins on IDs.
+    """
+    mutual = marts.matched_pairs_of(orders, scans, window)
+    gained = (max_pickup_assignment_of(orders, scans, window)
+              .join(mutual.select("order_id").distinct(), "order_id", "left_anti"))
+    taken = mutual.select("txn_id").distinct().withColumn("scan_in_mutual", F.lit(True))
+    return (gained.join(taken, "txn_id", "left")
+            .select("order_id", "order_ts", "txn_id", "txn_ts", "lag_seconds",
+                    F.coalesce(F.col("scan_in_mutual"), F.lit(False)).alias("scan_in_mutual")))
+
+
+def assignment_vs_mutual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup orders the maximum assignment pairs but the mutual nearest pass does not."""
+    return assignment_gain_of(*_staged(spark, data_dir))

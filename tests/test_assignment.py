@@ -61,3 +61,18 @@ def test_assignment_is_maximum(spark, seed):
         assert p.lag_seconds == int((scan[1] - order[1]).total_seconds())
     assert len(pairs) == max_matching_size(orders, scans)
     assert len(pairs) >= len(brute_force_pairs(orders, scans))
+
+
+@pytest.mark.parametrize("seed", [1, 3])
+def test_assignment_gain_is_set_difference(spark, seed):
+    orders, scans = _unique_ids(*random_feeds(seed))
+    o = spark.createDataFrame(orders, ORDER_SCHEMA)
+    s = spark.createDataFrame(scans, SCAN_SCHEMA)
+    assigned = {(p.order_id, p.txn_id) for p in diagnostics.max_pickup_assignment_of(o, s).collect()}
+    mutual = brute_force_pairs(orders, scans)
+    mutual_orders = {m[0] for m in mutual}
+    mutual_scans = {m[2] for m in mutual}
+    expected = {(oid, tid, tid in mutual_scans) for oid, tid in assigned if oid not in mutual_orders}
+    got = diagnostics.assignment_gain_of(o, s).collect()
+    assert len(got) == len(expected)
+    assert {(g.order_id, g.txn_id, g.scan_in_mutual) for g in got} == expected
