@@ -8,7 +8,7 @@ begins and ends, so that hashing and window arithmetic stay in numpy.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -56,12 +56,17 @@ def split_words(texts: pa.Array, lower: bool = False) -> tuple[pa.Array, np.ndar
     return words, offsets
 
 
-def hash_strings(strings: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each string; equal strings have equal hashes in every task."""
+def hash_strings(strings: pa.Array, prepare: Callable[[pa.Array], pa.Array] | None = None
+                 ) -> np.ndarray:
+    """A 64-bit hash of each string; equal strings have equal hashes in every task.
+
+    ``prepare`` is applied to the distinct strings before they are hashed.
+    """
     if not len(strings):
         return np.zeros(0, np.uint64)
     coded = strings.dictionary_encode()
-    hashes = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False), categorize=False)
+    distinct = prepare(coded.dictionary) if prepare else coded.dictionary
+    hashes = pd.util.hash_array(distinct.to_numpy(zero_copy_only=False), categorize=False)
     return hashes[coded.indices.to_numpy(zero_copy_only=False)]
 
 
