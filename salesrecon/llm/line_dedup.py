@@ -135,8 +135,8 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     edges = sorted(set(lines.approxQuantile("doc_id", shares, 0.01))) if shares else []
     index = LineIndex(folder)
     for low, high in zip([None, *edges], [*edges, None]):
-        part = lines if low is None else lines.where(F.col("doc_id") > int(low))
-        index.add(part if high is None else part.where(F.col("doc_id") <= int(high)))
+        part = lines if low is None else lines.where(F.col("doc_id") > low)
+        index.add(part if high is None else part.where(F.col("doc_id") <= high))
     own = index.first_holders().groupBy("doc_id").agg(F.collect_list("line").alias("own"))
     left = "kept_text string" if with_text else "kept_sha256 string"
     return (docs.join(own, "doc_id", "left").select(F.col("shown").alias("doc_id"), "text", "own")
