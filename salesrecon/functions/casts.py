@@ -23,8 +23,8 @@ INTEGER_PATTERN = r"^\s*([+-]?\d+)\s*$"
 DECIMAL_PATTERN = r"^\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+))\s*$"
 # A digit other than zero after the second decimal place.
 EXTRA_DIGITS_PATTERN = r"\.\d{2}\d*[1-9]"
-# ISO calendar date only.
-DATE_PATTERN = r"^\s*(\d{4}-\d{2}-\d{2})\s*$"
+# ISO calendar date only, without anything around it.
+DATE_PATTERN = r"^(\d{4}-\d{2}-\d{2})\z"
 
 
 def _bad(text: Column, value: Column) -> Column:

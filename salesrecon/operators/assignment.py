@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from salesrecon.functions.casts import seconds_between
 from salesrecon.operators.matching import Side, interval_literal, eligible
+from salesrecon.session import materialize, run_dir
 
 PAIR_SCHEMA = "left_id string, left_ts timestamp_ntz, right_id string, right_ts timestamp_ntz"
 
@@ -101,9 +102,13 @@ def max_window_assignment(left: DataFrame, right: DataFrame, keys: list[str], ls
     """Pairs (left ID and time, right ID and time, lag) of a maximum window assignment.
 
     Rows with a NULL ID, time or key take no part. A row is one node, so an ID
-    repeated with other values could be paired twice; only the pair with the
-    shortest lag of such an ID is kept.
+    repeated with other values can be paired twice in a sweep. Of such an ID the
+    pair with the shortest lag is kept; the rows on the other side of the lost pairs
+    are free again, and the sweep repeats over all free rows until it loses none. No
+    pair can then be added. With repeated IDs the number of pairs may still fall
+    short of the maximum; without them, one sweep reaches it.
     """
+    folder = run_dir(left.sparkSession, "assignment")
     events = (eligible(left, [lside.id, lside.ts, *keys])
               .select(F.lit(0).alias("kind"), F.col(lside.id).alias("id"),
                       F.col(lside.ts).alias("ts"), *keys)
@@ -111,19 +116,39 @@ def max_window_assignment(left: DataFrame, right: DataFrame, keys: list[str], ls
                            .select(F.lit(1).alias("kind"), F.col(rside.id).alias("id"),
                                    F.col(rside.ts).alias("ts"), *keys))
               .dropDuplicates(["kind", "id", "ts", *keys]))
+    accepted, step = None, 0
+    while True:
+        step += 1
+        swept = materialize(_swept_pairs(events, keys, window), f"{folder}/swept-{step}")
+        single = materialize(_one_per_id(swept), f"{folder}/pairs-{step}")
+        accepted = single if accepted is None else accepted.unionByName(single)
+        if single.count() == swept.count():
+            break
+        used = (single.select(F.lit(0).alias("kind"), F.col("left_id").alias("id"))
+                .unionByName(single.select(F.lit(1).alias("kind"), F.col("right_id").alias("id"))))
+        events = materialize(events.join(used, ["kind", "id"], "left_anti"), f"{folder}/free-{step}")
+    return accepted.select(F.col("left_id").alias(lside.id), F.col("left_ts").alias(lside.ts),
+                           F.col("right_id").alias(rside.id), F.col("right_ts").alias(rside.ts),
+                           "lag_seconds")
+
+
+def _swept_pairs(events: DataFrame, keys: list[str], window: timedelta) -> DataFrame:
+    """The pairs of one sweep over every segment."""
     segmented = _segments(events, keys, window)
     micros = int(window / timedelta(microseconds=1))
     groups = [*keys, "_seg_ts", "_seg_kind", "_seg_id"]
-    pairs = (segmented.select(*groups, "kind", "id", "ts")
-             .repartition(*groups)
-             .sortWithinPartitions(*groups, "ts", "kind", "id")
-             .mapInPandas(_sweep(micros, groups), PAIR_SCHEMA))
+    return (segmented.select(*groups, "kind", "id", "ts")
+            .repartition(*groups)
+            .sortWithinPartitions(*groups, "ts", "kind", "id")
+            .mapInPandas(_sweep(micros, groups), PAIR_SCHEMA))
+
+
+def _one_per_id(pairs: DataFrame) -> DataFrame:
+    """Pairs that are the closest of both their IDs, with their lag."""
     lag = seconds_between(F.col("left_ts"), F.col("right_ts"))
     by_left = Window.partitionBy("left_id").orderBy(lag, "right_id", "right_ts")
     by_right = Window.partitionBy("right_id").orderBy(lag, "left_id", "left_ts")
-    single = (pairs.withColumn("_l", F.row_number().over(by_left))
-              .withColumn("_r", F.row_number().over(by_right))
-              .where((F.col("_l") == 1) & (F.col("_r") == 1)))
-    return single.select(F.col("left_id").alias(lside.id), F.col("left_ts").alias(lside.ts),
-                         F.col("right_id").alias(rside.id), F.col("right_ts").alias(rside.ts),
-                         lag.alias("lag_seconds"))
+    return (pairs.withColumn("_l", F.row_number().over(by_left))
+            .withColumn("_r", F.row_number().over(by_right))
+            .where((F.col("_l") == 1) & (F.col("_r") == 1))
+            .select("left_id", "left_ts", "right_id", "right_ts", lag.alias("lag_seconds")))

@@ -132,8 +132,29 @@ DATA_CHECKS_SQL = (f"WITH {MART_CTES}, checks AS ("
                      "failures = 0 AS passed FROM checks")
 
 
-def reconcile_counts(sales: DataFrame, orders: DataFrame, scans: DataFrame) -> DataFrame:
-    """actual = sales rows; expected = orders + scans - pickup orders; passed when equal."""
+class ChecksFailed(RuntimeError):
+    """A declared constraint or the count reconciliation does not hold."""
+
+    report: DataFrame | None = None  # what a failed run has to say, if it wrote a report
+
+
+def require_passed(*results: DataFrame) -> None:
+    """Raise ``ChecksFailed`` naming every row of ``results`` that did not pass."""
+    failed = [str(row.asDict()) for result in results for row in result.where(~F.col("passed")).collect()]
+    if failed:
+        raise ChecksFailed("; ".join(failed))
+
+
+def reconcile_counts(sales: DataFrame, orders: DataFrame, scans: DataFrame,
+                     expected: int | None = None) -> DataFrame:
+    """actual = sales rows; expected = orders + scans - pickup orders; passed when equal.
+
+    A known true count can be given as ``expected`` instead.
+    """
+    if expected is not None:
+        return sales.agg(F.count(F.lit(1)).alias("actual")).select(
+            "actual", F.lit(expected).cast("bigint").alias("expected"),
+            (F.col("actual") == expected).alias("passed"))
     actual = sales.agg(F.count(F.lit(1)).alias("actual"))
     o = orders.agg(F.count(F.lit(1)).alias("n_orders"),
                    F.count_if(F.col("fulfillment_type") == "pickup").alias("n_pickups"))

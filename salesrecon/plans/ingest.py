@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from salesrecon.functions.casts import parse_timestamp
 from salesrecon.operators import quality
 from salesrecon.plans import marts, staging
-from salesrecon.session import materialize, run_dir
+from salesrecon.session import lasting_dir, materialize, run_dir
 from salesrecon.sources import deliveries
 from salesrecon.sources.tables import FEED_COLUMNS, read_feed, text_schema
 
@@ -58,13 +58,26 @@ def _versions(raw: DataFrame | None, records: DataFrame | None, feed: str) -> Da
     return out
 
 
-def latest_versions(raw: DataFrame | None, records: DataFrame | None, feed: str) -> DataFrame:
-    """The surviving raw text row per ID of one feed, plus every NULL-ID row."""
+# What orders the versions of an ID: its delivery, and its place there.
+VERSION_TYPE = "struct<src:int,at:timestamp_ntz,file:string,rec:bigint>"
+
+
+def _version() -> F.Column:
+    return F.struct("_key.src", "_key.at", "_key.file", "_key.rec").cast(VERSION_TYPE).alias("_version")
+
+
+def _latest_keyed(raw: DataFrame | None, records: DataFrame | None, feed: str) -> DataFrame:
+    """The surviving row per ID with its version, plus every NULL-ID row."""
     cols = FEED_COLUMNS[feed]
     versions = _versions(raw, records, feed)
     keyed = (versions.where(F.col(cols[0]).isNotNull()).groupBy(cols[0])
-             .agg(F.max_by(F.struct(*cols), F.col("_key")).alias("_v")).select("_v.*"))
-    return keyed.unionByName(versions.where(F.col(cols[0]).isNull()).select(*cols))
+             .agg(F.max_by(F.struct(*cols, _version()), F.col("_key")).alias("_v")).select("_v.*"))
+    return keyed.unionByName(versions.where(F.col(cols[0]).isNull()).select(*cols, _version()))
+
+
+def latest_versions(raw: DataFrame | None, records: DataFrame | None, feed: str) -> DataFrame:
+    """The surviving raw text row per ID of one feed, plus every NULL-ID row."""
+    return _latest_keyed(raw, records, feed).select(*FEED_COLUMNS[feed])
 
 
 def merged_feed_of(raw: DataFrame, feed_files: DataFrame, feed: str) -> DataFrame:
@@ -172,12 +185,14 @@ def _day_key(ts) -> F.Column:
 
 
 def _with_event_day(rows: DataFrame, feed: str) -> DataFrame:
-    return rows.select(*FEED_COLUMNS[feed],
+    return rows.select(*FEED_COLUMNS[feed], "_version",
                        _day_key(parse_timestamp(F.col(EVENT_TEXT[feed]))[0]).alias("_day"))
 
 
 def _state_schema(feed: str) -> T.StructType:
-    return text_schema(feed).add("_day", T.StringType())
+    version = (T.StructType().add("src", T.IntegerType()).add("at", T.TimestampNTZType())
+               .add("file", T.StringType()).add("rec", T.LongType()))
+    return text_schema(feed).add("_version", version).add("_day", T.StringType())
 
 
 def _sales_of_state(orders: DataFrame, scans: DataFrame) -> DataFrame:
@@ -263,7 +278,7 @@ def _first_batch(spark: SparkSession, raw: dict[str, DataFrame], target: str, at
     """Batch 0: the surviving raw versions and the sales table built from them, stored by day."""
     manifest = _Manifest({})
     for feed in SALES_MERGE_FEEDS:
-        written = _write_days(_with_event_day(latest_versions(raw[feed], None, feed), feed),
+        written = _write_days(_with_event_day(_latest_keyed(raw[feed], None, feed), feed),
                               os.path.join(target, "state", attempt, feed))
         manifest = manifest.replace(feed, set(), written)
     state = {f: manifest.read(spark, f, _state_schema(f)) for f in SALES_MERGE_FEEDS}
@@ -275,6 +290,9 @@ def _next_batch(spark: SparkSession, manifest: _Manifest, records: dict[str, Dat
                 target: str, attempt: str) -> _Manifest:
     """Apply one delivery's records: later versions replace stored ones with the same ID.
 
+    A file that turns up late may hold versions older than the stored ones, by
+    delivery time, file name and record number; those are left out.
+
     Only the days holding a replaced or a new version are rewritten, and the
     sales table is rebuilt only for days within one pickup window of them,
     from the orders and scans within two windows; every other partition is
@@ -284,7 +302,11 @@ def _next_batch(spark: SparkSession, manifest: _Manifest, records: dict[str, Dat
     for feed in SALES_MERGE_FEEDS:
         id_col = FEED_COLUMNS[feed][0]
         schema = _state_schema(feed)
-        newest = _with_event_day(latest_versions(None, records[feed], feed), feed)
+        newest = _with_event_day(_latest_keyed(None, records[feed], feed), feed)
+        stored = manifest.read(spark, feed, schema).select(
+            F.col(id_col).alias("_id"), F.col("_version").alias("_stored"))
+        newest = newest.join(stored, (F.col(id_col) == F.col("_id")) & (F.col("_stored") > F.col("_version")),
+                             "left_anti")
         ids = newest.where(F.col(id_col).isNotNull()).select(id_col)
         replaced = manifest.read(spark, feed, schema).select(id_col, "_day").join(ids, id_col, "left_semi")
         days = {r["_day"] for r in newest.select("_day").unionByName(replaced.select("_day"))
@@ -374,4 +396,5 @@ def _commit(ledger_path: str, batch_files: DataFrame, batch_no: int, attempt: st
 
 def incremental_sales_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales table after merging every delivery day by upsert on ID, resumably."""
-    return run_sales_merge(spark, data_dir, run_dir(spark, "sales_merge"))
+    raw = [read_feed(spark, data_dir, feed) for feed in SALES_MERGE_FEEDS]
+    return run_sales_merge(spark, data_dir, lasting_dir(spark, "sales_merge", data_dir, *raw))

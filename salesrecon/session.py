@@ -7,11 +7,13 @@ shared storage; only a local session may fall back to a fresh private folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on: adaptive execution re-plans joins at run time
 # (broadcasting only a side measured small, splitting skewed partitions), and
@@ -65,6 +67,22 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(checkpoint_dir(spark), job, uuid.uuid4().hex)
 
 
+def lasting_dir(spark: SparkSession, job: str, data_dir: str, *inputs: DataFrame) -> str:
+    """The folder of ``job`` over ``data_dir``, the same on every call.
+
+    A job that keeps state between runs finds it here again. ``inputs`` are the
+    file-based tables the state was built from: when one of their files has changed,
+    the folder is another one and the job starts afresh.
+    """
+    parts = [data_dir.rstrip("/")]
+    for table in inputs:
+        files = table.select("_metadata.file_path", "_metadata.file_size",
+                             "_metadata.file_modification_time").distinct()
+        row = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
+        parts.append(f"{row[0]}:{row[1]}")
+    return os.path.join(checkpoint_dir(spark), job, hashlib.sha256("|".join(parts).encode()).hexdigest())
+
+
 def materialize(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` as Parquet to the new folder ``folder`` and read it back.
 

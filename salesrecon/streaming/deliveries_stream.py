@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesrecon.plans import marts, staging
-from salesrecon.session import run_dir
+from salesrecon.session import lasting_dir
 from salesrecon.sources import deliveries
 from salesrecon.sources.tables import FEED_COLUMNS, read_feed, table_path
 
@@ -66,11 +66,8 @@ def run_delivery_stream(spark: SparkSession, files_path: str, target: str,
     resumes at the first unfinished batch.
     """
     reader = spark.readStream.schema(FEED_FILES_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    if os.path.isfile(files_path):
-        # A single local file: watch its folder for files of that name only.
-        reader = reader.option("pathGlobFilter", os.path.basename(files_path))
-        files_path = os.path.dirname(files_path)
-    stream = reader.parquet(files_path)
+    # Written as a pattern, the path may be a folder or a single file of any file system.
+    stream = reader.parquet(f"{files_path[:-1]}[{files_path[-1]}]")
     query = (stream.writeStream.foreachBatch(_handle_batch(target))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
@@ -110,7 +107,9 @@ def streamed_pickup_matches(spark: SparkSession, data_dir: str, target: str) ->
 
 
 def _stream_once(spark: SparkSession, data_dir: str, job: str) -> str:
-    folder = run_dir(spark, job)
+    """Stream the files not seen by an earlier call; the folder of all streamed records."""
+    raw = [read_feed(spark, data_dir, feed) for feed in STREAM_FEEDS]
+    folder = lasting_dir(spark, job, data_dir, *raw)
     run_delivery_stream(spark, table_path(data_dir, "feed_files"), os.path.join(folder, "out"),
                         os.path.join(folder, "checkpoint"))
     return os.path.join(folder, "out")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
+from decimal import Decimal
 
 import pytest
 from test_matching import ORDER_SCHEMA, SCAN_SCHEMA, WINDOW, brute_force_pairs, random_feeds
@@ -76,3 +77,16 @@ def test_assignment_gain_is_set_difference(spark, seed):
     got = diagnostics.assignment_gain_of(o, s).collect()
     assert len(got) == len(expected)
     assert {(g.order_id, g.txn_id, g.scan_in_mutual) for g in got} == expected
+
+
+def test_rows_that_lose_a_repeated_id_are_paired_again(spark):
+    at = datetime(2026, 3, 1)
+    order = lambda oid, sku, hour: (oid, at + timedelta(hours=hour), "a@example.com", sku, 1,
+                                    Decimal("5.00"), "pickup")
+    scan = lambda tid, sku, hour: (tid, at + timedelta(hours=hour), "a@example.com", sku, 1, Decimal("5.00"))
+    # P1 was recorded under two SKUs. It goes to the closer W2, and W1 is left with P2.
+    rows = ([order("W1", "SKU-1", 0), order("W2", "SKU-2", 4)],
+            [scan("P1", "SKU-1", 5), scan("P1", "SKU-2", 5), scan("P2", "SKU-1", 6)])
+    pairs = diagnostics.max_pickup_assignment_of(
+        *(spark.createDataFrame(side, schema) for side, schema in zip(rows, (ORDER_SCHEMA, SCAN_SCHEMA))))
+    assert {(p.order_id, p.txn_id) for p in pairs.collect()} == {("W1", "P2"), ("W2", "P1")}

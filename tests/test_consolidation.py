@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from salesrecon.plans import consolidation
+import pytest
+
+from salesrecon.plans import checks, consolidation
 from salesrecon.sources.tables import text_schema
 
 CLEAN = {
@@ -37,7 +39,16 @@ def test_publish_only_when_checks_pass(spark, tmp_path):
     published = consolidation.published_table(spark, target, "fct_sales")
     assert sorted(r.sale_id for r in published.collect()) == ["P2", "W1", "W2"]
 
-    second = {r.table_name: r for r in consolidation.run_consolidation(spark, dirty, target).collect()}
+    with pytest.raises(checks.ChecksFailed, match="order_id") as failed:
+        consolidation.run_consolidation(spark, dirty, target)
+    second = {r.table_name: r for r in failed.value.report.collect()}
     assert second["stg_online_orders"].published and not second["fct_sales"].published
     still = consolidation.published_table(spark, target, "fct_sales")
     assert sorted(r.sale_id for r in still.collect()) == ["P2", "W1", "W2"]
+
+
+def test_supplied_count_decides_reconciliation(spark):
+    sales = spark.range(3)
+    checks.require_passed(checks.reconcile_counts(sales, None, None, expected=3))
+    with pytest.raises(checks.ChecksFailed):
+        checks.require_passed(checks.reconcile_counts(sales, None, None, expected=4))

@@ -133,3 +133,16 @@ def test_day_scoped_batches_equal_rebuild(spark, tmp_path):
     assert first in manifest[("online_orders", "2026-07-01")]
     assert first in manifest[("fct_sales", "2026-07-01")]
     assert ("online_orders", "2026-07-10") not in manifest
+
+
+def test_late_file_does_not_replace_a_newer_version(spark, tmp_path):
+    order = "W2,b@example.com,2026-07-01T11:00:00,SKU-2,{},7.50,app,ship\n"
+    files = spark.createDataFrame(
+        [("new.csv", "online_orders", datetime(2026, 7, 5), f"{ORDER_HEADER}\n{order.format(3)}"),
+         ("late.csv", "online_orders", datetime(2026, 7, 3), f"{ORDER_HEADER}\n{order.format(2)}")],
+        FILES_SCHEMA)
+    target = str(tmp_path / "merge")
+    ingest.merge_sales_deliveries(_raw(spark), files.where("file_name = 'new.csv'"), target)
+    merged = ingest.merge_sales_deliveries(_raw(spark), files, target)
+    assert [r.quantity for r in merged.where("sale_id = 'W2'").collect()] == [3]
+    assert_same_bag(merged.collect(), _one_pass(spark, files).select(*merged.columns).collect())

@@ -53,3 +53,10 @@ def test_stream_appends_each_file_once_across_restarts(spark, tmp_path):
     raw_orders = spark.read.parquet(str(data / "online_orders.parquet"))
     expected = marts.sales_of(staging.stage_orders(raw_orders), staging.stage_scans(raw_scans))
     assert_same_bag(sales.collect(), expected.collect())
+
+
+def test_second_call_resumes_from_a_uri(spark, small_dir):
+    first = deliveries_stream.streaming_sales_dedup(spark, f"file://{small_dir}")
+    before, records = first.count(), first.inputFiles()
+    again = deliveries_stream.streaming_sales_dedup(spark, f"file://{small_dir}")
+    assert before > 0 and again.count() == before and sorted(again.inputFiles()) == sorted(records)
