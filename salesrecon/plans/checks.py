@@ -90,6 +90,11 @@ def layer_tables_of(orders_raw: DataFrame, scans_raw: DataFrame, members_raw: Da
         "stg_loyalty_members": materialize(staging.stage(members_raw, "loyalty_members"),
                                            os.path.join(folder, "stg_loyalty_members")),
     }
+    return add_marts(tables, folder)
+
+
+def add_marts(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Add the three marts to the staged ``tables``, each written under ``folder``."""
     orders, scans = tables["stg_online_orders"], tables["stg_pos_transactions"]
     tables["int_pos_matched"] = materialize(marts.matched_ids_of(orders, scans),
                                             os.path.join(folder, "int_pos_matched"))
