@@ -287,11 +287,12 @@ def _first_batch(spark: SparkSession, raw: dict[str, DataFrame], target: str, at
 
 
 def _next_batch(spark: SparkSession, manifest: _Manifest, records: dict[str, DataFrame],
-                target: str, attempt: str) -> _Manifest:
+                target: str, attempt: str, late: bool) -> _Manifest:
     """Apply one delivery's records: later versions replace stored ones with the same ID.
 
-    A file that turns up late may hold versions older than the stored ones, by
-    delivery time, file name and record number; those are left out.
+    A delivery that is ``late``, applied after one of the same day or a later one, may
+    hold versions older than the stored ones, by delivery time, file name and record
+    number; those are left out.
 
     Only the days holding a replaced or a new version are rewritten, and the
     sales table is rebuilt only for days within one pickup window of them,
@@ -303,10 +304,11 @@ def _next_batch(spark: SparkSession, manifest: _Manifest, records: dict[str, Dat
         id_col = FEED_COLUMNS[feed][0]
         schema = _state_schema(feed)
         newest = _with_event_day(_latest_keyed(None, records[feed], feed), feed)
-        stored = manifest.read(spark, feed, schema).select(
-            F.col(id_col).alias("_id"), F.col("_version").alias("_stored"))
-        newest = newest.join(stored, (F.col(id_col) == F.col("_id")) & (F.col("_stored") > F.col("_version")),
-                             "left_anti")
+        if late:
+            stored = manifest.read(spark, feed, schema).select(
+                F.col(id_col).alias("_id"), F.col("_version").alias("_stored"))
+            newest = newest.join(stored, (F.col(id_col) == F.col("_id"))
+                                 & (F.col("_stored") > F.col("_version")), "left_anti")
         ids = newest.where(F.col(id_col).isNotNull()).select(id_col)
         replaced = manifest.read(spark, feed, schema).select(id_col, "_day").join(ids, id_col, "left_semi")
         days = {r["_day"] for r in newest.select("_day").unionByName(replaced.select("_day"))
@@ -364,6 +366,8 @@ def merge_sales_deliveries(raw: dict[str, DataFrame], feed_files: DataFrame, tar
     pending = sales_files.join(done, "file_name", "left_anti")
     days = [r["day"] for r in pending.select(F.to_date("delivered_at").alias("day")).distinct()
             .orderBy("day").collect()]
+    applied = (sales_files.join(done, "file_name", "left_semi")
+               .agg(F.max(F.to_date("delivered_at"))).first()[0])
     for day in days:
         batch = pending.where(F.to_date("delivered_at") == F.lit(day))
         batch_no += 1
@@ -372,7 +376,8 @@ def merge_sales_deliveries(raw: dict[str, DataFrame], feed_files: DataFrame, tar
         parsed = materialize(deliveries.parse_deliveries(batch).where(F.col("record_no") > 0),
                              os.path.join(target, "records", attempt))
         records = {f: deliveries.feed_records(parsed, f) for f in SALES_MERGE_FEEDS}
-        manifest = _next_batch(spark, manifest, records, target, attempt)
+        manifest = _next_batch(spark, manifest, records, target, attempt,
+                               late=applied is not None and day <= applied)
         manifest.save(spark, os.path.join(target, "manifest", attempt))
         _commit(ledger_path, batch.select("file_name"), batch_no, attempt)
     return manifest.read(spark, SALES_TABLE, _sales_schema(spark)).drop("_day")
