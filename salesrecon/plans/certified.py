@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesrecon.plans import checks, staging
-from salesrecon.plans.consolidation import publish
 from salesrecon.session import lasting_dir, materialize
+from salesrecon.sources.published import publish, run_folder
 
 # Published tables are global views with this prefix, for all sessions of the application.
 VIEW_PREFIX = "certified_"
@@ -60,7 +60,7 @@ def certify(orders: DataFrame, scans: DataFrame, members: DataFrame, target: str
     constraint raises ``ChecksFailed`` and leaves the earlier publication.
     """
     spark, run_id = orders.sparkSession, uuid.uuid4().hex
-    run = os.path.join(target, "runs", run_id)
+    run = run_folder(target, run_id)
     judged = {"stg_online_orders": judge_sales(orders, scans, "order_id", "txn_id"),
               "stg_pos_transactions": judge_sales(scans, orders, "txn_id", "order_id"),
               "stg_loyalty_members": judge_members(members)}

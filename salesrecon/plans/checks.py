@@ -18,7 +18,6 @@ from salesrecon.operators import quality
 from salesrecon.plans import marts, staging
 from salesrecon.plans.marts import MART_CTES
 from salesrecon.session import materialize, run_dir
-from salesrecon.sources.tables import read_feed
 
 # The sixteen constraints: (table, column, check); the relationship's parent
 # is the customer dimension's customer_email.
@@ -48,17 +47,17 @@ def _row(table: str, column: str, check: str, failures: F.Column) -> list[F.Colu
             F.lit(check).alias("check_name"), failures.cast("bigint").alias("failures")]
 
 
-def run_checks(tables: dict[str, DataFrame]) -> DataFrame:
+def run_checks(tables: dict[str, DataFrame], constraints: list[tuple[str, str, str]] = CONSTRAINTS) -> DataFrame:
     """One row per constraint: table_name, column_name, check_name, failures, passed."""
     parts = []
-    for table in dict.fromkeys(t for t, _, _ in CONSTRAINTS):
+    for table in dict.fromkeys(t for t, _, _ in constraints):
         df = tables[table]
-        nn = [c for t, c, k in CONSTRAINTS if t == table and k == "not_null"]
+        nn = [c for t, c, k in constraints if t == table and k == "not_null"]
         if nn:
             counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in nn])
             for c in nn:
                 parts.append(counts.select(*_row(table, c, "not_null", F.col(c))))
-        for t, c, k in CONSTRAINTS:
+        for t, c, k in constraints:
             if t != table:
                 continue
             if k == "unique":
@@ -108,10 +107,9 @@ def add_marts(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]
 
 
 def layer_tables(spark: SparkSession, data_dir: str, folder: str) -> dict[str, DataFrame]:
-    """The six checked tables built from the raw feeds under ``data_dir``, stored in ``folder``."""
-    return layer_tables_of(read_feed(spark, data_dir, "online_orders"),
-                           read_feed(spark, data_dir, "pos_transactions"),
-                           read_feed(spark, data_dir, "loyalty_members"), folder)
+    """The six checked tables of ``data_dir``: the stored staged feeds, and the marts stored in ``folder``."""
+    staged = {name: staging.staged_feed(spark, data_dir, feed) for feed, name in staging.STAGED_NAMES.items()}
+    return add_marts(staged, folder)
 
 
 def data_checks(spark: SparkSession, data_dir: str) -> DataFrame:

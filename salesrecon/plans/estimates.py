@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from salesrecon.plans import marts
 from salesrecon.plans.marts import MART_CTES
+from salesrecon.session import materialize, run_dir
 
-# Relative standard deviation of the distinct-buyer sketch; the contract-level
-# tolerance is 5%, five standard deviations away.
+# Relative standard deviation of the distinct-buyer sketch; the tolerance
+# promised to readers is 5%, five standard deviations away.
 BUYERS_RSD = 0.01
 # Accuracy of the quantile summaries: rank error at most 1/QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
@@ -49,10 +50,11 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_skus_of(sales: DataFrame, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
     """SKUs holding at least ``share`` of all sales rows, with their counts.
 
-    One aggregation counts rows per SKU (NULL included, so the total is every
-    row); the total then comes from that small per-SKU table.
+    One pass counts rows per SKU (NULL included, so the total is every row) and stores
+    the counts; the total then comes from that small per-SKU table.
     """
-    per_sku = sales.groupBy("sku").agg(F.count(F.lit(1)).alias("n"))
+    per_sku = materialize(sales.groupBy("sku").agg(F.count(F.lit(1)).alias("n")),
+                          run_dir(sales.sparkSession, "sku_counts"))
     total = per_sku.agg(F.sum("n").alias("total"))
     return (per_sku.crossJoin(F.broadcast(total))
             .where(F.col("sku").isNotNull() & (F.col("n") >= F.col("total") * share))

@@ -8,7 +8,7 @@ NULL lowest). Rows with a NULL ID have no identity to replace and all survive.
 Survivors are staged, matched and built exactly as the full sales table is.
 
 ``merge_deliveries`` computes the surviving versions in one aggregation.
-``run_sales_merge`` applies the same rule one delivery day at a time against a
+``run_sales_merge`` applies the same rule in batches of delivery days against a
 stored state, recording processed files in a ledger so that a stopped run
 resumes where it stopped and a processed file is never applied twice.
 """
@@ -18,7 +18,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,10 +27,11 @@ from pyspark.sql import types as T
 
 from salesrecon.functions.casts import parse_timestamp
 from salesrecon.operators import quality
-from salesrecon.plans import marts, staging
+from salesrecon.plans import checks, marts, staging
 from salesrecon.session import lasting_dir, materialize, run_dir
 from salesrecon.sources import deliveries
-from salesrecon.sources.tables import FEED_COLUMNS, read_feed, text_schema
+from salesrecon.sources.published import publish, run_folder
+from salesrecon.sources.tables import FEED_COLUMNS, read_feed, table_path, text_schema
 
 
 def _versions(raw: DataFrame | None, records: DataFrame | None, feed: str) -> DataFrame:
@@ -82,8 +83,7 @@ def latest_versions(raw: DataFrame | None, records: DataFrame | None, feed: str)
 
 def merged_feed_of(raw: DataFrame, feed_files: DataFrame, feed: str) -> DataFrame:
     """Surviving raw rows of ``feed`` after ``raw`` and every accepted file of that feed."""
-    parsed = deliveries.parse_deliveries(feed_files.where(F.col("feed") == feed))
-    return latest_versions(raw, deliveries.feed_records(parsed, feed), feed)
+    return latest_versions(raw, deliveries.delivered_records(feed_files, feed), feed)
 
 
 def merge_deliveries(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
@@ -98,19 +98,83 @@ def merged_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.sales_of(orders, scans)
 
 
-def upserted_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged loyalty members after applying every accepted member file as an upsert."""
-    return staging.stage_members(merge_deliveries(spark, data_dir, "loyalty_members"))
+def _installed_members(raw: DataFrame | None, records: DataFrame | None) -> DataFrame:
+    """What each delivery installs: one row per member and delivery, and every NULL-ID row.
+
+    ``src``, ``at`` and ``file`` order the deliveries: the raw table first, then files.
+    """
+    cols = FEED_COLUMNS["loyalty_members"]
+    versions = _versions(raw, records, "loyalty_members").select(
+        *cols, "_key", "_key.src", "_key.at", "_key.file")
+    named = (versions.where(F.col("member_id").isNotNull()).groupBy("member_id", "src", "at", "file")
+             .agg(F.max_by(F.struct(*cols), F.col("_key")).alias("_v")).select("_v.*", "src", "at", "file"))
+    return named.unionByName(versions.where(F.col("member_id").isNull()).drop("_key"))
+
+
+def apply_member_files(raw: DataFrame, feed_files: DataFrame, target: str) -> DataFrame:
+    """Apply member files not applied yet to the store under ``target``; all stored versions.
+
+    The store only grows: ``versions/<attempt>`` holds the rows that one call's files
+    install, and the ledger names the files once those rows are written. Files in the
+    ledger are neither parsed nor applied again, and rows of a stopped call are never read.
+    """
+    spark, ledger_path = raw.sparkSession, os.path.join(target, "ledger")
+    files = feed_files.where(F.col("feed") == "loyalty_members")
+    ledger = _read_ledger(spark, ledger_path)
+    if ledger is not None:
+        files = files.join(ledger.where("file_name is not null").select("file_name"), "file_name", "left_anti")
+    if ledger is None or not files.isEmpty():
+        attempt = uuid.uuid4().hex
+        installed = _installed_members(raw if ledger is None else None,
+                                       deliveries.delivered_records(files, "loyalty_members"))
+        materialize(installed, os.path.join(target, "versions", attempt))
+        names = files.select("file_name")
+        if ledger is None:
+            names = names.unionByName(spark.createDataFrame([(None,)], "file_name string"))
+        _commit(ledger_path, names, 0, attempt)
+        ledger = spark.read.parquet(ledger_path)
+    attempts = [r["attempt"] for r in ledger.select("attempt").distinct().collect()]
+    return spark.read.parquet(*[os.path.join(target, "versions", a) for a in sorted(attempts)])
+
+
+def current_members(versions: DataFrame) -> DataFrame:
+    """Each member's row of the latest delivery, and every NULL-ID row, as raw text."""
+    cols = FEED_COLUMNS["loyalty_members"]
+    latest = (versions.where(F.col("member_id").isNotNull()).groupBy("member_id")
+              .agg(F.max_by(F.struct(*cols), F.struct("src", "at", "file")).alias("_v")).select("_v.*"))
+    return latest.unionByName(versions.where(F.col("member_id").isNull()).select(*cols))
+
+
+def _member_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    target = lasting_dir(spark, "member_versions", data_dir, table_path(data_dir, "loyalty_members"))
+    return apply_member_files(read_feed(spark, data_dir, "loyalty_members"),
+                              deliveries.read_feed_files(spark, data_dir), target)
 
 
 def loyalty_member_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member table kept current by weekly files, upserted on member_id and staged."""
-    return upserted_members(spark, data_dir)
+    return staging.stage_members(current_members(_member_versions(spark, data_dir)))
+
+
+def refresh_customers(sales: DataFrame, members: DataFrame, target: str) -> DataFrame:
+    """Build the customer dimension, check it, then publish it under ``target`` in place of the last.
+
+    Guest buyers and shared addresses can fail the checks, so failures don't hold the
+    dimension back; they are stored beside it for its readers.
+    """
+    spark, run_id = sales.sparkSession, uuid.uuid4().hex
+    run = run_folder(target, run_id)
+    customers = materialize(marts.customers_of(sales, members), os.path.join(run, "dim_customers"))
+    own = [c for c in checks.CONSTRAINTS if c[0] == "dim_customers"]
+    materialize(checks.run_checks({"dim_customers": customers}, own), os.path.join(run, "checks"))
+    publish(spark, target, run_id)
+    return customers
 
 
 def dim_customers_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer dimension over the merged sales and the upserted members."""
-    return marts.customers_of(merged_sales(spark, data_dir), upserted_members(spark, data_dir))
+    """The customer dimension after all deliveries, from the stored merged sales and members."""
+    return refresh_customers(incremental_sales_merge(spark, data_dir), loyalty_member_upsert(spark, data_dir),
+                             lasting_dir(spark, "customers_current", data_dir))
 
 
 def sales_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,43 +188,39 @@ def sales_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loyalty_tier_history_of(raw: DataFrame, records: DataFrame) -> DataFrame:
+    """Tier validity intervals per member from the raw table and file records."""
+    return tier_intervals(_installed_members(raw, records))
+
+
+def tier_intervals(versions: DataFrame) -> DataFrame:
     """Tier validity intervals per member from one version per delivery.
 
-    A member's version in a delivery is the one that delivery would install
-    (the raw table's greatest row, a file's last record). Versions are ordered
-    by delivery; an interval opens where the tier text differs from the
-    previous version's, NULL equal to NULL, and closes where the next opens.
+    Versions are ordered by delivery; an interval opens where the tier text differs
+    from the previous version's, NULL equal to NULL, and closes where the next opens.
     """
-    feed = "loyalty_members"
-    versions = _versions(raw, records, feed).where(F.col("member_id").isNotNull())
-    per_delivery = (versions.groupBy("member_id", F.col("_key.src").alias("src"),
-                                     F.col("_key.at").alias("at"), F.col("_key.file").alias("file"))
-                    .agg(F.max_by(F.col("loyalty_tier"), F.col("_key")).alias("loyalty_tier")))
     order = Window.partitionBy("member_id").orderBy("src", "at", "file")
-    starts = (per_delivery.withColumn("_prev", F.lag(F.struct("loyalty_tier")).over(order))
+    starts = (versions.where(F.col("member_id").isNotNull())
+              .withColumn("_prev", F.lag(F.struct("loyalty_tier")).over(order))
               .where(F.col("_prev").isNull()
                      | ~F.col("_prev.loyalty_tier").eqNullSafe(F.col("loyalty_tier"))))
-    nxt = Window.partitionBy("member_id").orderBy("src", "at", "file")
-    return (starts.withColumn("valid_to", F.lead("at").over(nxt))
-            .withColumn("_is_last", F.lead("src").over(nxt).isNull())
+    return (starts.withColumn("valid_to", F.lead("at").over(order))
+            .withColumn("_is_last", F.lead("src").over(order).isNull())
             .select("member_id", "loyalty_tier", F.col("at").alias("valid_from"), "valid_to",
                     F.col("_is_last").alias("is_current")))
 
 
 def loyalty_tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tier history per member as validity intervals from the base table and member files."""
-    parsed = deliveries.parse_deliveries(deliveries.read_feed_files(spark, data_dir))
-    return loyalty_tier_history_of(read_feed(spark, data_dir, "loyalty_members"),
-                                   deliveries.feed_records(parsed, "loyalty_members"))
+    """Tier history per member as validity intervals, from the stored versions of each delivery."""
+    return tier_intervals(_member_versions(spark, data_dir))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order and scan records per feed by days between event date and delivery date."""
-    parsed = deliveries.parse_deliveries(deliveries.read_feed_files(spark, data_dir))
+    files = deliveries.read_feed_files(spark, data_dir)
     parts = []
     for feed, column in (("online_orders", "order_timestamp"), ("pos_transactions", "txn_datetime")):
         ts, _ = parse_timestamp(F.col(column))
-        rows = deliveries.feed_records(parsed, feed).select(
+        rows = deliveries.delivered_records(files, feed).select(
             F.lit(feed).alias("feed"), ts.alias("event_ts"), "delivered_at")
         parts.append(rows.where(F.col("event_ts").isNotNull()))
     lateness = F.datediff(F.to_date("delivered_at"), F.to_date("event_ts")).alias("lateness_days")
@@ -330,13 +390,23 @@ def _next_batch(spark: SparkSession, manifest: _Manifest, records: dict[str, Dat
 
 
 def run_sales_merge(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
-    """Merge the delivered order and scan files of ``data_dir`` day by day under ``target``."""
+    """Merge the delivered order and scan files of ``data_dir`` under ``target``."""
     raw = {f: read_feed(spark, data_dir, f) for f in SALES_MERGE_FEEDS}
     return merge_sales_deliveries(raw, deliveries.read_feed_files(spark, data_dir), target)
 
 
-def merge_sales_deliveries(raw: dict[str, DataFrame], feed_files: DataFrame, target: str) -> DataFrame:
-    """Merge each delivery day's order and scan files into the sales table under ``target``.
+def _delivery_day() -> F.Column:
+    """The day a file arrived; files without a time come first, as their versions do."""
+    return F.coalesce(F.to_date("delivered_at"), F.lit(date(1000, 1, 1)))
+
+
+def merge_sales_deliveries(raw: dict[str, DataFrame], feed_files: DataFrame, target: str,
+                           days_per_batch: int = 7) -> DataFrame:
+    """Merge delivered order and scan files, in delivery order, into the sales table under ``target``.
+
+    A run that follows each delivery has one day to apply. One that has days to catch up
+    with applies up to ``days_per_batch`` of them at a time: within a batch the latest
+    version of each ID wins, so the result is the same and fewer partitions are rewritten.
 
     Layout: ``records/<attempt>`` holds the batch's parsed records,
     ``state/<attempt>/<feed>`` and ``sales/<attempt>`` the day partitions an
@@ -348,7 +418,7 @@ def merge_sales_deliveries(raw: dict[str, DataFrame], feed_files: DataFrame, tar
     resumes from the last committed batch, picks up files delivered since, and
     never applies a recorded file again; folders of an uncommitted attempt are
     never read. Batch 0 is the raw tables alone. Each batch parses only its
-    own day's files. Returns the latest committed sales table.
+    own files. Returns the latest committed sales table.
     """
     spark = feed_files.sparkSession
     ledger_path = os.path.join(target, "ledger")
@@ -364,20 +434,19 @@ def merge_sales_deliveries(raw: dict[str, DataFrame], feed_files: DataFrame, tar
     manifest = _Manifest.load(spark, os.path.join(target, "manifest", attempt))
     done = ledger.where(F.col("file_name").isNotNull()).select("file_name")
     pending = sales_files.join(done, "file_name", "left_anti")
-    days = [r["day"] for r in pending.select(F.to_date("delivered_at").alias("day")).distinct()
-            .orderBy("day").collect()]
-    applied = (sales_files.join(done, "file_name", "left_semi")
-               .agg(F.max(F.to_date("delivered_at"))).first()[0])
-    for day in days:
-        batch = pending.where(F.to_date("delivered_at") == F.lit(day))
+    days = [r["day"] for r in pending.select(_delivery_day().alias("day")).distinct().orderBy("day").collect()]
+    applied = sales_files.join(done, "file_name", "left_semi").agg(F.max(_delivery_day())).first()[0]
+    for start in range(0, len(days), days_per_batch):
+        first, final = days[start], days[min(start + days_per_batch, len(days)) - 1]
+        batch = pending.where(_delivery_day().between(F.lit(first), F.lit(final)))
         batch_no += 1
         attempt = uuid.uuid4().hex
-        # The day's files are parsed once; every step of the batch reads the stored records.
+        # The batch's files are parsed once; every step of the batch reads the stored records.
         parsed = materialize(deliveries.parse_deliveries(batch).where(F.col("record_no") > 0),
                              os.path.join(target, "records", attempt))
         records = {f: deliveries.feed_records(parsed, f) for f in SALES_MERGE_FEEDS}
         manifest = _next_batch(spark, manifest, records, target, attempt,
-                               late=applied is not None and day <= applied)
+                               late=applied is not None and first <= applied)
         manifest.save(spark, os.path.join(target, "manifest", attempt))
         _commit(ledger_path, batch.select("file_name"), batch_no, attempt)
     return manifest.read(spark, SALES_TABLE, _sales_schema(spark)).drop("_day")
@@ -401,5 +470,5 @@ def _commit(ledger_path: str, batch_files: DataFrame, batch_no: int, attempt: st
 
 def incremental_sales_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales table after merging every delivery day by upsert on ID, resumably."""
-    raw = [read_feed(spark, data_dir, feed) for feed in SALES_MERGE_FEEDS]
+    raw = [table_path(data_dir, feed) for feed in SALES_MERGE_FEEDS]
     return run_sales_merge(spark, data_dir, lasting_dir(spark, "sales_merge", data_dir, *raw))

@@ -9,12 +9,16 @@ row per email and only then joined.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesrecon.plans import marts, staging
 from salesrecon.plans.marts import MART_CTES
-from salesrecon.session import run_dir
+from salesrecon.session import lasting_dir
+from salesrecon.sources.published import publish, run_folder
 
 
 def _revenue(col: str = "sale_amount") -> F.Column:
@@ -411,8 +415,11 @@ def publish_sales_by_date_of(sales: DataFrame, target: str) -> DataFrame:
 
 def publish_sales_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the sales table partitioned by sale date; rows and revenue per partition."""
-    return publish_sales_by_date_of(marts.fct_sales(spark, data_dir),
-                                    run_dir(spark, "sales_by_date"))
+    target, run_id = lasting_dir(spark, "sales_by_date", data_dir), uuid.uuid4().hex
+    report = publish_sales_by_date_of(marts.fct_sales(spark, data_dir),
+                                      os.path.join(run_folder(target, run_id), "fct_sales"))
+    publish(spark, target, run_id)
+    return report
 
 
 PUBLISH_SALES_BY_DATE_SQL = f"""

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from salesrecon.functions import casts
 from salesrecon.operators.conform import ColumnSpec, accepted, conform, rejected
-from salesrecon.sources.tables import FEED_COLUMNS, read_feed
+from salesrecon.session import lasting_dir
+from salesrecon.sources.published import stored_table
+from salesrecon.sources.tables import FEED_COLUMNS, read_feed, table_path
 
 ORDER_SPECS = [
     ColumnSpec("order_id", "order_id"),
@@ -82,8 +84,23 @@ def stage_members(raw: DataFrame) -> DataFrame:
     return stage(raw, "loyalty_members")
 
 
+# Part of the stored layer's folder name. Raise it when a staging rule changes, so that
+# tables typed by the old rule are left aside.
+RULES_VERSION = 1
+
+
 def staged_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    return stage(read_feed(spark, data_dir, feed), feed)
+    """The typed rows of a feed, stored on first use and kept until the feed's files change.
+
+    Every mart and report starts from these rows, so the feed's text is read and typed
+    once, not once per branch of every plan. The session also finds the table as a view
+    under its staging name.
+    """
+    name = STAGED_NAMES[feed]
+    target = lasting_dir(spark, f"{name}-{RULES_VERSION}", data_dir, table_path(data_dir, feed))
+    table = stored_table(spark, target, name, lambda: stage(read_feed(spark, data_dir, feed), feed))
+    table.createOrReplaceTempView(name)
+    return table
 
 
 def stage_online_orders(spark: SparkSession, data_dir: str) -> DataFrame:

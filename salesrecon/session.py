@@ -67,17 +67,16 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(checkpoint_dir(spark), job, uuid.uuid4().hex)
 
 
-def lasting_dir(spark: SparkSession, job: str, data_dir: str, *inputs: DataFrame) -> str:
+def lasting_dir(spark: SparkSession, job: str, data_dir: str, *inputs: str) -> str:
     """The folder of ``job`` over ``data_dir``, the same on every call.
 
-    A job that keeps state between runs finds it here again. ``inputs`` are the
-    file-based tables the state was built from: when one of their files has changed,
-    the folder is another one and the job starts afresh.
+    A job that keeps state between runs finds it here again. ``inputs`` are the paths
+    of the tables the state was built from: when one of their files has changed, the
+    folder is another one and the job starts afresh. Files are listed, not read.
     """
     parts = [data_dir.rstrip("/")]
-    for table in inputs:
-        files = table.select("_metadata.file_path", "_metadata.file_size",
-                             "_metadata.file_modification_time").distinct()
+    for path in inputs:
+        files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
         row = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
         parts.append(f"{row[0]}:{row[1]}")
     return os.path.join(checkpoint_dir(spark), job, hashlib.sha256("|".join(parts).encode()).hexdigest())

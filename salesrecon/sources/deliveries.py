@@ -12,6 +12,7 @@ the whole file.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -19,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesrecon.functions.csv_text import split_records
-from salesrecon.session import run_dir
+from salesrecon.session import lasting_dir, materialize
+from salesrecon.sources.published import publish, run_folder
 from salesrecon.sources.tables import FEED_COLUMNS, FEEDS, read_table
 
 PARSED_SCHEMA = ("file_name string, feed string, delivered_at timestamp_ntz, record_no bigint, "
@@ -102,14 +104,14 @@ def load_summary_of(audit: DataFrame, loaded_rows: DataFrame) -> DataFrame:
 def load_deliveries(files: DataFrame, target: str) -> DataFrame:
     """Load delivered files into all-text raw tables under ``target``; return the load summary.
 
-    Writes ``target/raw/<feed>`` (declared columns plus file and record
-    position), ``target/audit`` and ``target/quarantine`` (rejected files with
+    Writes ``target/parsed`` (every record, so that files are split only once),
+    ``target/raw/<feed>`` (declared columns plus file and record position), ``target/audit`` and ``target/quarantine`` (rejected files with
     their reason and content). ``target`` must be a new folder: a load never
     appends to an earlier one, so loading the same files twice gives the same
     tables. The summary is computed from what was written.
     """
     spark = files.sparkSession
-    parsed = parse_deliveries(files)
+    parsed = materialize(parse_deliveries(files), os.path.join(target, "parsed"))
     audit = file_audit_of(files, parsed)
     audit.write.mode("errorifexists").parquet(os.path.join(target, "audit"))
     audit_back = spark.read.parquet(os.path.join(target, "audit"))
@@ -136,12 +138,20 @@ def file_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the delivered files into fresh raw tables; files and rows per feed."""
-    return load_deliveries(read_feed_files(spark, data_dir), run_dir(spark, "feed_load"))
+    """Load the delivered files into raw tables that replace the last load; files and rows per feed."""
+    target, run_id = lasting_dir(spark, "feed_load", data_dir), uuid.uuid4().hex
+    summary = load_deliveries(read_feed_files(spark, data_dir), run_folder(target, run_id))
+    publish(spark, target, run_id)
+    return summary
+
+
+def delivered_records(files: DataFrame, feed: str) -> DataFrame:
+    """Data records of the accepted files of ``feed``; other feeds' files are not parsed."""
+    return feed_records(parse_deliveries(files.where(F.col("feed") == feed)), feed)
 
 
 def _parsed_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    return feed_records(parse_deliveries(read_feed_files(spark, data_dir)), feed).drop("delivered_at")
+    return delivered_records(read_feed_files(spark, data_dir), feed).drop("delivered_at")
 
 
 def parse_order_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,8 +108,7 @@ def streamed_pickup_matches(spark: SparkSession, data_dir: str, target: str) ->
 
 def _stream_once(spark: SparkSession, data_dir: str, job: str) -> str:
     """Stream the files not seen by an earlier call; the folder of all streamed records."""
-    raw = [read_feed(spark, data_dir, feed) for feed in STREAM_FEEDS]
-    folder = lasting_dir(spark, job, data_dir, *raw)
+    folder = lasting_dir(spark, job, data_dir, *[table_path(data_dir, feed) for feed in STREAM_FEEDS])
     run_delivery_stream(spark, table_path(data_dir, "feed_files"), os.path.join(folder, "out"),
                         os.path.join(folder, "checkpoint"))
     return os.path.join(folder, "out")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from salesrecon.plans import checks, consolidation
+from salesrecon.sources.published import published_table
 from salesrecon.sources.tables import text_schema
 
 CLEAN = {
@@ -36,14 +37,14 @@ def test_publish_only_when_checks_pass(spark, tmp_path):
     assert all(r.published for r in first.values())
     assert first["int_pos_matched"].row_count == 1 and first["fct_sales"].row_count == 3
     assert first["dim_customers"].row_count == 2
-    published = consolidation.published_table(spark, target, "fct_sales")
+    published = published_table(spark, target, "fct_sales")
     assert sorted(r.sale_id for r in published.collect()) == ["P2", "W1", "W2"]
 
     with pytest.raises(checks.ChecksFailed, match="order_id") as failed:
         consolidation.run_consolidation(spark, dirty, target)
     second = {r.table_name: r for r in failed.value.report.collect()}
     assert second["stg_online_orders"].published and not second["fct_sales"].published
-    still = consolidation.published_table(spark, target, "fct_sales")
+    still = published_table(spark, target, "fct_sales")
     assert sorted(r.sale_id for r in still.collect()) == ["P2", "W1", "W2"]
 
 

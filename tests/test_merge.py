@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
 from helpers import assert_same_bag
 from pyspark.sql import functions as F
 
 from salesrecon.plans import ingest, marts, staging
+from salesrecon.sources.published import published_table
 from salesrecon.sources.tables import text_schema
 
 ORDER_HEADER = "order_id,customer_email,order_timestamp,item_sku,quantity,unit_price,channel,fulfillment_type"
@@ -61,13 +63,14 @@ def test_latest_delivery_wins(spark):
                       ("W3", "2026-07-02T08:00:00", "1"), (None, "2026-07-01T12:00:00", "1")}
 
 
-def test_day_by_day_merge_equals_rebuild_and_resumes(spark, tmp_path):
+@pytest.mark.parametrize("days_per_batch", [1, 7])
+def test_batched_merge_equals_rebuild_and_resumes(spark, tmp_path, days_per_batch):
     files = _files(spark)
     target = str(tmp_path / "merge")
     expected = _one_pass(spark, files).collect()
     # A run that stops after the first delivery day, then a rerun over everything.
     ingest.merge_sales_deliveries(_raw(spark), files.where(F.col("file_name") == "o1.csv"), target)
-    resumed = ingest.merge_sales_deliveries(_raw(spark), files, target).collect()
+    resumed = ingest.merge_sales_deliveries(_raw(spark), files, target, days_per_batch).collect()
     assert_same_bag(resumed, expected)
     again = ingest.merge_sales_deliveries(_raw(spark), files, target).collect()
     assert_same_bag(again, expected)
@@ -94,6 +97,40 @@ def test_tier_history(spark):
                            ("L1", "gold", t2, None, True), ("L2", None, None, None, True)])
 
 
+def test_member_files_apply_once_and_equal_a_rebuild(spark, tmp_path):
+    raw = spark.createDataFrame([("L1", "x@example.com", "X", "2025-01-01", "bronze"),
+                                 ("L1", "x@example.com", "X", "2025-01-01", "gold"),
+                                 (None, "n@example.com", "N", "2025-01-01", "gold")],
+                                text_schema("loyalty_members"))
+    row = "L1,x@example.com,X,2025-01-01,{}\n"
+    files = spark.createDataFrame(
+        [("m2.csv", "loyalty_members", datetime(2026, 7, 13), f"{MEMBER_HEADER}\n{row.format('silver')}"),
+         ("m1.csv", "loyalty_members", datetime(2026, 7, 6), f"{MEMBER_HEADER}\n{row.format('bronze')}"
+          ",none@example.com,,,\n")], FILES_SCHEMA)
+    target = str(tmp_path / "members")
+    ingest.apply_member_files(raw, files.where("file_name = 'm2.csv'"), target)
+    versions = ingest.apply_member_files(raw, files, target)
+    again = ingest.apply_member_files(raw, files, target)
+    assert_same_bag(again.collect(), versions.collect())
+    assert_same_bag(ingest.current_members(again).collect(),
+                    ingest.merged_feed_of(raw, files, "loyalty_members").collect())
+    tiers = [(r.loyalty_tier, r.is_current) for r in ingest.tier_intervals(again).orderBy("valid_from").collect()]
+    assert tiers == [("gold", False), ("bronze", False), ("silver", True)]
+
+
+def test_customers_are_published_with_their_checks(spark, tmp_path):
+    sales = spark.createDataFrame([("a@example.com",), (None,), ("a@example.com",)], "customer_email string")
+    members = staging.stage_members(spark.createDataFrame(
+        [("L1", "A@example.com", "Ann", "2025-01-01", "gold")], text_schema("loyalty_members")))
+    target = str(tmp_path / "customers")
+    ingest.refresh_customers(sales.limit(0), members, target)
+    ingest.refresh_customers(sales, members, target)
+    assert {(r.customer_email, r.member_id) for r in published_table(spark, target, "dim_customers").collect()} \
+        == {("a@example.com", "L1"), (None, None)}
+    failures = {r.check_name: r.failures for r in published_table(spark, target, "checks").collect()}
+    assert failures == {"not_null": 1, "unique": 0}
+
+
 def test_day_scoped_batches_equal_rebuild(spark, tmp_path):
     raw = {"online_orders": spark.createDataFrame([
         ("W5", "e@example.com", "2026-07-10T10:00:00", "SKU-5", "1", "2.00", "web", "pickup"),
