@@ -6,10 +6,11 @@ copies the rule misses (scanned late or early, a stray space in the address,
 a lost race against another scan) and lookalikes it should not remove. This
 job learns a score from the audited labels.
 
-Features per scan ID come from two band joins against all staged orders,
-from 3 days before to 10 days after the order: one on the exact match key,
-one on a loose key (address trimmed, SKU). Each gives the nearest signed lag
-and counts inside and around the 48-hour window; the mutual-match decision is
+Features per scan ID describe the staged orders around it, from 3 days before to
+10 days after the order: once by the exact match key, once by a loose key
+(address trimmed, SKU). Each gives the nearest signed lag and counts inside and
+around the 48-hour window, read off running counts instead of order-scan pairs,
+whose number explodes on a shared address; the mutual-match decision is
 a feature too. A logistic regression from Spark ML is fitted on labels
 audited before the cut-off date and scores every staged scan ID; the area
 under the ROC curve on the later labels is reported separately. Features are
@@ -18,14 +19,14 @@ Spark expressions and joins, so training and scoring scale with the tables.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesrecon.operators import matching
@@ -34,28 +35,71 @@ from salesrecon.session import checkpoint_dir
 from salesrecon.sources.tables import read_table
 
 TRAIN_CUTOFF = date(2026, 8, 1)
-LOWER, UPPER = timedelta(days=-3), timedelta(days=10)
 NO_MATCH_HOURS = 24.0 * 30
 
 
-def _lag_hours() -> Column:
-    return (F.unix_micros(F.col("txn_ts").cast("timestamp"))
-            - F.unix_micros(F.col("order_ts").cast("timestamp"))) / F.lit(3.6e9)
+# Order counts a scan needs, each the difference of two running counts: where to read
+# the running count (hours from the scan), whether orders at that very time are in it,
+# and the sign it has in the 48-hour window and in the whole span.
+READINGS = [(-240, False, 0, -1), (-48, False, -1, 0), (0, True, 1, 0), (72, True, 0, 1)]
+HOUR = 3_600_000_000
+
+
+def _micros(ts: str) -> Column:
+    return F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col(ts))
+
+
+def _running_counts(events: DataFrame, keys: list[str]) -> DataFrame:
+    """Each reading with the orders and pickups up to it and the nearest order on either side.
+
+    Rows are ordered within one day of a key; what lies outside the day comes from one
+    summary row per key and day. A busy key is so spread over its days, and the work
+    follows the number of rows, not of pairs.
+    """
+    day = [*keys, "day"]
+    up = Window.partitionBy(*day).orderBy("at", "place").rowsBetween(Window.unboundedPreceding, 0)
+    down = (Window.partitionBy(*day).orderBy(F.desc("at"), F.desc("place"))
+            .rowsBetween(Window.unboundedPreceding, 0))
+    past = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    future = Window.partitionBy(*keys).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = (events.groupBy(*day).agg(F.sum("order").alias("n"), F.sum("pickup").alias("p"),
+                                     F.max("ordered").alias("last"), F.min("ordered").alias("first"))
+            .select(*day, F.sum("n").over(past).alias("n_past"), F.sum("p").over(past).alias("p_past"),
+                    F.max("last").over(past).alias("last_past"), F.min("first").over(future).alias("first_next")))
+    total = lambda own, carried: F.sum(own).over(up) + F.coalesce(F.col(carried), F.lit(0))
+    return (events.join(days, day)
+            .withColumn("orders", total("order", "n_past")).withColumn("pickups", total("pickup", "p_past"))
+            .withColumn("before", F.coalesce(F.max("ordered").over(up), "last_past"))
+            .withColumn("after", F.coalesce(F.min("ordered").over(down), "first_next"))
+            .where("order = 0"))
 
 
 def _near(orders: DataFrame, scans: DataFrame, keys: list[str], prefix: str) -> DataFrame:
-    """Per scan ID: nearest signed lag, and counts of orders in and around the window."""
-    pairs = matching.band_join(orders.select("order_id", "order_ts", "pickup", *keys),
-                               scans.select("txn_id", "txn_ts", *keys),
-                               keys, "order_ts", "txn_ts", LOWER, UPPER)
-    lag = _lag_hours()
-    in_window = (lag >= 0) & (lag <= 48)
-    return (pairs.withColumn("_lag", lag).groupBy("txn_id").agg(
-        F.min_by(F.col("_lag"), F.abs(F.col("_lag"))).alias(f"{prefix}_nearest"),
-        F.count_if(in_window & F.col("pickup")).alias(f"{prefix}_pickups_in_window"),
-        F.count_if(in_window).alias(f"{prefix}_orders_in_window"),
-        F.count_if(~in_window & F.col("pickup")).alias(f"{prefix}_pickups_near"),
-        F.count(F.lit(1)).alias(f"{prefix}_orders_near")))
+    """Per scan ID: nearest signed lag in hours, and counts of orders in and around the window."""
+    readings = F.explode(F.array(*[
+        F.struct(F.lit(hours * HOUR).cast("long").alias("shift"), F.lit(2 if included else 0).alias("place"),
+                 F.lit(inside).alias("inside"), F.lit(near).alias("near"))
+        for hours, included, inside, near in READINGS]))
+    held = matching.eligible(orders, keys).select(
+        *keys, _micros("order_ts").alias("at"), F.lit(1).alias("place"), F.lit(1).alias("order"),
+        F.col("pickup").cast("int").alias("pickup"), _micros("order_ts").alias("ordered"))
+    asked = matching.eligible(scans, keys).select("txn_id", *keys, _micros("txn_ts").alias("at"), readings.alias("r"))
+    asked = asked.select("txn_id", *keys, (F.col("at") + F.col("r.shift")).alias("at"), "r.*",
+                         F.lit(0).alias("order"), F.lit(0).alias("pickup"))
+    events = held.unionByName(asked, allowMissingColumns=True).withColumn(
+        "day", F.floor(F.col("at") / F.lit(24 * HOUR)))
+    back = (F.col("at") - F.col("before")) / F.lit(HOUR)
+    ahead = (F.col("at") - F.col("after")) / F.lit(HOUR)
+    lag = F.when((back <= 240) & (F.coalesce(ahead < -72, F.lit(True)) | (back <= -ahead)), back
+                 ).when(ahead >= -72, ahead)
+    inside, near = F.col("inside"), F.col("near")
+    found = _running_counts(events, keys).withColumn("_lag", F.when(F.col("shift") == 0, lag))
+    return (found.groupBy("txn_id").agg(
+        F.min_by("_lag", F.abs("_lag")).alias(f"{prefix}_nearest"),
+        F.sum(inside * F.col("pickups")).alias(f"{prefix}_pickups_in_window"),
+        F.sum(inside * F.col("orders")).alias(f"{prefix}_orders_in_window"),
+        F.sum((near - inside) * F.col("pickups")).alias(f"{prefix}_pickups_near"),
+        F.sum(near * F.col("orders")).alias(f"{prefix}_orders_near")))
 
 
 FEATURES = ["exact_found", "exact_nearest", "exact_in_window", "exact_pickups_in_window",

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import random
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -10,6 +12,29 @@ from conftest import data_root
 from salesrecon.plans import classifier, staging
 
 
+def test_features_equal_counted_pairs(spark):
+    pick, start = random.Random(8), datetime(2026, 3, 1)
+    moment = lambda: start + timedelta(hours=pick.randint(0, 800), minutes=pick.choice((0, 0, 30)))
+    orders = [(pick.choice("ab"), moment(), pick.random() < 0.5) for _ in range(120)]
+    scans = [(f"P{i}", pick.choice("abc"), moment()) for i in range(80)]
+    scans += [("edge", "d", start), ("none", None, start)]
+    orders += [("d", start - timedelta(hours=h), True) for h in (-72, 0, 48, 240, 241)]
+    got = classifier._near(spark.createDataFrame(orders, "k string, order_ts timestamp_ntz, pickup boolean"),
+                           spark.createDataFrame(scans, "txn_id string, k string, txn_ts timestamp_ntz"), ["k"], "x")
+    found = {r["txn_id"]: r for r in got.collect()}
+    for txn, key, ts in scans:
+        lags = [((ts - at).total_seconds() / 3600, pickup) for k, at, pickup in orders if k == key]
+        lags = [(lag, pickup) for lag, pickup in lags if -72 <= lag <= 240]
+        inside = [pickup for lag, pickup in lags if 0 <= lag <= 48]
+        want = (len(inside), sum(inside), len(lags), sum(p for _, p in lags) - sum(inside))
+        row = found.get(txn)
+        have = (row["x_orders_in_window"], row["x_pickups_in_window"], row["x_orders_near"],
+                row["x_pickups_near"]) if row else (0, 0, 0, 0)
+        assert have == want, txn
+        nearest = row and row["x_nearest"]
+        assert (nearest is None) == (not lags) and (not lags or abs(nearest) == min(abs(lag) for lag, _ in lags))
+
+
 def test_held_out_auc_and_coverage(spark):
     data_dir = os.path.join(data_root(), "sf0.01")
     scored, labelled = classifier.train_and_score(spark, data_dir)
