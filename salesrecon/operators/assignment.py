@@ -7,11 +7,13 @@ assignment can: with equal windows the earliest-opened order is always the
 one that closes first, and the exchange argument for points in intervals
 applies.
 
-The sweep is sequential only within independent pieces. A new segment starts
-where no earlier order's window reaches the row, so no pair crosses a segment
-boundary; segments are found per (key, window-wide time bucket). Each
-(key, segment) is then swept by a small pandas function, with one task
-sweeping many segments in turn.
+A key is swept in time buckets one window wide, each by itself, so a key that is busy
+all the time is spread over many tasks. What a bucket must know of the past is one
+number: how many orders of the bucket before are still open. Older ones have closed by
+then, and because the earliest goes first, the open ones are always the latest. The
+buckets start from a guess (all are open), and those whose guess proves wrong are swept
+again until none is left. A guess matters only as long as the queue neither empties nor
+lets orders close unused, so few buckets take more than two sweeps.
 """
 
 from __future__ import annotations
@@ -24,77 +26,84 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesrecon.functions.casts import seconds_between
-from salesrecon.operators.matching import Side, interval_literal, eligible
+from salesrecon.operators.matching import Side, eligible
 from salesrecon.session import materialize, run_dir
 
-PAIR_SCHEMA = "left_id string, left_ts timestamp_ntz, right_id string, right_ts timestamp_ntz"
+PAIR_SCHEMA = ("key string, bucket bigint, own boolean, left_id string, left_ts timestamp_ntz, "
+               "right_id string, right_ts timestamp_ntz")
 
 
-def _sweep(window_micros: int, group_cols: list[str]):
-    """Sweep partitions sorted by group, time, kind and ID; one queue per group."""
-    limit = pd.Timedelta(microseconds=window_micros)
+def _sweep(window: timedelta):
+    """Sweep partitions sorted by key, bucket, time, kind and ID; one queue per bucket."""
+    limit = pd.Timedelta(window)
 
     def sweep(batches):
-        group = None
+        group, started = None, False
         open_orders: deque = deque()
         for rows in batches:
-            out = {"left_id": [], "left_ts": [], "right_id": [], "right_ts": []}
-            groups = zip(*(rows[c] for c in group_cols))
-            for g, kind, rid, ts in zip(groups, rows["kind"], rows["id"], rows["ts"]):
-                if g != group:
-                    group = g
+            out = []
+            for key, bucket, incoming, own, kind, rid, ts in zip(*(rows[c] for c in SWEPT_COLUMNS)):
+                if (key, bucket) != group:
+                    group, started = (key, bucket), False
                     open_orders.clear()
+                if own and not started:
+                    started = True
+                    while len(open_orders) > incoming:
+                        open_orders.popleft()
                 if kind == 0:
-                    open_orders.append((ts, rid))
+                    open_orders.append((own, rid, ts))
                     continue
-                while open_orders and open_orders[0][0] + limit < ts:
+                while open_orders and open_orders[0][2] + limit < ts:
                     open_orders.popleft()
                 if open_orders:
-                    ots, oid = open_orders.popleft()
-                    out["left_id"].append(oid)
-                    out["left_ts"].append(ots)
-                    out["right_id"].append(rid)
-                    out["right_ts"].append(ts)
-            yield pd.DataFrame({
-                "left_id": pd.Series(out["left_id"], dtype=object),
-                "left_ts": pd.Series(out["left_ts"], dtype="datetime64[ns]"),
-                "right_id": pd.Series(out["right_id"], dtype=object),
-                "right_ts": pd.Series(out["right_ts"], dtype="datetime64[ns]"),
-            })
+                    out.append((key, bucket, *open_orders.popleft(), rid, ts))
+            columns = ["key", "bucket", "own", "left_id", "left_ts", "right_id", "right_ts"]
+            yield pd.DataFrame(out, columns=columns).astype(
+                {"bucket": "int64", "own": "bool", "left_ts": "datetime64[ns]", "right_ts": "datetime64[ns]"})
     return sweep
 
 
-def _segments(events: DataFrame, keys: list[str], window: timedelta) -> DataFrame:
-    """Each event with the (time, kind, ID) of the row that starts its segment.
+SWEPT_COLUMNS = ["key", "bucket", "incoming", "own", "kind", "id", "ts"]
 
-    A row starts a segment when no earlier order of its key reaches it. Rows
-    are cut into buckets one window wide, so the only orders that can reach a
-    row lie in its own bucket or the one before. Row-level windows therefore
-    run per (key, bucket), and only one summary row per (key, bucket) is
-    ordered along a key's whole history, so a key busy all the time is still
-    spread over many tasks.
-    """
+
+def _swept_pairs(events: DataFrame, window: timedelta, folder: str) -> DataFrame:
+    """The pairs of one sweep over every key; ``folder`` takes what the steps store."""
     width = max(1, int(window / timedelta(microseconds=1)))
     since = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col("ts"))
-    rows = events.withColumn("_bucket", F.floor(since / F.lit(width)))
-    local = Window.partitionBy(*keys, "_bucket").orderBy("ts", "kind", "id")
-    order_reach = F.when(F.col("kind") == 0, F.col("ts") + interval_literal(window))
-    reach_before = (rows.groupBy(*keys, "_bucket").agg(F.max(order_reach).alias("_prev_reach"))
-                    .withColumn("_bucket", F.col("_bucket") + 1))
-    reach = F.greatest(F.max(order_reach).over(local.rowsBetween(Window.unboundedPreceding, -1)),
-                       F.col("_prev_reach"))
-    flagged = (rows.join(reach_before, [*keys, "_bucket"], "left")
-               .withColumn("_reach", reach)
-               .withColumn("_start", F.col("_reach").isNull() | (F.col("ts") > F.col("_reach"))))
-    start_key = F.when(F.col("_start"), F.struct("ts", "kind", "id"))
-    history = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (flagged.groupBy(*keys, "_bucket").agg(F.max(start_key).alias("_last"))
-               .withColumn("_carry", F.max("_last").over(history)).drop("_last"))
-    last_local = F.max(start_key).over(local.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    seg = F.coalesce(last_local, F.col("_carry"))
-    return (flagged.join(carried, [*keys, "_bucket"], "left").withColumn("_seg", seg)
-            .select(*keys, "kind", "id", "ts", F.col("_seg.ts").alias("_seg_ts"),
-                    F.col("_seg.kind").alias("_seg_kind"), F.col("_seg.id").alias("_seg_id")))
+    rows = events.withColumn("bucket", F.floor(since / F.lit(width))).withColumn("own", F.lit(True))
+    before = rows.where("kind = 0").withColumn("bucket", F.col("bucket") + 1).withColumn("own", F.lit(False))
+    place = ["key", "bucket"]
+    # Per bucket: its orders, those left open at its end, and the guess and step it was last swept with.
+    state = materialize(rows.groupBy(*place).agg(F.count_if(F.col("kind") == 0).alias("orders"),
+                                                 F.count_if(F.col("kind") == 1).alias("scans"))
+                        .select("*", F.col("orders").alias("still_open"), F.lit(-1).cast("long").alias("guess"),
+                                F.lit(0).alias("step")), f"{folder}/state-0")
+    pairs, step = None, 0
+    while True:
+        left = state.select("key", (F.col("bucket") + 1).alias("bucket"), F.col("still_open").alias("incoming"))
+        incoming = F.coalesce("incoming", F.lit(0))
+        todo = (state.where("scans > 0").join(left, place, "left").where(incoming != F.col("guess"))
+                .select(*place, incoming.alias("incoming")))
+        if pairs is not None and todo.isEmpty():
+            break
+        step += 1
+        todo = materialize(todo, f"{folder}/todo-{step}")
+        found = materialize(rows.unionByName(before).join(todo, place).select(*SWEPT_COLUMNS)
+                            .repartition(*place).sortWithinPartitions(*place, "ts", "kind", "id")
+                            .mapInPandas(_sweep(window), PAIR_SCHEMA), f"{folder}/pairs-{step}")
+        taken = found.where("own").groupBy(*place).agg(F.count("*").alias("taken"))
+        swept = F.col("incoming").isNotNull()
+        state = materialize(
+            state.join(todo, place, "left").join(taken, place, "left").select(
+                *place, "orders", "scans",
+                F.when(swept, F.col("orders") - F.coalesce("taken", F.lit(0))).otherwise(F.col("still_open"))
+                .alias("still_open"),
+                F.coalesce("incoming", "guess").alias("guess"),
+                F.when(swept, F.lit(step)).otherwise(F.col("step")).alias("step")), f"{folder}/state-{step}")
+        found = found.withColumn("step", F.lit(step))
+        pairs = found if pairs is None else pairs.unionByName(found)
+    return (pairs.join(state.select(*place, "step"), [*place, "step"], "left_semi")
+            .select("left_id", "left_ts", "right_id", "right_ts"))
 
 
 def max_window_assignment(left: DataFrame, right: DataFrame, keys: list[str], lside: Side,
@@ -109,17 +118,18 @@ def max_window_assignment(left: DataFrame, right: DataFrame, keys: list[str], ls
     short of the maximum; without them, one sweep reaches it.
     """
     folder = run_dir(left.sparkSession, "assignment")
+    key = F.to_json(F.struct(*keys)).alias("key")
     events = (eligible(left, [lside.id, lside.ts, *keys])
-              .select(F.lit(0).alias("kind"), F.col(lside.id).alias("id"),
-                      F.col(lside.ts).alias("ts"), *keys)
+              .select(F.lit(0).alias("kind"), F.col(lside.id).alias("id"), F.col(lside.ts).alias("ts"), key)
               .unionByName(eligible(right, [rside.id, rside.ts, *keys])
                            .select(F.lit(1).alias("kind"), F.col(rside.id).alias("id"),
-                                   F.col(rside.ts).alias("ts"), *keys))
-              .dropDuplicates(["kind", "id", "ts", *keys]))
+                                   F.col(rside.ts).alias("ts"), key))
+              .distinct())
+    events = materialize(events, f"{folder}/events")
     accepted, step = None, 0
     while True:
         step += 1
-        swept = materialize(_swept_pairs(events, keys, window), f"{folder}/swept-{step}")
+        swept = materialize(_swept_pairs(events, window, f"{folder}/sweep-{step}"), f"{folder}/swept-{step}")
         single = materialize(_one_per_id(swept), f"{folder}/pairs-{step}")
         accepted = single if accepted is None else accepted.unionByName(single)
         if single.count() == swept.count():
@@ -132,17 +142,6 @@ def max_window_assignment(left: DataFrame, right: DataFrame, keys: list[str], ls
                            "lag_seconds")
 
 
-def _swept_pairs(events: DataFrame, keys: list[str], window: timedelta) -> DataFrame:
-    """The pairs of one sweep over every segment."""
-    segmented = _segments(events, keys, window)
-    micros = int(window / timedelta(microseconds=1))
-    groups = [*keys, "_seg_ts", "_seg_kind", "_seg_id"]
-    return (segmented.select(*groups, "kind", "id", "ts")
-            .repartition(*groups)
-            .sortWithinPartitions(*groups, "ts", "kind", "id")
-            .mapInPandas(_sweep(micros, groups), PAIR_SCHEMA))
-
-
 def _one_per_id(pairs: DataFrame) -> DataFrame:
     """Pairs that are the closest of both their IDs, with their lag."""
     lag = seconds_between(F.col("left_ts"), F.col("right_ts"))

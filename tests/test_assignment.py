@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -64,6 +65,20 @@ def test_assignment_is_maximum(spark, seed):
     assert len(pairs) >= len(brute_force_pairs(orders, scans))
 
 
+def test_a_key_busy_for_weeks_is_assigned_in_full(spark):
+    pick, start = random.Random(5), datetime(2026, 3, 1)
+    details = ("guest@example.com", "SKU-1", 1, Decimal("5.00"))
+    hours = lambda n, first: [start + timedelta(hours=first + pick.randint(0, 30 * 24)) for _ in range(n)]
+    # A flood of scans in the second month keeps the queue short; the first month leaves orders over.
+    orders = [(f"W{i}", at, *details, "pickup") for i, at in enumerate(hours(300, 0) + hours(150, 720))]
+    scans = [(f"P{i}", at, *details) for i, at in enumerate(hours(200, 0) + hours(250, 720))]
+    pairs = diagnostics.max_pickup_assignment_of(spark.createDataFrame(orders, ORDER_SCHEMA),
+                                                 spark.createDataFrame(scans, SCAN_SCHEMA)).collect()
+    assert len({p.order_id for p in pairs}) == len(pairs) == len({p.txn_id for p in pairs})
+    assert all(timedelta(0) <= p.txn_ts - p.order_ts <= WINDOW for p in pairs)
+    assert len(pairs) == max_matching_size(orders, scans)
+
+
 @pytest.mark.parametrize("seed", [1, 3])
 def test_assignment_gain_is_set_difference(spark, seed):
     orders, scans = _unique_ids(*random_feeds(seed))
