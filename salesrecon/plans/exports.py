@@ -49,11 +49,14 @@ def sales_as_text(sales: DataFrame) -> DataFrame:
         "source_channel")
 
 
-def export_csv(df: DataFrame, target: str) -> None:
-    """Write ``df`` (text columns) as CSV files with a header under the new folder ``target``."""
+def export_csv(df: DataFrame, target: str, rows_per_file: int = 500_000) -> None:
+    """Write ``df`` (text columns) as CSV files with a header under the new folder ``target``.
+
+    No file holds more than ``rows_per_file`` rows, so that a reader can take one whole.
+    """
     if df.isEmpty():
         raise EmptyExportError(f"refusing to write an empty export to {target}")
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(target)
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).option("maxRecordsPerFile", rows_per_file).csv(target)
 
 
 def _data_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

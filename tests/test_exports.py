@@ -37,6 +37,14 @@ def test_round_trip_keeps_text_nulls_and_formats(spark, tmp_path):
     assert '"say ""hi"""' in raw and ',"",' in raw
 
 
+def test_files_hold_a_bounded_number_of_rows(spark, tmp_path):
+    table = spark.range(25).selectExpr("cast(id as string) as id").coalesce(1)
+    exports.export_csv(table, str(tmp_path / "out"), rows_per_file=10)
+    files = list((tmp_path / "out").glob("part-*.csv"))
+    assert sorted(len(f.read_text().splitlines()) for f in files) == [6, 11, 11]
+    assert exports.read_export(spark, str(tmp_path / "out"), ["id"]).exceptAll(table).isEmpty()
+
+
 def test_empty_export_is_refused(spark, tmp_path):
     empty = exports.sales_as_text(spark.createDataFrame([], SALES_SCHEMA))
     with pytest.raises(exports.EmptyExportError):
