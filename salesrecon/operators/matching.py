@@ -24,7 +24,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesrecon.functions.casts import hour_index, seconds_between
+from salesrecon.functions.casts import hour_index
 
 
 @dataclass(frozen=True)
@@ -72,20 +72,23 @@ def band_join(left: DataFrame, right: DataFrame, keys: list[str], left_ts: str,
                          *[F.col(f"_r.{c}").alias(c) for c in other_right])
 
 
-def rank_candidates(pairs: DataFrame, left: Side, right: Side, tie_break: list[str]) -> DataFrame:
-    """Number each pair among its left ID's pairs and among its right ID's pairs.
+def preferences(left: Side, right: Side, tie_break: list[str]) -> tuple[list[Column], list[Column]]:
+    """How a left ID and how a right ID order their pairs, best first.
 
-    Per left ID: right time ascending, then right ID, then left time. Per right
-    ID: left time descending, then left ID, then right time. ``tie_break``
-    columns settle pairs that agree on all four (an ID repeated with other values).
+    A left ID: right time ascending, then right ID, then left time. A right ID:
+    left time descending, then left ID, then right time. ``tie_break`` columns
+    settle pairs that agree on all four (an ID repeated with other values).
     """
     extra = [F.col(c).asc_nulls_first() for c in tie_break]
-    per_left = Window.partitionBy(left.id).orderBy(
-        F.col(right.ts).asc(), F.col(right.id).asc(), F.col(left.ts).asc(), *extra)
-    per_right = Window.partitionBy(right.id).orderBy(
-        F.col(left.ts).desc(), F.col(left.id).asc(), F.col(right.ts).asc(), *extra)
-    return (pairs.withColumn("rn_per_left", F.row_number().over(per_left))
-            .withColumn("rn_per_right", F.row_number().over(per_right)))
+    return ([F.col(right.ts).asc(), F.col(right.id).asc(), F.col(left.ts).asc(), *extra],
+            [F.col(left.ts).desc(), F.col(left.id).asc(), F.col(right.ts).asc(), *extra])
+
+
+def rank_candidates(pairs: DataFrame, left: Side, right: Side, tie_break: list[str]) -> DataFrame:
+    """Number each pair among its left ID's pairs and among its right ID's pairs."""
+    of_left, of_right = preferences(left, right, tie_break)
+    return (pairs.withColumn("rn_per_left", F.row_number().over(Window.partitionBy(left.id).orderBy(*of_left)))
+            .withColumn("rn_per_right", F.row_number().over(Window.partitionBy(right.id).orderBy(*of_right))))
 
 
 def mutual_first(ranked: DataFrame) -> DataFrame:
@@ -124,10 +127,6 @@ def mutual_nearest_match(left: DataFrame, right: DataFrame, keys: list[str], lsi
     return mutual_first(ranked).select(lside.id, lside.ts, rside.id, rside.ts, *keys)
 
 
-def lag_seconds(start: str, end: str) -> Column:
-    return seconds_between(F.col(start), F.col(end))
-
-
 def drop_matched(df: DataFrame, matched: DataFrame, id_col: str) -> DataFrame:
     """Rows whose ID is not among the matched IDs; a NULL ID is always kept.
 

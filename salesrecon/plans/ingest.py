@@ -15,6 +15,7 @@ resumes where it stopped and a processed file is never applied twice.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import uuid
@@ -34,7 +35,7 @@ from salesrecon.sources.published import publish, run_folder
 from salesrecon.sources.tables import FEED_COLUMNS, read_feed, table_path, text_schema
 
 
-def _versions(raw: DataFrame | None, records: DataFrame | None, feed: str) -> DataFrame:
+def keyed_versions(raw: DataFrame | None, records: DataFrame | None, feed: str) -> DataFrame:
     """Raw rows and file records of one feed with a delivery-order key per row."""
     cols = FEED_COLUMNS[feed]
     row_type = "struct<" + ",".join(f"{c}:string" for c in cols) + ">"
@@ -70,7 +71,7 @@ def _version() -> F.Column:
 def _latest_keyed(raw: DataFrame | None, records: DataFrame | None, feed: str) -> DataFrame:
     """The surviving row per ID with its version, plus every NULL-ID row."""
     cols = FEED_COLUMNS[feed]
-    versions = _versions(raw, records, feed)
+    versions = keyed_versions(raw, records, feed)
     keyed = (versions.where(F.col(cols[0]).isNotNull()).groupBy(cols[0])
              .agg(F.max_by(F.struct(*cols, _version()), F.col("_key")).alias("_v")).select("_v.*"))
     return keyed.unionByName(versions.where(F.col(cols[0]).isNull()).select(*cols, _version()))
@@ -104,7 +105,7 @@ def _installed_members(raw: DataFrame | None, records: DataFrame | None) -> Data
     ``src``, ``at`` and ``file`` order the deliveries: the raw table first, then files.
     """
     cols = FEED_COLUMNS["loyalty_members"]
-    versions = _versions(raw, records, "loyalty_members").select(
+    versions = keyed_versions(raw, records, "loyalty_members").select(
         *cols, "_key", "_key.src", "_key.at", "_key.file")
     named = (versions.where(F.col("member_id").isNotNull()).groupBy("member_id", "src", "at", "file")
              .agg(F.max_by(F.struct(*cols), F.col("_key")).alias("_v")).select("_v.*", "src", "at", "file"))
@@ -177,14 +178,18 @@ def dim_customers_current(spark: SparkSession, data_dir: str) -> DataFrame:
                              lasting_dir(spark, "customers_current", data_dir))
 
 
+def _changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    diff = quality.diff_rows(before, after)
+    return diff.select(F.when(F.col("side") == "missing", "added").otherwise("removed").alias("change"),
+                       *marts.SALES_COLUMNS)
+
+
 def sales_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows the deliveries added to or removed from the sales table, as a bag difference."""
     run = run_dir(spark, "sales_change_log")
     before = materialize(marts.fct_sales(spark, data_dir), os.path.join(run, "before"))
     after = materialize(merged_sales(spark, data_dir), os.path.join(run, "after"))
-    diff = quality.diff_rows(before, after)
-    return diff.select(F.when(F.col("side") == "missing", "added").otherwise("removed").alias("change"),
-                       *marts.SALES_COLUMNS)
+    return _changed_rows(before, after)
 
 
 def loyalty_tier_history_of(raw: DataFrame, records: DataFrame) -> DataFrame:
@@ -232,6 +237,8 @@ SALES_MERGE_FEEDS = ("online_orders", "pos_transactions")
 # Raw text column holding the event time of each merged feed.
 EVENT_TEXT = {"online_orders": "order_timestamp", "pos_transactions": "txn_datetime"}
 SALES_TABLE = "fct_sales"
+# Stands for the time before any delivery, when there are only the raw tables.
+RAW_DAY = date(1000, 1, 1)
 # Day key of rows whose event time is missing or not a timestamp.
 NO_DAY = "none"
 # Calendar days a pickup window spans: a sale on day X depends only on orders
@@ -395,9 +402,9 @@ def run_sales_merge(spark: SparkSession, data_dir: str, target: str) -> DataFram
     return merge_sales_deliveries(raw, deliveries.read_feed_files(spark, data_dir), target)
 
 
-def _delivery_day() -> F.Column:
+def delivery_day() -> F.Column:
     """The day a file arrived; files without a time come first, as their versions do."""
-    return F.coalesce(F.to_date("delivered_at"), F.lit(date(1000, 1, 1)))
+    return F.coalesce(F.to_date("delivered_at"), F.lit(RAW_DAY))
 
 
 def merge_sales_deliveries(raw: dict[str, DataFrame], feed_files: DataFrame, target: str,
@@ -434,11 +441,11 @@ def merge_sales_deliveries(raw: dict[str, DataFrame], feed_files: DataFrame, tar
     manifest = _Manifest.load(spark, os.path.join(target, "manifest", attempt))
     done = ledger.where(F.col("file_name").isNotNull()).select("file_name")
     pending = sales_files.join(done, "file_name", "left_anti")
-    days = [r["day"] for r in pending.select(_delivery_day().alias("day")).distinct().orderBy("day").collect()]
-    applied = sales_files.join(done, "file_name", "left_semi").agg(F.max(_delivery_day())).first()[0]
+    days = [r["day"] for r in pending.select(delivery_day().alias("day")).distinct().orderBy("day").collect()]
+    applied = sales_files.join(done, "file_name", "left_semi").agg(F.max(delivery_day())).first()[0]
     for start in range(0, len(days), days_per_batch):
         first, final = days[start], days[min(start + days_per_batch, len(days)) - 1]
-        batch = pending.where(_delivery_day().between(F.lit(first), F.lit(final)))
+        batch = pending.where(delivery_day().between(F.lit(first), F.lit(final)))
         batch_no += 1
         attempt = uuid.uuid4().hex
         # The batch's files are parsed once; every step of the batch reads the stored records.
@@ -472,3 +479,36 @@ def incremental_sales_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales table after merging every delivery day by upsert on ID, resumably."""
     raw = [table_path(data_dir, feed) for feed in SALES_MERGE_FEEDS]
     return run_sales_merge(spark, data_dir, lasting_dir(spark, "sales_merge", data_dir, *raw))
+
+
+def retract_days(raw: dict[str, DataFrame], feed_files: DataFrame, target: str, *days: date) -> DataFrame:
+    """The merged sales table without the files delivered on ``days`` or on days retracted before.
+
+    Retracted days are recorded under ``target`` and stay out of every later merge there,
+    also one called without ``days``. Each set of retracted days has a merge state of its
+    own, as versions that a retracted file replaced have to come back.
+    """
+    spark, log = feed_files.sparkSession, os.path.join(target, "retracted")
+    known = _read_ledger(spark, log)
+    before = {r["day"] for r in known.select("day").distinct().collect()} if known is not None else set()
+    fresh = sorted(set(days) - before)
+    if fresh:
+        spark.createDataFrame([(d,) for d in fresh], "day date").coalesce(1).write.mode("append").parquet(log)
+    out = sorted(before | set(days))
+    name = hashlib.sha256(",".join(map(str, out)).encode()).hexdigest()
+    files = feed_files.where(~delivery_day().isin(out)) if out else feed_files
+    # Nobody reads the states in between, so all days up to now are one batch.
+    return merge_sales_deliveries(raw, files, os.path.join(target, "without", name), days_per_batch=366)
+
+
+RETRACTED_DAY = date(2026, 7, 15)
+
+
+def retract_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales rows that change when the files of one bad delivery day are taken back out."""
+    paths = [table_path(data_dir, feed) for feed in SALES_MERGE_FEEDS]
+    raw = {f: read_feed(spark, data_dir, f) for f in SALES_MERGE_FEEDS}
+    before = incremental_sales_merge(spark, data_dir)
+    after = retract_days(raw, deliveries.read_feed_files(spark, data_dir),
+                         lasting_dir(spark, "sales_retraction", data_dir, *paths), RETRACTED_DAY)
+    return _changed_rows(before, after)

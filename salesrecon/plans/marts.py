@@ -62,18 +62,18 @@ def matched_ids_of(orders: DataFrame, scans: DataFrame,
     return matched_pairs_of(orders, scans, window).select("txn_id").distinct()
 
 
-def online_sales(orders: DataFrame) -> DataFrame:
-    """Every staged order as a sale: shipped, pickup or other, repeats kept."""
+def online_sales(orders: DataFrame, *more: str) -> DataFrame:
+    """Every staged order as a sale: shipped, pickup or other, repeats kept; ``more`` columns follow."""
     return orders.select(F.col("order_id").alias("sale_id"), "customer_email", "sku", "quantity",
                          "unit_price", sale_amount(F.col("quantity"), F.col("unit_price")).alias("sale_amount"),
-                         F.col("order_ts").alias("sale_ts"), F.lit("online").alias("source_channel"))
+                         F.col("order_ts").alias("sale_ts"), F.lit("online").alias("source_channel"), *more)
 
 
-def all_pos_sales(scans: DataFrame) -> DataFrame:
-    """Every staged scan as a sale, before match removal."""
+def all_pos_sales(scans: DataFrame, *more: str) -> DataFrame:
+    """Every staged scan as a sale, before match removal; ``more`` columns follow."""
     return scans.select(F.col("txn_id").alias("sale_id"), "customer_email", "sku", "quantity",
                        "unit_price", sale_amount(F.col("quantity"), F.col("unit_price")).alias("sale_amount"),
-                       F.col("txn_ts").alias("sale_ts"), F.lit("pos").alias("source_channel"))
+                       F.col("txn_ts").alias("sale_ts"), F.lit("pos").alias("source_channel"), *more)
 
 
 def pos_sales(scans: DataFrame, matched_ids: DataFrame) -> DataFrame:

@@ -62,9 +62,10 @@ def conform_feed(raw: DataFrame, feed: str) -> DataFrame:
     return conform(raw, SPECS[feed], FEED_COLUMNS[feed])
 
 
-def stage(raw: DataFrame, feed: str) -> DataFrame:
-    """Typed rows of a raw feed that cast, one out per row in, repeats kept."""
-    return accepted(conform_feed(raw, feed), SPECS[feed])
+def stage(raw: DataFrame, feed: str, *more: str) -> DataFrame:
+    """Typed rows of a raw feed that cast, one out per row in, repeats kept; ``more`` columns follow."""
+    specs = [*SPECS[feed], *(ColumnSpec(c, c) for c in more)]
+    return accepted(conform(raw, specs, FEED_COLUMNS[feed]), specs)
 
 
 def quarantine(raw: DataFrame, feed: str) -> DataFrame:

@@ -19,14 +19,16 @@ rebuild over all rows.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesrecon.plans import marts, staging
-from salesrecon.session import lasting_dir
+from salesrecon.plans import history, marts, staging
+from salesrecon.session import lasting_dir, materialize
 from salesrecon.sources import deliveries
+from salesrecon.sources.published import publish, run_folder
 from salesrecon.sources.tables import FEED_COLUMNS, read_feed, table_path
 
 FEED_FILES_SCHEMA = "file_name string, feed string, delivered_at timestamp_ntz, content string"
@@ -73,17 +75,21 @@ def run_delivery_stream(spark: SparkSession, files_path: str, target: str,
     query.awaitTermination()
 
 
-def streamed_feed(spark: SparkSession, raw: DataFrame, target: str, feed: str) -> DataFrame:
-    """The raw table's rows plus every record the stream appended for ``feed``."""
-    cols = FEED_COLUMNS[feed]
-    schema = ", ".join(f"{c} string" for c in cols)
+def streamed_records(spark: SparkSession, target: str, feed: str) -> DataFrame:
+    """Every record the stream appended for ``feed``, with its delivery time."""
+    schema = ", ".join(["delivered_at timestamp_ntz", *(f"{c} string" for c in FEED_COLUMNS[feed])])
     try:
-        appended = spark.read.schema(schema).parquet(os.path.join(target, "records", feed))
+        return spark.read.schema(schema).parquet(os.path.join(target, "records", feed))
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
-        return raw.select(*cols)
-    return raw.select(*cols).unionByName(appended.select(*cols))
+        return spark.createDataFrame([], schema)
+
+
+def streamed_feed(spark: SparkSession, raw: DataFrame, target: str, feed: str) -> DataFrame:
+    """The raw table's rows plus every record the stream appended for ``feed``."""
+    cols = FEED_COLUMNS[feed]
+    return raw.select(*cols).unionByName(streamed_records(spark, target, feed).select(*cols))
 
 
 def streamed_sales(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
@@ -114,6 +120,28 @@ def _stream_once(spark: SparkSession, data_dir: str, job: str) -> str:
     return os.path.join(folder, "out")
 
 
+def publish_sales_changes(spark: SparkSession, raw: dict[str, DataFrame], streamed: str, target: str) -> DataFrame:
+    """Write what each delivery day added to or removed from the streamed sales table.
+
+    The table of changes is worked out from the stored records and replaces the last one
+    in one step. Records are only ever appended, so what it said of earlier days is said
+    again, and a stopped run neither loses nor repeats a change.
+    """
+    lives = [history.appended_lives(raw[f], streamed_records(spark, streamed, f), f) for f in STREAM_FEEDS]
+    run_id = uuid.uuid4().hex
+    changes = materialize(history.change_rows(history.sales_changes(*lives)),
+                          os.path.join(run_folder(target, run_id), "sales_changes"))
+    publish(spark, target, run_id)
+    return changes
+
+
+def streaming_sales_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the delivered files; the sales rows that each delivery day added or removed."""
+    streamed = _stream_once(spark, data_dir, "sales_stream")
+    raw = {feed: read_feed(spark, data_dir, feed) for feed in STREAM_FEEDS}
+    return publish_sales_changes(spark, raw, streamed, os.path.join(os.path.dirname(streamed), "changes"))
+
+
 def streaming_sales_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the delivered files into append-only feeds; the sales table over them."""
     return streamed_sales(spark, data_dir, _stream_once(spark, data_dir, "sales_stream"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from helpers import assert_same_bag
@@ -183,3 +183,13 @@ def test_late_file_does_not_replace_a_newer_version(spark, tmp_path):
     merged = ingest.merge_sales_deliveries(_raw(spark), files, target)
     assert [r.quantity for r in merged.where("sale_id = 'W2'").collect()] == [3]
     assert_same_bag(merged.collect(), _one_pass(spark, files).select(*merged.columns).collect())
+
+
+def test_retracted_day_stays_out(spark, tmp_path):
+    files, target, day = _files(spark), str(tmp_path / "retraction"), date(2026, 7, 4)
+    expected = _one_pass(spark, files.where(F.to_date("delivered_at") != F.lit(day))).collect()
+    assert_same_bag(ingest.retract_days(_raw(spark), files, target, day).collect(), expected)
+    # Later merges keep it out without being told again; W2 has its first quantity back.
+    again = ingest.retract_days(_raw(spark), files, target).collect()
+    assert_same_bag(again, expected)
+    assert {r.quantity for r in again if r.sale_id == "W2"} == {2}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import datetime
 
 from helpers import assert_same_bag
@@ -60,3 +61,13 @@ def test_second_call_resumes_from_a_uri(spark, small_dir):
     before, records = first.count(), first.inputFiles()
     again = deliveries_stream.streaming_sales_dedup(spark, f"file://{small_dir}")
     assert before > 0 and again.count() == before and sorted(again.inputFiles()) == sorted(records)
+
+
+def test_changes_lead_from_the_raw_tables_to_the_streamed_ones(spark, small_dir):
+    changes = Counter()
+    for _, change, *sale in deliveries_stream.streaming_sales_changes(spark, small_dir).collect():
+        changes[tuple(sale)] += 1 if change == "added" else -1
+    before, after = (Counter(map(tuple, sales(spark, small_dir).collect()))
+                     for sales in (marts.fct_sales, deliveries_stream.streaming_sales_dedup))
+    before.update(changes)
+    assert changes and not -before and +before == after
