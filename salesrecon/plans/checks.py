@@ -167,6 +167,30 @@ def reconcile_counts(sales: DataFrame, orders: DataFrame, scans: DataFrame,
             .withColumn("passed", F.col("actual") == F.col("expected")))
 
 
+def check_known_copies(orders: DataFrame, scans: DataFrame) -> DataFrame:
+    """Deduplicate staged feeds whose copies are known, and compare the count with the true one.
+
+    ``scans`` has a column ``is_copy``: true where the scan records one of ``orders`` again.
+    The true count is that of the orders and the other scans. One row: what went in,
+    ``expected`` and ``actual`` sales, copies that stayed, other scans that went, and
+    ``passed``; ``require_passed`` turns a mismatch into an error.
+    """
+    folder = run_dir(orders.sparkSession, "known_copies")
+    orders, scans = materialize(orders, f"{folder}/orders"), materialize(scans, f"{folder}/scans")
+    matched = materialize(marts.matched_ids_of(orders, scans), f"{folder}/matched")
+    copy, gone = F.col("is_copy"), F.col("_matched").isNotNull()
+    found = scans.join(matched.select(F.col("txn_id").alias("_matched")), F.col("txn_id") == F.col("_matched"), "left")
+    counts = found.agg(F.count_if(copy).alias("copies"), F.count_if(~copy).alias("walk_ins"),
+                       F.count_if(copy & ~gone).alias("copies_kept"),
+                       F.count_if(~copy & gone).alias("walk_ins_removed"))
+    sales = marts.online_sales(orders).unionByName(marts.pos_sales(scans, matched))
+    expected = F.col("orders") + F.col("walk_ins")
+    return (counts.crossJoin(orders.agg(F.count("*").alias("orders")))
+            .crossJoin(sales.agg(F.count("*").alias("actual")))
+            .select("orders", "copies", "walk_ins", expected.alias("expected"), "actual", "copies_kept",
+                    "walk_ins_removed", (F.col("actual") == expected).alias("passed")))
+
+
 def reconcile_sales_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales rows against orders plus scans minus pickup orders."""
     orders = staging.stage_online_orders(spark, data_dir)
