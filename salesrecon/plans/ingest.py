@@ -326,10 +326,12 @@ class _Manifest:
 def _write_days(df: DataFrame, folder: str) -> dict[str, str]:
     """Write ``df`` partitioned by its day key under ``folder``; the folder of each day written.
 
-    The written days are read off the file listing, so no job rereads the data.
+    Rows are gathered by day first, so that a day gets a few files of even size, not one
+    from every task. The written days are read off the file listing, so no job rereads the data.
     Day keys are ISO dates or the no-day key, which need no escaping in paths.
     """
-    df.withColumn("_part", F.col("_day")).write.mode("errorifexists").partitionBy("_part").parquet(folder)
+    (df.withColumn("_part", F.col("_day")).hint("rebalance", F.col("_part"))
+     .write.mode("errorifexists").partitionBy("_part").parquet(folder))
     schema = T.StructType([*df.schema.fields, T.StructField("_part", T.StringType())])
     files = df.sparkSession.read.schema(schema).parquet(folder).inputFiles()
     days = {m.group(1) for m in (re.search(r"/_part=([^/]+)/[^/]+$", f) for f in files) if m}
