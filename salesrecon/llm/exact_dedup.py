@@ -30,9 +30,12 @@ ASCII_SPACE = "[\\x20\\x09-\\x0D]+"
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: its ID, length, digest and short hash, without the text."""
+    """One row per document: its number, ID, length, digest and short hash, without the text.
+
+    The number is ``docs``' column ``_row``, which tells rows with equal IDs apart.
+    """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.length(text).cast("long").alias("n_chars"),
+    rows = docs.select("_row", F.col(id_col).alias("doc_id"), F.length(text).cast("long").alias("n_chars"),
                        F.sha2(F.regexp_replace(text, ASCII_SPACE, ""), 256).alias("digest"))
     # The short hash is the digest's first 32 bits: it addresses buckets and starts chains.
     return rows.withColumn("slot", F.conv(F.substring("digest", 1, 8), 16, 10).cast("long"))
@@ -65,13 +68,15 @@ def build_index(prints: DataFrame, folder: str, bucket_rows: int = 2_000_000) ->
     """Write the index of ``prints`` to ``folder`` and return its cells.
 
     Of the rows with equal texts the one with the most characters stays, then
-    the one with the smallest ID; a NULL ID stays only if there is no other.
+    the one with the smallest ID; a NULL ID stays only if there is no other. Among
+    rows that are still equal, the one with the smallest number stays.
     """
     best = F.max(F.struct("n_chars", F.col("doc_id").isNotNull().alias("named"),
-                          (-F.col("doc_id")).alias("rank")))
+                          (-F.col("doc_id")).alias("rank"), (-F.col("_row")).alias("place")))
     cells = materialize(
         prints.groupBy("slot", "digest").agg(best.alias("best"), F.count("*").alias("group_size"))
-        .select("slot", "digest", (-F.col("best.rank")).alias("keep_id"), "group_size"),
+        .select("slot", "digest", (-F.col("best.rank")).alias("keep_id"),
+                (-F.col("best.place")).alias("keep_row"), "group_size"),
         f"{folder}/cells")
     owned = (cells.withColumn("prefix", F.shiftright("slot", 32 - MAX_DEPTH))
              .join(F.broadcast(directory(cells, bucket_rows)), "prefix").drop("prefix"))
@@ -90,7 +95,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     two named ones are ignored. An empty table gives an empty result.
     """
     folder = run_dir(docs.sparkSession, "exact-dedup")
-    prints = materialize(fingerprints(docs, id_col, text_col), f"{folder}/prints")
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    prints = materialize(fingerprints(numbered, id_col, text_col), f"{folder}/prints")
     index = build_index(prints, folder, bucket_rows)
     return (prints.join(index, ["slot", "digest"])
             .select("doc_id", "keep_id", "group_size",
@@ -100,7 +106,15 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text another row holds already; all columns stay."""
-    dropped = (exact_duplicates(docs, id_col, text_col).where(~F.col("kept"))
-               .select(F.col("doc_id").alias("_dropped")).distinct())
-    return docs.join(dropped, docs[id_col].eqNullSafe(dropped["_dropped"]), "left_anti")
+    """``docs`` with exactly one row of each text; all columns stay.
+
+    Rows are numbered and stored first, so that one row can go while others with
+    its ID, or also without one, stay.
+    """
+    folder = run_dir(docs.sparkSession, "exact-dedup")
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), f"{folder}/rows")
+    prints = materialize(fingerprints(rows, id_col, text_col), f"{folder}/prints")
+    kept = build_index(prints, folder).select(F.col("keep_row").alias("_row"))
+    # Stored, so that its size is known: a short list is sent to the texts, which then don't move.
+    dropped = materialize(prints.select("_row").join(kept, "_row", "left_anti"), f"{folder}/dropped")
+    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)

@@ -56,6 +56,13 @@ def test_exact(spark, corpus):
     assert as_set(kept, "doc_id") == {(r[0],) for r in brute.exact(corpus) if r[3]}
 
 
+def test_one_row_of_each_text_stays(spark):
+    rows = [(1, "said twice"), (1, "said twice"), (None, "no ID"), (None, "no  ID"), (None, None), (2, "")]
+    kept = exact_dedup.drop_exact_duplicates(frame(spark, rows)).select("doc_id", "text").collect()
+    assert sorted(((r[0] or 0, (r[1] or "").replace(" ", "")) for r in kept)) == [
+        (0, "noID"), (1, "saidtwice"), (2, "")]
+
+
 def test_overfull_buckets_split(spark):
     cells = spark.range(2000).selectExpr("pmod(xxhash64(id), 4294967296) as slot")
     buckets = cells.join(exact_dedup.directory(cells, 100),

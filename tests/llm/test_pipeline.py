@@ -47,7 +47,7 @@ def test_every_stage_decides(spark, corpus):
     assert not packed & set(kinds["bad"])
     assert not packed & {kinds["copy"][0]} or kinds["good"][0] not in packed
     assert len(packed & {kinds["good"][1], kinds["copy"][1]}) == 1
-    assert packed >= set(kinds["good"][2:]) - {5} and packed >= set(kinds["sharing"])
+    assert packed >= set(kinds["good"][2:]) and packed >= set(kinds["sharing"])
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
