@@ -8,8 +8,8 @@ table key is a pair of one key from each: ``m`` and ``m`` short keys give
 
 Steps, all linear in the number of documents:
 
-1. documents with the same set form a class, represented by the smallest ID, so
-   any number of exact copies costs one row from here on;
+1. documents with the same set form a class, represented by the row with the
+   smallest ID, so any number of exact copies costs one row from here on;
 2. representatives that share a table key are linked to the key's smallest
    holder; the connected groups of these links are the candidates;
 3. each candidate group compares full sets. Comparing one document with all
@@ -18,6 +18,9 @@ Steps, all linear in the number of documents:
    outside the largest. No pair is written out. Groups above
    ``GROUP_SHINGLES`` are cut into blocks and every two blocks meet in a task of
    their own, so no task holds an unbounded group and no link is lost.
+
+Rows go by a key of ID and text throughout, as one ID may stand on several texts
+or be missing.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesrecon.llm.components import connected_components
@@ -100,7 +103,7 @@ def _signatures(text: str):
             as_list = lambda k: pa.FixedSizeListArray.from_arrays(
                 pa.array(np.ascontiguousarray(k).view(np.int64).ravel()), COLLECTION).cast(half)
             yield pa.record_batch({
-                "doc_id": batch.column("doc_id"), "n_shingles": pa.array(sizes, pa.int64()),
+                "row_key": batch.column("row_key"), "doc_id": batch.column("doc_id"), "n_shingles": pa.array(sizes, pa.int64()),
                 "set_a": pa.array(sums[:, 0].view(np.int64) if len(sums) == 1
                                   else np.ascontiguousarray(sums[:, 0]).view(np.int64)),
                 "set_b": pa.array(np.ascontiguousarray(sums[:, 1]).view(np.int64)),
@@ -108,19 +111,25 @@ def _signatures(text: str):
     return run
 
 
+def _once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch with one of the rows that repeat one another."""
+    for batch in batches:
+        first = np.unique(batch.column("row_key").to_numpy(), return_index=True)[1]
+        yield batch if len(first) == batch.num_rows else batch.take(pa.array(first))
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
+    for batch in slices(_once(batches), "text"):
         shingles, bounds = shingle_sets(batch.column("text"))
-        raw = shingles.tobytes()
         yield pa.record_batch({
-            "doc_id": batch.column("doc_id"), "grp": batch.column("grp"),
+            "row_key": batch.column("row_key"), "grp": batch.column("grp"),
             "blocks": batch.column("blocks"),
-            "shingles": pa.array([raw[8 * a:8 * b] for a, b in zip(bounds[:-1], bounds[1:])],
-                                 pa.binary())})
+            "shingles": pa.Array.from_buffers(pa.binary(), batch.num_rows, [
+                None, pa.py_buffer((8 * bounds).astype(np.int32)), pa.py_buffer(shingles)])})
 
 
 def link_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the smallest ID it reaches over links of at least ``percent`` similarity."""
+    """For each set the smallest of ``ids`` it reaches over links of at least ``percent`` similarity."""
     sizes = np.array([len(s) for s in sets], np.int64)
     starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
     distinct, members = np.unique(np.concatenate(sets), return_inverse=True)
@@ -148,71 +157,95 @@ def link_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarr
 
 def _linker(percent: int):
     def run(group: pa.Table) -> pa.Table:
-        ids = group.column("doc_id").to_numpy()
+        ids = group.column("row_key").to_numpy()
         sets = [np.frombuffer(s, np.uint64) for s in group.column("shingles").to_pylist()]
         return pa.table({"a": pa.array(ids), "b": pa.array(link_sets(ids, sets, percent))})
     return run
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    percent: int = 80) -> DataFrame:
-    """Per document: its set's size, its component and whether it is the one that stays.
+def _row_key(id_col: str, text_col: str) -> Column:
+    """A key that rows share only if they are repeats of one another."""
+    return F.xxhash64(id_col, text_col)
 
-    Two documents are linked when their shared shingles are at least ``percent``
-    of the shingles either has. Returns ``doc_id, n_shingles, component_id,
-    kept``; ``component_id`` is the smallest ID reachable over links, the
-    document's own included. A document of fewer than five words has its whole
-    word sequence as its only shingle; NULL, empty and blank texts have none and
-    are linked with nothing. A row with a NULL ID is returned as its own
-    component (NULL) and kept. Repeated rows are returned as often as they occur.
-    """
+
+def _verdicts(docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataFrame:
+    """The result of ``near_duplicates`` with each row's key."""
     spark = docs.sparkSession
     folder = run_dir(spark, "near-dedup")
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"),
+    docs = docs.select(_row_key(id_col, text_col).alias("row_key"),
+                       F.col(id_col).cast("long").alias("doc_id"),
                        F.col(text_col).cast("string").alias("text"))
     signed = materialize(
         docs.mapInArrow(_signatures("text"),
-                        "doc_id long, n_shingles long, set_a long, set_b long, "
+                        "row_key long, doc_id long, n_shingles long, set_a long, set_b long, "
                         "left array<long>, right array<long>"), f"{folder}/signatures")
-    linkable = signed.where("n_shingles > 0 and doc_id is not null")
+    linkable = signed.where("n_shingles > 0")
     same = ["n_shingles", "set_a", "set_b"]
+    # The smallest ID comes first, and rows without one last.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
     # Equal sets have equal keys, so any of them may stand for the class.
     classes = materialize(linkable.groupBy(*same).agg(
-        F.min("doc_id").alias("rep"), F.first("left").alias("left"),
-        F.first("right").alias("right")), f"{folder}/classes")
+        first.alias("first"), F.first("left").alias("left"), F.first("right").alias("right"))
+        .select(*same, "first.doc_id", "first.row_key", "left", "right"), f"{folder}/classes")
 
-    keyed = (classes.select("rep", F.posexplode("left").alias("i", "l"), "right")
-             .select("rep", "i", "l", F.posexplode("right").alias("j", "r"))
-             .select("rep", F.xxhash64("i", "l", "j", "r").alias("key")))
-    shared = (keyed.groupBy("key").agg(F.min("rep").alias("first"), F.max("rep").alias("last"))
+    keyed = (classes.select("row_key", F.posexplode("left").alias("i", "l"), "right")
+             .select("row_key", "i", "l", F.posexplode("right").alias("j", "r"))
+             .select("row_key", F.xxhash64("i", "l", "j", "r").alias("key")))
+    shared = (keyed.groupBy("key").agg(F.min("row_key").alias("first"), F.max("row_key").alias("last"))
               .where("first < last").select("key", "first"))
-    groups = connected_components(keyed.join(shared, "key").select("rep", "first"), "rep", "first")
-    groups = materialize(groups.select(F.col("node").alias("doc_id"), F.col("component").alias("grp")),
+    groups = connected_components(keyed.join(shared, "key").select("row_key", "first"), "row_key", "first")
+    groups = materialize(groups.select(F.col("node").alias("row_key"), F.col("component").alias("grp")),
                          f"{folder}/groups")
 
-    sized = (groups.join(classes.select(F.col("rep").alias("doc_id"), "n_shingles"), "doc_id")
+    sized = (groups.join(classes.select("row_key", "n_shingles"), "row_key")
              .groupBy("grp").agg(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).cast("int").alias("blocks")))
-    sets = (docs.join(groups.join(sized, "grp"), "doc_id")
-            .mapInArrow(_sets, "doc_id long, grp long, blocks int, shingles binary"))
+    sets = (docs.select("row_key", "text").join(groups.join(sized, "grp"), "row_key")
+            .mapInArrow(_sets, "row_key long, grp long, blocks int, shingles binary"))
     # With b blocks a document meets each of them once; with one block, its whole group.
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    own = F.pmod(F.xxhash64("row_key"), F.col("blocks")).cast("int")
     meet = F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
         F.least(own, other).alias("x"), F.greatest(own, other).alias("y"))))
-    links = (sets.select("doc_id", "grp", "shingles", meet.alias("task"))
+    links = (sets.select("row_key", "grp", "shingles", meet.alias("task"))
              .groupBy("grp", "task").applyInArrow(_linker(percent), "a long, b long"))
-    linked = connected_components(links)
+    linked = connected_components(links).withColumnRenamed("node", "row_key")
 
-    found = (classes.join(linked, classes["rep"] == linked["node"], "left")
-             .select(*same, F.coalesce("component", "rep").alias("component_id")))
-    empty = signed.where("n_shingles = 0 or doc_id is null").select(
-        "doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return (linkable.join(found, same).select("doc_id", "n_shingles", "component_id").union(empty)
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    kept = (linked.join(classes.select("row_key", "doc_id"), "row_key")
+            .groupBy("component").agg(first.alias("stays")))
+    found = (classes.select(*same, "doc_id", "row_key")
+             .join(linked.join(kept, "component").select("row_key", "stays"), "row_key", "left")
+             .select(*same, F.coalesce("stays", F.struct(
+                 F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("stays")))
+    empty = signed.where("n_shingles = 0").select(
+        "row_key", "doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(True).alias("kept"))
+    return (linkable.join(found, same)
+            .select("row_key", "doc_id", "n_shingles", F.col("stays.doc_id").alias("component_id"),
+                    (F.col("row_key") == F.col("stays.row_key")).alias("kept")).union(empty))
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    percent: int = 80) -> DataFrame:
+    """Per document: its set's size, its component and whether it is the one that stays.
+
+    Two documents are linked when their shared shingles are at least ``percent``
+    of the shingles either has. Returns ``doc_id, n_shingles, component_id,
+    kept``; ``component_id`` is the smallest ID reachable over links, the
+    document's own included. A document of fewer than five words has its whole
+    word sequence as its only shingle; NULL, empty and blank texts have none and
+    are linked with nothing. Rows without an ID are linked like others, and one
+    stays only if its component has no ID at all (``component_id`` is NULL then).
+    Texts that share an ID are judged each on its own. Repeated rows are returned
+    as often as they occur, with one verdict. Rows are told apart by 64-bit keys, so
+    of ``n`` rows about ``n * n / 2**65`` pairs are confused by chance.
+    """
+    return _verdicts(docs, id_col, text_col, percent).drop("row_key")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each near-duplicate component; all columns stay."""
-    dropped = (near_duplicates(docs, id_col, text_col, percent).where(~F.col("kept"))
-               .select(F.col("doc_id").alias("_dropped")).distinct())
-    return docs.join(dropped, docs[id_col].eqNullSafe(dropped["_dropped"]), "left_anti")
+    """``docs`` with one document of each near-duplicate component; all columns stay.
+
+    Rows that repeat both ID and text stay or go together.
+    """
+    dropped = (_verdicts(docs, id_col, text_col, percent).where(~F.col("kept"))
+               .select(F.col("row_key").alias("_dropped")).distinct())
+    return docs.join(dropped, _row_key(id_col, text_col) == dropped["_dropped"], "left_anti")

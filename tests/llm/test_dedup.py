@@ -63,6 +63,24 @@ def test_one_row_of_each_text_stays(spark):
         (0, "noID"), (1, "saidtwice"), (2, "")]
 
 
+SHARED_IDS = [(1, "a b c d e f g h i j k l"), (None, "a b c d e f g h i j k l"), (None, "only here, without an ID"),
+              (3, "a b c d e f g h i j k l"), (3, "only here, under an ID of two texts")]
+
+
+@pytest.mark.parametrize("drop", [exact_dedup.drop_exact_duplicates, near_dedup.drop_near_duplicates])
+def test_unique_texts_stay_beside_copies_with_their_id(spark, drop):
+    assert as_set(drop(frame(spark, SHARED_IDS)), "doc_id", "text") == {
+        SHARED_IDS[0], SHARED_IDS[2], SHARED_IDS[4]}
+
+
+def test_near_copies_with_one_id_or_none_leave_one(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    for key in (None, 4):
+        rows = [(key, text), (key, text + " more"), (key, "something else")]
+        kept = near_dedup.drop_near_duplicates(frame(spark, rows)).select("text").collect()
+        assert len(kept) == 2 and ("something else",) in kept
+
+
 def test_overfull_buckets_split(spark):
     cells = spark.range(2000).selectExpr("pmod(xxhash64(id), 4294967296) as slot")
     buckets = cells.join(exact_dedup.directory(cells, 100),
