@@ -63,6 +63,15 @@ def test_main_text_of_odd_pages(spark):
     assert len(found) == 4 and html_text.extract_text(rows.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("element", [
+    "<svg-icon name=x></svg-icon>", "<button-group></button-group>", "<template-x></template-x>",
+    "<svg viewBox='0 0 1 1'/>", "<svg title=\"a > b\" />", "<svg/>", "<svg><path d='M0'/></svg>",
+    "<svg width=1><title>no text</title></svg>"])
+def test_text_after_elements_without_text_is_kept(element):
+    page = f"<article><p>Before.</p>{element}<p>After.</p></article><svg><path/></svg><p>Last.</p>"
+    assert [text for text, _ in html_text.leaf_blocks(page)] == ["Before.", "After.", "Last."]
+
+
 def test_packing_fills_and_keeps_every_word(spark):
     pick = random.Random(3)
     docs = [(i, "w " * pick.choice((0, 1, 5, 30, 64, 65, 400))) for i in range(300)] + [(7, None)]
