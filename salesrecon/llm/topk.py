@@ -53,8 +53,9 @@ def _bounds(queries: np.ndarray, rows: np.ndarray, ordered: np.ndarray, depth: i
 
 def best_of_block(query_ids: np.ndarray, queries: np.ndarray, row_ids: np.ndarray,
                   rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query ID, row ID and score of each query's ``k`` best rows; a row never finds itself.
+    """Query ID, row ID and score of each query's ``k`` best row IDs, its own left out.
 
+    An ID on several rows counts once, with its best score.
     Vectors hold whole numbers. Arithmetic is in single precision where the largest
     possible score fits it without rounding, else in double, else in 64-bit integers.
     """
@@ -62,15 +63,19 @@ def best_of_block(query_ids: np.ndarray, queries: np.ndarray, row_ids: np.ndarra
     exact = np.float32 if largest < 2 ** 24 else np.float64 if largest < 2 ** 53 else np.int64
     queries, rows = queries.astype(exact), rows.astype(exact)
     ordered = np.sort(rows, axis=0)
-    own_query, own_row = np.nonzero(query_ids[:, None] == row_ids[None, :])
+    own = query_ids[:, None] == row_ids[None, :]
+    lowest = np.iinfo(exact).min if exact is np.int64 else -np.inf
     out = []
     open_ = np.arange(len(queries))
-    need = min(k + 1, len(rows))  # one more, as the query itself may be among them
+    # Any k rows and as many more as repeat an ID have k different IDs among them.
+    repeats = len(row_ids) - len(np.unique(row_ids))
+    need = min(k + repeats, len(rows))
     for share in STRETCHES:
         depth = max(1, int(np.ceil(share * len(rows))))
         lower, upper = _bounds(queries[open_], rows, ordered, depth)
+        lower = np.where(own[open_], lowest, lower)
         bar = np.partition(lower, len(rows) - need, axis=1)[:, len(rows) - need]
-        able = upper >= bar[:, None]
+        able = (upper >= bar[:, None]) & ~own[open_]
         ready = (able.sum(axis=1) <= max(FEW, need)) | (depth == len(rows))
         q, r = np.nonzero(able & ready[:, None])
         out.append((open_[q], r, upper[q, r] if depth == len(rows) else
@@ -79,8 +84,12 @@ def best_of_block(query_ids: np.ndarray, queries: np.ndarray, row_ids: np.ndarra
         if not len(open_):
             break
     q, r, score = (np.concatenate(x) for x in zip(*out))
-    itself = np.isin(q * len(rows) + r, own_query * len(rows) + own_row)
-    q, r, score = q[~itself], r[~itself], score[~itself].astype(np.int64)
+    score = score.astype(np.int64)
+    if repeats:
+        order = np.lexsort((-score, row_ids[r], q))
+        q, r, score = q[order], r[order], score[order]
+        first = np.append(True, (np.diff(q) != 0) | (np.diff(row_ids[r]) != 0))[:len(q)]
+        q, r, score = q[first], r[first], score[first]
     order = np.lexsort((row_ids[r], -score, q))
     q, r, score = q[order], r[order], score[order]
     place = np.arange(len(q)) - np.searchsorted(q, q)
@@ -124,7 +133,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_i
 
     Components become whole numbers, ``floor(scale * x)``. Returns ``query_id, rank,
     vec_id, score``; ties go to the smaller ID, and rows with the query's own ID are no
-    candidates for it. Rows without ID, and vectors that are NULL, empty or hold NULL,
+    candidates for it. An ID on several rows, equal or not, has one list and one place in
+    the lists of others: two IDs score as the best pair of their vectors. Rows without ID, and vectors that are NULL, empty or hold NULL,
     infinite or not-a-number components, take no part; vectors of different lengths are
     never compared. With fewer than ``k`` candidates, all are returned.
     """
@@ -137,7 +147,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_i
                     is_query.alias("asks")))
     block = "width int, ids binary, vectors binary"
     candidates = rows.select("id", "vector").mapInArrow(_pack(CANDIDATES), block)
-    queries = (rows.where("asks").select("id", "vector").repartition("id")
+    queries = (rows.where("asks").select("id", "vector").distinct()
                .mapInArrow(_pack(QUERIES), block)
                .select("width", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")))
     # Candidate blocks are dealt over parts, and each part gets every block of queries.
@@ -145,7 +155,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_i
     candidates = candidates.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts)))
     queries = queries.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<long>")))
     found = (candidates.join(queries, ["part", "width"])
-             .mapInArrow(_search(k), "query_id long, vec_id long, score long"))
+             .mapInArrow(_search(k), "query_id long, vec_id long, score long")
+             .groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

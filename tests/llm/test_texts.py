@@ -120,3 +120,23 @@ def test_search_equals_all_products(spark, monkeypatch, spread):
         want |= {(q, rank, i, -score) for rank, (score, i) in enumerate(order, 1)}
     assert found == want
     assert topk.top_k(frame.limit(0), F.lit(True)).count() == 0
+
+
+def test_search_with_repeated_ids(spark, monkeypatch):
+    monkeypatch.setattr(topk, "CANDIDATES", 16)
+    rng = np.random.default_rng(8)
+    rows = [(i, rng.integers(-50, 50, 4) / 256) for i in range(60)]
+    # IDs 0 and 7 stand on equal rows, 10 and 11 on different ones too.
+    rows += [rows[0]] * 9 + [rows[7]] * 9 + [(i, rng.integers(-50, 50, 4) / 256) for i in (10, 10, 11)]
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in rows], "vec_id long, embedding array<double>")
+    found = sorted(tuple(r) for r in topk.top_k(frame, F.col("vec_id") % 10 == 0).collect())
+    want = []
+    for q in range(0, 60, 10):
+        best = {}
+        for a in (v for i, v in rows if i == q):
+            for i, b in rows:
+                if i != q:
+                    best[i] = max(best.get(i, -10 ** 9), int((a * 256) @ (b * 256)))
+        order = sorted((-score, i) for i, score in best.items())[:5]
+        want += [(q, rank, i, -score) for rank, (score, i) in enumerate(order, 1)]
+    assert found == want
