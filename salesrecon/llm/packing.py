@@ -2,14 +2,14 @@
 
 A training run may mix sequence lengths, for instance 2,048, 4,096 and 8,192. A long
 sequence costs more per token, because attention grows with the square of its
-length, but leaves less room unused. The packer decides over all lengths at once:
+length, but leaves less room unused. The packer fills one bin after another and
+decides over all lengths at once:
 
-1. pieces go in from the longest to the shortest, each into the open bin with the
-   least room that still holds it (best fit);
-2. if none does, the length is opened that costs least per token it can still
-   receive, given the pieces that remain;
-3. at the end every bin is cut down to the shortest permitted length that holds its
-   contents.
+1. each permitted length that holds the longest remaining piece is filled on trial:
+   again and again with the remaining piece that leaves the least room (best fit);
+2. each trial is cut down to the shortest permitted length that holds its contents;
+3. the trial that costs least per token it holds becomes the bin, and its pieces are
+   taken. No later bin counts on them, so a bin is as full as it was judged to be.
 
 Texts above the largest length are cut into full pieces and a rest. Pieces are dealt
 evenly into groups of bounded size that are packed independently; a group leaves
@@ -18,7 +18,7 @@ at most a few bins part-filled, so the loss does not grow with the corpus.
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,6 +42,20 @@ def cost(length: int) -> float:
     return length * (1 + length / ATTENTION_LENGTH)
 
 
+def _fill(sizes: list[int], left: dict[int, int], room: int) -> list[tuple[int, int]]:
+    """Sizes and how many pieces of each best fit puts into ``room``.
+
+    ``sizes`` are the distinct sizes that remain, ascending, and ``left`` their pieces.
+    """
+    taken, at = [], len(sizes)
+    while at := bisect_right(sizes, room, 0, at):
+        at -= 1
+        count = min(left[sizes[at]], room // sizes[at])
+        taken.append((sizes[at], count))
+        room -= count * sizes[at]
+    return taken
+
+
 def pack(sizes: np.ndarray, lengths: tuple[int, ...] = LENGTHS
          ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bin number, start within the bin and final bin length for each piece.
@@ -50,29 +64,35 @@ def pack(sizes: np.ndarray, lengths: tuple[int, ...] = LENGTHS
     the order given, so the result depends on the input alone.
     """
     lengths = tuple(sorted(lengths))
-    order = np.argsort(-sizes, kind="stable")
-    bins, starts = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
-    room: list[tuple[int, int]] = []  # room left and bin number, by room
-    opened: list[int] = []
-    remaining = int(sizes.sum())
-    for piece in order:
-        size = int(sizes[piece])
-        at = bisect_left(room, (size, -1))
-        if at < len(room):
-            left, number = room.pop(at)
-        else:
-            left = min((x for x in lengths if x >= size),
-                       key=lambda x: (cost(x) / min(x, remaining), x))
-            number = len(opened)
-            opened.append(left)
-        bins[piece], starts[piece] = number, opened[number] - left
-        remaining -= size
-        if left > size:
-            insort(room, (left - size, number))
-    used = np.zeros(len(opened), np.int64)
-    np.add.at(used, bins, sizes)
-    final = np.array(lengths)[np.searchsorted(lengths, used)]
-    return bins, starts, final[bins] if len(bins) else bins
+    order = np.argsort(sizes, kind="stable")
+    distinct, firsts, counts = (x.tolist() for x in np.unique(
+        sizes[order], return_index=True, return_counts=True))
+    following, left = dict(zip(distinct, firsts)), dict(zip(distinct, counts))
+    bins, starts, final = (np.zeros(len(sizes), np.int64) for _ in range(3))
+    number = 0
+    while distinct:
+        least = None
+        for length in lengths[bisect_left(lengths, distinct[-1]):]:
+            if least and least[0] <= cost(length) / length:
+                break  # not even a full bin of this length or a longer one costs less
+            taken = _fill(distinct, left, length)
+            used = sum(size * count for size, count in taken)
+            length = lengths[bisect_left(lengths, used)]
+            if not least or cost(length) / used < least[0]:
+                least = cost(length) / used, length, taken
+        _, length, taken = least
+        start = 0
+        for size, count in taken:
+            pieces = order[following[size]:following[size] + count]
+            bins[pieces], final[pieces] = number, length
+            starts[pieces] = start + size * np.arange(count)
+            start += size * count
+            following[size] += count
+            left[size] -= count
+            if not left[size]:
+                del distinct[bisect_left(distinct, size)]
+        number += 1
+    return bins, starts, final
 
 
 def _pieces(largest: int):

@@ -72,6 +72,19 @@ def test_text_after_elements_without_text_is_kept(element):
     assert [text for text, _ in html_text.leaf_blocks(page)] == ["Before.", "After.", "Last."]
 
 
+def test_longer_sequences_are_used_where_they_cost_less():
+    def spent(sizes):
+        bins, _, final = packing.pack(np.array(sizes))
+        return sum(packing.cost(int(final[bins == b][0])) for b in np.unique(bins)), set(final.tolist())
+
+    # Alone in 2,048 a text of 1,100 words costs 2.09 a word; three in 4,096 cost 1.55.
+    assert spent([1100] * 300) == (100 * packing.cost(4096), {4096})
+    # The few short pieces fill one bin; the others cannot count on them.
+    assert spent([1100] * 300 + [948])[0] <= 100 * packing.cost(4096) + packing.cost(2048)
+    assert spent([1100]) == (packing.cost(2048), {2048})
+    assert spent([1000, 1048] * 50) == (50 * packing.cost(2048), {2048})
+
+
 def test_packing_fills_and_keeps_every_word(spark):
     pick = random.Random(3)
     docs = [(i, "w " * pick.choice((0, 1, 5, 30, 64, 65, 400))) for i in range(300)] + [(7, None)]
