@@ -1,4 +1,4 @@
-"""Exact deduplication through an extendible-hash index kept in shared files.
+"""Exact deduplication by grouping and joining on digests, with the index kept in shared files.
 
 Texts are equal when they are the same after deleting ASCII white space. The
 index has one cell per distinct text: its SHA-256 digest, which row stays and
@@ -6,10 +6,11 @@ how many rows hold the text. Cells lie in buckets addressed by the leading bits
 of their hash. A directory maps every prefix to a bucket; while any bucket
 holds more cells than fit, the directory doubles (one more bit) and the
 overfull buckets split in two, the others staying whole behind several
-directory entries. Each bucket is a contiguous key range with one owner task,
-which writes it sorted, so that texts whose short hashes collide lie next to
-each other as a chain and are told apart by comparing all bytes of their
-digests. The texts themselves never move: a document travels as its digest.
+directory entries. The directory only labels the stored cells with their bucket:
+copies are found by grouping on the digest, and documents find their cell by a
+join on it. Cells are written sorted in ranges of the hash, which need not end
+where a bucket does. Texts whose short hashes collide lie next to each other and
+are told apart by comparing all bytes of their digests. The texts themselves never move: a document travels as its digest.
 
 Only Spark's own expressions are used. Copies are combined before each shuffle,
 so a text that a third of all rows share costs one row per task; looking up the
@@ -80,7 +81,6 @@ def build_index(prints: DataFrame, folder: str, bucket_rows: int = 2_000_000) ->
         f"{folder}/cells")
     owned = (cells.withColumn("prefix", F.shiftright("slot", 32 - MAX_DEPTH))
              .join(F.broadcast(directory(cells, bucket_rows)), "prefix").drop("prefix"))
-    # Buckets are disjoint key ranges, so ranges of the hash are ranges of buckets.
     return materialize(owned.repartitionByRange("slot").sortWithinPartitions("slot", "digest"),
                        f"{folder}/index")
 
