@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesrecon.llm import (bpe, exact_dedup, html_text, line_dedup, near_dedup, packing, quality,
-                            substring_dedup, topk, toxicity)
+from salesrecon.llm import (bpe, decontamination, exact_dedup, html_text, line_dedup, near_dedup,
+                            packing, quality, substring_dedup, topk, toxicity)
 from salesrecon.llm.labelled import held_out
 
 
@@ -79,3 +79,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document keeps when every passage of 35 words found elsewhere goes."""
     return substring_dedup.remove_repeated_passages(_documents(spark, data_dir)).drop("row_key")
+
+
+def test_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold passages of the benchmark, and of which items."""
+    found = decontamination.find_test_passages(_documents(spark, data_dir), _table(spark, data_dir, "benchmark"))
+    n_hit = decontamination.words_hit()
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (n_hit > 0).alias("contaminated"))

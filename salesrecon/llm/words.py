@@ -110,3 +110,36 @@ def text_index(offsets: np.ndarray) -> np.ndarray:
 def lists_of(values: pa.Array, offsets: np.ndarray) -> pa.Array:
     """Group a flat array into one list per text."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def cut_words(texts: pa.Array, breaks: bytes, lower: bool = False, pieces: bytes = b""
+              ) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """All words of ``texts``, the offsets of each text among them, and the piece of each word.
+
+    Words lie between the bytes ``breaks``, which must be ASCII, so that no character is
+    cut; ``lower`` turns A-Z into a-z. The third result numbers the pieces of the column:
+    words with one number stand in one text with none of the bytes ``pieces`` between them.
+    """
+    texts = pc.fill_null(texts.cast(pa.string()), "")
+    ends = np.zeros(1, np.int64)
+    if len(texts):
+        ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
+    data = bytes(memoryview(texts.buffers()[2] or b"")[ends[0]:ends[-1]])
+    ends = (ends - ends[0]).astype(np.int64)
+    inside = np.frombuffer(data.translate(bytes(b not in breaks for b in range(256))), bool)
+    first = inside.copy()
+    first[1:] &= ~inside[:-1]
+    edges = ends[:-1][ends[:-1] < len(data)]
+    first[edges] = inside[edges]
+    last = inside.copy()
+    last[:-1] &= first[1:] | ~inside[1:]
+    starts = np.flatnonzero(first)
+    offsets = np.concatenate([[0], np.cumsum(np.flatnonzero(last) - starts + 1)]).astype(np.int32)
+    kept = (data.lower() if lower else data).translate(None, breaks)
+    words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(kept))
+    of_text = np.searchsorted(starts, ends)
+    piece = text_index(of_text)
+    if pieces:
+        cuts = np.flatnonzero(np.frombuffer(data.translate(bytes(b in pieces for b in range(256))), bool))
+        piece = piece + np.searchsorted(cuts, starts)
+    return words, of_text, piece

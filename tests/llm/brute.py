@@ -86,3 +86,31 @@ def lines(docs: list[tuple]) -> set[tuple]:
         kept = [x for x in ls if key(x) not in holders or min(holders[key(x)]) == i]
         out.add((i, len(ls), len(ls) - len(kept), sha("\n".join(kept))))
     return out
+
+
+TEST_WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
+
+
+def test_words(text: str | None) -> list[str]:
+    return TEST_WORD.findall((text or "").translate(UPPER))
+
+
+def test_passages(docs: list[tuple], benchmark: list[tuple], window: int) -> list[tuple]:
+    """(doc_id, n_words, hit word numbers, item IDs) of each row, looking up every window."""
+    patterns = defaultdict(set)
+    for item, text in benchmark:
+        words = test_words(text)
+        length = min(window, len(words))
+        for k in range(len(words) - length + 1) if words else ():
+            patterns[tuple(words[k:k + length])].add(item)
+    out = []
+    for i, text in docs:
+        words, hit, items = test_words(text), set(), set()
+        for length in {len(p) for p in patterns}:
+            for k in range(len(words) - length + 1):
+                found = patterns.get(tuple(words[k:k + length]))
+                if found:
+                    hit.update(range(k, k + length))
+                    items |= found
+        out.append((i, len(words), tuple(sorted(hit)), tuple(sorted(map(str, items)))))
+    return out
