@@ -114,3 +114,19 @@ def test_passages(docs: list[tuple], benchmark: list[tuple], window: int) -> lis
                     items |= found
         out.append((i, len(words), tuple(sorted(hit)), tuple(sorted(map(str, items)))))
     return out
+
+
+def runs(words: list[str], min_exponent: int, min_length: int) -> list[tuple]:
+    """(start, length, period) of each run, trying every period at every place."""
+    found, n = {}, len(words)
+    for q in range(1, n // 2 + 1):
+        k = 0
+        while k + q < n:
+            end = k
+            while end + q < n and words[end] == words[end + q]:
+                end += 1
+            if end - k >= q:  # the smallest period comes first and names the run
+                found.setdefault((k, end + q - k), q)
+            k = end + 1
+    return sorted((s, length, q) for (s, length), q in found.items()
+                  if length >= max(min_length, min_exponent * q))
