@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesrecon.llm import (bpe, decontamination, exact_dedup, html_text, line_dedup, near_dedup,
-                            packing, quality, substring_dedup, topk, toxicity)
+                            packing, phrases, quality, substring_dedup, topk, toxicity)
 from salesrecon.llm.labelled import held_out
 
 
@@ -88,3 +88,8 @@ def test_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (n_hit > 0).alias("contaminated"))
+
+
+def mined_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most telling phrases of each language."""
+    return phrases.mine_phrases(_table(spark, data_dir, "documents").select("lang", "text"))

@@ -130,3 +130,31 @@ def runs(words: list[str], min_exponent: int, min_length: int) -> list[tuple]:
             k = end + 1
     return sorted((s, length, q) for (s, length), q in found.items()
                   if length >= max(min_length, min_exponent * q))
+
+
+def phrases(docs: list[tuple], min_count: int, percent: int, limit: int) -> list[tuple]:
+    """(lang, rank, phrase, a, l, r, n, score) of each language's best phrases, counting every one."""
+    count, total = defaultdict(int), defaultdict(int)
+    for lang, text in docs:
+        lang = "und" if lang is None else lang
+        for piece in re.split("[.,;:!?\n-\r]", (text or "").translate(UPPER)):
+            words = re.findall("[^ \t]+", piece)
+            total[lang] += len(words)
+            for size in range(1, 5):
+                for k in range(len(words) - size + 1):
+                    count[lang, tuple(words[k:k + size])] += 1
+    frequent = {key: a for key, a in count.items() if a >= min_count}
+    absorbed = set()
+    for (lang, p), a in frequent.items():
+        for size in range(2, len(p)):
+            for k in range(len(p) - size + 1):
+                if 100 * a >= percent * count[lang, p[k:k + size]]:
+                    absorbed.add((lang, p[k:k + size]))
+    found = defaultdict(list)
+    for (lang, p), a in frequent.items():
+        if len(p) > 1 and (lang, p) not in absorbed:
+            score, _, l, r = min((2_000_000 * a // (count[lang, p[:k]] + count[lang, p[k:]]), k,
+                                  count[lang, p[:k]], count[lang, p[k:]]) for k in range(1, len(p)))
+            found[lang].append((-score, -a, " ".join(p).encode(), l, r))
+    return [(lang, rank, p.decode(), -a, l, r, total[lang], -score) for lang, rows in found.items()
+            for rank, (score, a, p, l, r) in enumerate(sorted(rows)[:limit], 1)]
