@@ -32,7 +32,7 @@ PIECE_BREAKS = b".,;:!?\x0a\x0b\x0c\x0d"
 DEPTH = 4
 # 16 MB; with more frequent pairs than bits the table stops saving work.
 FILTER_BITS = 27
-INDEX = "lang string, words array<string>, counts array<long>, before array<int>, after array<int>"
+INDEX = "lang string, words array<string>, counts array<long>, before binary, after binary"
 
 
 def transform(text: np.ndarray) -> np.ndarray:
@@ -47,6 +47,16 @@ def transform(text: np.ndarray) -> np.ndarray:
     return text[order - 1]
 
 
+def pack(symbols: np.ndarray) -> bytes:
+    """32-bit numbers as bytes, all lowest ones first, so that the high zeros compress."""
+    return symbols.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpack(data: pa.Scalar) -> np.ndarray:
+    planes = np.frombuffer(data.as_buffer(), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<i4").ravel()
+
+
 class Phrases:
     """Some phrases of a shard: their words, their counts, and where their intervals begin."""
 
@@ -107,9 +117,9 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = np.zeros(len(ids) + breaks[-1] + 1, np.int32)
             text[np.arange(len(ids)) + breaks] = ids
             reverse = np.concatenate([text[-2::-1], text[-1:]])
-            row = [[lang.as_py()], [coded.dictionary], [np.bincount(ids)[1:]], [transform(text)], [transform(reverse)]]
-            kinds = [pa.string(), *map(pa.list_, (pa.string(), pa.int64(), pa.int32(), pa.int32()))]
-            yield pa.record_batch([pa.array(v, k) for v, k in zip(row, kinds)],
+            row = [lang.as_py(), coded.dictionary, np.bincount(ids)[1:], pack(transform(text)), pack(transform(reverse))]
+            kinds = [pa.string(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
+            yield pa.record_batch([pa.array([v], k) for v, k in zip(row, kinds)],
                                   ["lang", "words", "counts", "before", "after"])
 
 
@@ -140,10 +150,9 @@ class BitTable:
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, np.ndarray, ShardIndex]]:
     for batch in batches:
         for k in range(batch.num_rows):
-            words, *rest = (batch.column(c)[k].values for c in ("words", "counts", "before", "after"))
-            lang = batch.column("lang")[k].as_py()
-            yield (lang, words, _word_hashes(lang, words),
-                   ShardIndex(*(x.to_numpy(zero_copy_only=False) for x in rest)))
+            lang, words, counts, before, after = (batch.column(c)[k] for c in batch.schema.names)
+            yield (lang.as_py(), words.values, _word_hashes(lang.as_py(), words.values),
+                   ShardIndex(counts.values.to_numpy(zero_copy_only=False), unpack(before), unpack(after)))
 
 
 def _frequent_pairs(index: ShardIndex, hashes: np.ndarray, words: BitTable) -> Phrases:
