@@ -22,6 +22,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +33,7 @@ PIECE_BREAKS = b".,;:!?\x0a\x0b\x0c\x0d"
 DEPTH = 4
 # 16 MB; with more frequent pairs than bits the table stops saving work.
 FILTER_BITS = 27
+PORTION = 1 << 18
 INDEX = "lang string, words array<string>, counts array<long>, before binary, after binary"
 
 
@@ -48,12 +50,12 @@ def transform(text: np.ndarray) -> np.ndarray:
 
 
 def pack(symbols: np.ndarray) -> bytes:
-    """32-bit numbers as bytes, all lowest ones first, so that the high zeros compress."""
-    return symbols.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    """32-bit numbers, compressed with all lowest bytes first, as the highest are mostly 0."""
+    return zstandard.compress(symbols.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
-def unpack(data: pa.Scalar) -> np.ndarray:
-    planes = np.frombuffer(data.as_buffer(), np.uint8).reshape(4, -1)
+def unpack(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
     return np.ascontiguousarray(planes.T).view("<i4").ravel()
 
 
@@ -66,18 +68,27 @@ class Phrases:
     def where(self, chosen: np.ndarray) -> Phrases:
         return Phrases(self.words[chosen], self.counts[chosen], self.before[chosen], self.after[chosen])
 
+    def portions(self) -> Iterator[Phrases]:
+        """The phrases in groups of about ``PORTION`` occurrences, which bound the work done at once."""
+        group = (np.cumsum(self.counts) - self.counts) // PORTION
+        for number in np.unique(group):
+            yield self.where(group == number)
+
 
 class ShardIndex:
     """The transforms of a shard, read in either direction."""
 
     def __init__(self, counts: np.ndarray, before: np.ndarray, after: np.ndarray):
         self.counts, self.sides = counts, (before, after)
-        self.steps = []
-        for side in self.sides:
-            order = np.argsort(side, kind="stable")
-            step = np.empty(len(order), np.int64)
-            step[order] = np.arange(len(order))
-            self.steps.append(step)
+        self.steps = [None, None]
+
+    def _step(self, right: bool) -> np.ndarray:
+        """Where the suffix that begins one symbol earlier stands, for each suffix of one direction."""
+        if self.steps[right] is None:
+            step = np.empty(len(self.sides[right]), np.int32)
+            step[np.argsort(self.sides[right], kind="stable")] = np.arange(len(step), dtype=np.int32)
+            self.steps[right] = step
+        return self.steps[right]
 
     def single_words(self) -> Phrases:
         first = len(self.sides[0]) - self.counts.sum() + np.cumsum(self.counts) - self.counts
@@ -96,7 +107,7 @@ class ShardIndex:
         first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.zeros(0, np.int64)
         size = np.diff(np.append(first, len(key)))
         parent, word = key[first] >> 32, key[first] & 0xFFFFFFFF
-        near = self.steps[right][row[order[first]]]
+        near = self._step(right)[row[order[first]]]
         far = other[parent] + first - block[parent]
         old, new = phrases.words[parent], word[:, None]
         found = Phrases(np.concatenate([old, new] if right else [new, old], axis=1), size,
@@ -152,37 +163,38 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array,
         for k in range(batch.num_rows):
             lang, words, counts, before, after = (batch.column(c)[k] for c in batch.schema.names)
             yield (lang.as_py(), words.values, _word_hashes(lang.as_py(), words.values),
-                   ShardIndex(counts.values.to_numpy(zero_copy_only=False), unpack(before), unpack(after)))
+                   ShardIndex(counts.values.to_numpy(zero_copy_only=False), unpack(before.as_py()), unpack(after.as_py())))
 
 
-def _frequent_pairs(index: ShardIndex, hashes: np.ndarray, words: BitTable) -> Phrases:
+def _frequent_pairs(index: ShardIndex, hashes: np.ndarray, words: BitTable) -> Iterator[Phrases]:
     known = words.has(hashes)
-    pairs = index.extend(index.single_words().where(known), right=False)
-    return pairs.where(known[pairs.words[:, 0] - 1])
+    for some in index.single_words().where(known).portions():
+        pairs = index.extend(some, right=False)
+        yield pairs.where(known[pairs.words[:, 0] - 1])
 
 
 def _pair_counts(words: BitTable) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, hashes, index in _shards(batches):
-            pairs = _frequent_pairs(index, hashes, words)
-            yield pa.record_batch({"hash": pa.array(_pair_hashes(hashes, pairs.words).view(np.int64)),
-                                   "a": pa.array(pairs.counts, pa.int64())})
+            for pairs in _frequent_pairs(index, hashes, words):
+                yield pa.record_batch({"hash": pa.array(_pair_hashes(hashes, pairs.words).view(np.int64)),
+                                       "a": pa.array(pairs.counts, pa.int64())})
     return run
 
 
 def _phrase_counts(words: BitTable, pairs: BitTable) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, texts, hashes, index in _shards(batches):
-            found = _frequent_pairs(index, hashes, words)
-            found = found.where(pairs.has(_pair_hashes(hashes, found.words)))
-            for length in range(2, DEPTH + 1):
-                if length > 2:
-                    found = index.extend(found, right=True)
-                    found = found.where(pairs.has(_pair_hashes(hashes, found.words[:, -2:])))
-                parts = [texts.take(pa.array(column - 1)) for column in found.words.T]
-                yield pa.record_batch({"lang": pa.array([lang] * len(found.counts), pa.string()),
-                                       "phrase": pc.binary_join_element_wise(*parts, " "),
-                                       "a": pa.array(found.counts, pa.int64())})
+            for found in _frequent_pairs(index, hashes, words):
+                found = found.where(pairs.has(_pair_hashes(hashes, found.words)))
+                for length in range(2, DEPTH + 1):
+                    if length > 2:
+                        found = index.extend(found, right=True)
+                        found = found.where(pairs.has(_pair_hashes(hashes, found.words[:, -2:])))
+                    parts = [texts.take(pa.array(column - 1)) for column in found.words.T]
+                    yield pa.record_batch({"lang": pa.array([lang] * len(found.counts), pa.string()),
+                                           "phrase": pc.binary_join_element_wise(*parts, " "),
+                                           "a": pa.array(found.counts, pa.int64())})
     return run
 
 
