@@ -39,13 +39,13 @@ INDEX = "lang string, words array<string>, counts array<long>, before binary, af
 
 def transform(text: np.ndarray) -> np.ndarray:
     """The symbol before each suffix of ``text``, suffixes ordered by ``DEPTH`` symbols up to the first 0."""
-    ahead, live = [text.astype(np.int64)], text > 0
-    for k in range(1, DEPTH):
-        following = np.concatenate([text[k:], np.zeros(k, text.dtype)]) * live
-        ahead.append(following.astype(np.int64))
-        live = following > 0
-    order = np.argsort(ahead[2] << 32 | ahead[3], kind="stable")
-    order = order[np.argsort((ahead[0] << 32 | ahead[1])[order], kind="stable")]
+    pair = text.astype(np.int64) << 32
+    pair[:-1] |= np.where(text[:-1] > 0, text[1:], 0)
+    # The two symbols after the first two, unless the text's piece ends before.
+    tail = np.where(pair[:-2] & 0xFFFFFFFF > 0, pair[2:], 0)
+    order = np.argsort(np.append(tail, np.zeros(len(text) - len(tail), np.int64)), kind="stable")
+    del tail
+    order = order[np.argsort(pair[order], kind="stable")]
     return text[order - 1]
 
 
@@ -124,11 +124,13 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             coded = words.dictionary_encode()
             ids = coded.indices.to_numpy(zero_copy_only=False) + 1
-            breaks = np.cumsum(np.diff(piece, prepend=piece[0]) > 0)
-            text = np.zeros(len(ids) + breaks[-1] + 1, np.int32)
-            text[np.arange(len(ids)) + breaks] = ids
+            place = np.cumsum(1 + (np.diff(piece, prepend=piece[0]) > 0)) - 1
+            text = np.zeros(place[-1] + 2, np.int32)
+            text[place] = ids
+            counts = np.bincount(ids)[1:]
+            del piece, place, ids
             reverse = np.concatenate([text[-2::-1], text[-1:]])
-            row = [lang.as_py(), coded.dictionary, np.bincount(ids)[1:], pack(transform(text)), pack(transform(reverse))]
+            row = [lang.as_py(), coded.dictionary, counts, pack(transform(text)), pack(transform(reverse))]
             kinds = [pa.string(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
             yield pa.record_batch([pa.array([v], k) for v, k in zip(row, kinds)],
                                   ["lang", "words", "counts", "before", "after"])
