@@ -1,6 +1,6 @@
 """Phrase mining: word sequences that occur far more often together than their parts do.
 
-The corpus is indexed in shards, the texts of one language that one task reads at a time.
+The corpus is indexed in shards, the texts of one language that a task reads at a time.
 A shard's index is a pair of Burrows-Wheeler transforms over word numbers, one of the text
 and one of its reversal. A phrase is an interval of each; reading the transform within an
 interval gives every word that precedes the phrase, with its count and the intervals of
@@ -22,7 +22,6 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +33,7 @@ DEPTH = 4
 # 16 MB; with more frequent pairs than bits the table stops saving work.
 FILTER_BITS = 27
 PORTION = 1 << 18
-INDEX = "lang string, words array<string>, counts array<long>, before binary, after binary"
+COUNTS = "lang string, phrase string, a long"
 
 
 def transform(text: np.ndarray) -> np.ndarray:
@@ -49,16 +48,6 @@ def transform(text: np.ndarray) -> np.ndarray:
     return text[order - 1]
 
 
-def pack(symbols: np.ndarray) -> bytes:
-    """32-bit numbers, compressed with all lowest bytes first, as the highest are mostly 0."""
-    return zstandard.compress(symbols.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
-
-
-def unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<i4").ravel()
-
-
 class Phrases:
     """Some phrases of a shard: their words, their counts, and where their intervals begin."""
 
@@ -115,25 +104,35 @@ class ShardIndex:
         return found.where(word > 0)
 
 
-def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, np.ndarray, np.ndarray]]:
+    """Language, distinct words, word numbers and pieces of each shard; numbers begin with 1."""
     for batch in slices(batches, "text"):
         for lang in pc.unique(batch.column("lang")):
             texts = batch.column("text").filter(pc.equal(batch.column("lang"), lang))
             words, _, piece = cut_words(texts, PIECE_BREAKS + b"\x20\x09", lower=True, pieces=PIECE_BREAKS)
-            if not len(words):
-                continue
             coded = words.dictionary_encode()
-            ids = coded.indices.to_numpy(zero_copy_only=False) + 1
-            place = np.cumsum(1 + (np.diff(piece, prepend=piece[0]) > 0)) - 1
-            text = np.zeros(place[-1] + 2, np.int32)
-            text[place] = ids
-            counts = np.bincount(ids)[1:]
-            del piece, place, ids
-            reverse = np.concatenate([text[-2::-1], text[-1:]])
-            row = [lang.as_py(), coded.dictionary, counts, pack(transform(text)), pack(transform(reverse))]
-            kinds = [pa.string(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
-            yield pa.record_batch([pa.array([v], k) for v, k in zip(row, kinds)],
-                                  ["lang", "words", "counts", "before", "after"])
+            if len(words):
+                yield lang.as_py(), coded.dictionary, coded.indices.to_numpy(zero_copy_only=False) + 1, piece
+
+
+def _indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, np.ndarray, ShardIndex]]:
+    """Language, distinct words, their hashes and the index of each shard."""
+    for lang, words, ids, piece in _shards(batches):
+        place = np.cumsum(1 + (np.diff(piece, prepend=piece[0]) > 0)) - 1
+        text = np.zeros(place[-1] + 2, np.int32)
+        text[place] = ids
+        reverse = np.concatenate([text[-2::-1], text[-1:]])
+        yield lang, words, _word_hashes(lang, words), ShardIndex(np.bincount(ids)[1:], transform(text),
+                                                                 transform(reverse))
+
+
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of each shard, and under NULL how many there are in all."""
+    for lang, words, ids, _ in _shards(batches):
+        counts = np.append(np.bincount(ids)[1:], len(ids))
+        yield pa.record_batch({"lang": pa.array([lang] * len(counts), pa.string()),
+                               "phrase": pa.concat_arrays([words, pa.nulls(1, pa.string())]),
+                               "a": pa.array(counts, pa.int64())})
 
 
 def _word_hashes(lang: str, words: pa.Array) -> np.ndarray:
@@ -160,14 +159,6 @@ class BitTable:
         return self.held[place >> 6] >> (place & 63) & 1 > 0
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, np.ndarray, ShardIndex]]:
-    for batch in batches:
-        for k in range(batch.num_rows):
-            lang, words, counts, before, after = (batch.column(c)[k] for c in batch.schema.names)
-            yield (lang.as_py(), words.values, _word_hashes(lang.as_py(), words.values),
-                   ShardIndex(counts.values.to_numpy(zero_copy_only=False), unpack(before.as_py()), unpack(after.as_py())))
-
-
 def _frequent_pairs(index: ShardIndex, hashes: np.ndarray, words: BitTable) -> Iterator[Phrases]:
     known = words.has(hashes)
     for some in index.single_words().where(known).portions():
@@ -177,7 +168,7 @@ def _frequent_pairs(index: ShardIndex, hashes: np.ndarray, words: BitTable) -> I
 
 def _pair_counts(words: BitTable) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, hashes, index in _shards(batches):
+        for _, _, hashes, index in _indexed(batches):
             for pairs in _frequent_pairs(index, hashes, words):
                 yield pa.record_batch({"hash": pa.array(_pair_hashes(hashes, pairs.words).view(np.int64)),
                                        "a": pa.array(pairs.counts, pa.int64())})
@@ -186,7 +177,7 @@ def _pair_counts(words: BitTable) -> Callable:
 
 def _phrase_counts(words: BitTable, pairs: BitTable) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, texts, hashes, index in _shards(batches):
+        for lang, texts, hashes, index in _indexed(batches):
             for found in _frequent_pairs(index, hashes, words):
                 found = found.where(pairs.has(_pair_hashes(hashes, found.words)))
                 for length in range(2, DEPTH + 1):
@@ -214,18 +205,17 @@ def phrase_counts(docs: DataFrame, min_count: int = 30, lang_col: str = "lang",
 
     The first result has ``lang, phrase, a`` for every sequence of one to four words with
     ``a >= min_count`` occurrences, overlapping ones included; the second ``lang, n``.
-    The index and the counts are stored in the session's shared folder.
+    The texts are read three times, and the frequent counts stored in the session's shared folder.
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "phrases")
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
                         F.col(text_col).cast("string").alias("text"))
-    index = materialize(texts.mapInArrow(_index, INDEX), os.path.join(folder, "index"))
-    totals = index.groupBy("lang").agg(F.sum(F.expr("aggregate(counts, 0L, (n, c) -> n + c)")).alias("n"))
     words = materialize(
-        index.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("w"))
-        .groupBy("lang", F.col("w.words").alias("phrase")).agg(F.sum("w.counts").alias("a"))
-        .where(F.col("a") >= min_count), os.path.join(folder, "words"))
+        texts.mapInArrow(_word_counts, COUNTS).groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
+        .where((F.col("a") >= min_count) | F.col("phrase").isNull()), os.path.join(folder, "words"))
+    totals = words.where("phrase is null").select("lang", F.col("a").alias("n"))
+    words = words.where("phrase is not null")
 
     def word_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -234,9 +224,9 @@ def phrase_counts(docs: DataFrame, min_count: int = 30, lang_col: str = "lang",
                 yield pa.record_batch({"hash": pa.array(_word_hashes(lang.as_py(), chosen).view(np.int64))})
 
     known = BitTable(words.mapInArrow(word_hashes, "hash long"), filter_bits)
-    pairs = (index.mapInArrow(_pair_counts(known), "hash long, a long")
+    pairs = (texts.mapInArrow(_pair_counts(known), "hash long, a long")
              .groupBy("hash").agg(F.sum("a").alias("a")).where(F.col("a") >= min_count))
-    phrases = index.mapInArrow(_phrase_counts(known, BitTable(pairs, filter_bits)), "lang string, phrase string, a long")
+    phrases = texts.mapInArrow(_phrase_counts(known, BitTable(pairs, filter_bits)), COUNTS)
     longer = materialize(phrases.groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
                          .where(F.col("a") >= min_count), os.path.join(folder, "longer"))
     return words.unionByName(longer), totals
