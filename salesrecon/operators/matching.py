@@ -9,10 +9,12 @@ window: a right row can only pair with left rows of its own bucket or the one
 before, each left row is sent to those two buckets, and the exact time test is
 a residual filter. Work per key is then bounded by the rows of two buckets.
 
-``mutual_nearest_match`` ranks the candidate pairs from both sides with two
-windows keyed by ID (so a repeated ID spread over several keys is ranked as one
-ID, as the rule demands) and keeps pairs ranked first on both sides. There is a
-single pass: a loser is not paired again.
+``mutual_nearest_match`` keeps the pairs that are first for both sides. There is a
+single pass: a loser is not paired again. It needs only the best pair of each row,
+and in time order that is the next right row or the last left row before it. So
+``nearest_pairs`` sweeps over each key's rows instead of joining them: a busy key
+with many rows inside one window costs a sort, not all their pairs. The few pairs
+left are ranked by ID, which settles IDs that stand on several rows as one ID.
 """
 
 from __future__ import annotations
@@ -118,11 +120,42 @@ def candidate_pairs(left: DataFrame, right: DataFrame, keys: list[str], lside: S
     return pairs.dropDuplicates([lside.id, lside.ts, rside.id, rside.ts, *keys])
 
 
+def nearest_pairs(left: DataFrame, right: DataFrame, keys: list[str], lside: Side, rside: Side,
+                  lower: timedelta, upper: timedelta) -> DataFrame:
+    """The candidate pairs that are the best one of their left row or of their right row.
+
+    Of all candidate pairs these alone can be ranked first, and there are at most as many as
+    rows. Both sides lie in time buckets as in ``band_join``. Rows of a key and bucket are
+    put in the order of preference: by time, at equal times left rows first, of those the
+    smallest ID last, and of right rows the smallest ID first.
+    """
+    width_hours = max(1, -(-int((upper - lower).total_seconds()) // 3600))
+    opens = F.col(lside.ts) + interval_literal(lower)
+    as_left, as_right = (F.struct(F.col(s.id).alias("id"), F.col(s.ts).alias("ts")) for s in (lside, rside))
+    bucket = F.floor(hour_index(opens) / width_hours)
+    lefts = eligible(left, [lside.id, lside.ts, *keys]).select(
+        *keys, opens.alias("_at"), as_left.alias("_left"), F.explode(F.array(bucket, bucket + 1)).alias("_bucket"))
+    rights = eligible(right, [rside.id, rside.ts, *keys]).select(
+        *keys, F.col(rside.ts).alias("_at"), as_right.alias("_right"),
+        F.floor(hour_index(F.col(rside.ts)) / width_hours).alias("_bucket"))
+    rows = lefts.unionByName(rights, allowMissingColumns=True)
+    same = Window.partitionBy(*keys, "_bucket")
+    is_right = F.col("_right").isNotNull()
+    onward = same.orderBy("_at", is_right, F.desc("_left.id"), F.asc("_right.id"))
+    back = same.orderBy(F.desc("_at"), is_right.desc(), F.asc("_left.id"), F.desc("_right.id"))
+    pairs = rows.select(*keys, F.last("_left", ignorenulls=True).over(onward.rowsBetween(
+        Window.unboundedPreceding, 0)).alias("_l"), F.last("_right", ignorenulls=True).over(back.rowsBetween(
+            Window.unboundedPreceding, 0)).alias("_r"))
+    return (pairs.where(within_window(F.col("_r.ts"), F.col("_l.ts"), lower, upper))
+            .select(F.col("_l.id").alias(lside.id), F.col("_l.ts").alias(lside.ts),
+                    F.col("_r.id").alias(rside.id), F.col("_r.ts").alias(rside.ts), *keys).distinct())
+
+
 def mutual_nearest_match(left: DataFrame, right: DataFrame, keys: list[str], lside: Side,
                          rside: Side, lower: timedelta = timedelta(0),
                          upper: timedelta = timedelta(days=2)) -> DataFrame:
     """One-to-one two-sided nearest match; returns the matched pairs with both times."""
-    pairs = candidate_pairs(left, right, keys, lside, rside, lower, upper)
+    pairs = nearest_pairs(left, right, keys, lside, rside, lower, upper)
     ranked = rank_candidates(pairs, lside, rside, keys)
     return mutual_first(ranked).select(lside.id, lside.ts, rside.id, rside.ts, *keys)
 

@@ -50,8 +50,8 @@ def candidate_ranks_of(orders: DataFrame, scans: DataFrame,
 def matched_pairs_of(orders: DataFrame, scans: DataFrame,
                      window: timedelta = PICKUP_WINDOW) -> DataFrame:
     """Mutually nearest (order, scan) pairs with both times and the lag in seconds."""
-    ranked = candidate_ranks_of(orders, scans, window)
-    pairs = ranked.where((F.col("rn_per_order") == 1) & (F.col("rn_per_txn") == 1))
+    pairs = matching.mutual_nearest_match(pickup_orders(orders), scans, MATCH_KEYS, ORDER_SIDE, SCAN_SIDE,
+                                          timedelta(0), window)
     return pairs.select("order_id", "order_ts", "txn_id", "txn_ts",
                         seconds_between(F.col("order_ts"), F.col("txn_ts")).alias("lag_seconds"))
 

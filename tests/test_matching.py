@@ -14,6 +14,7 @@ from decimal import Decimal
 import pytest
 from helpers import assert_same_bag
 
+from salesrecon.operators import matching
 from salesrecon.plans import marts
 
 ORDER_SCHEMA = ("order_id string, order_ts timestamp_ntz, customer_email string, sku string, "
@@ -99,3 +100,33 @@ def test_window_edges_and_one_to_one(spark):
     assert pairs == {("O2", "S2")}
     assert sorted(map(tuple, brute_force_pairs(orders, scans))) == sorted(
         map(tuple, marts.matched_pairs_of(o, s).collect()))
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_busy_key_with_equal_times_equals_brute_force(spark, seed):
+    rng = random.Random(seed)
+    keys = [("guest@example.com", "SKU-1", 1, Decimal("5.00")), ("guest@example.com", "SKU-1", 2, Decimal("5.00"))]
+
+    def rows(name, *more):
+        # Few distinct times, so that several orders and scans of a key share one.
+        return [(f"{name}-{rng.randrange(200)}", START + timedelta(hours=12 * rng.randrange(30)),
+                 *rng.choice(keys), *more) for _ in range(150)]
+
+    orders, scans = rows("WEB", "pickup"), rows("POS")
+    actual = marts.matched_pairs_of(spark.createDataFrame(orders * 2, ORDER_SCHEMA),
+                                    spark.createDataFrame(scans * 2, SCAN_SCHEMA)).collect()
+    expected = brute_force_pairs(orders, scans)
+    assert expected
+    assert_same_bag(actual, expected)
+
+
+def test_sweep_keeps_few_of_many_pairs(spark):
+    key = ("guest@example.com", "SKU-1", 1, Decimal("5.00"))
+    orders = spark.createDataFrame([(f"O{i}", START + timedelta(minutes=i), *key, "pickup") for i in range(300)],
+                                   ORDER_SCHEMA)
+    scans = spark.createDataFrame([(f"S{i}", START + timedelta(minutes=300 + i), *key) for i in range(300)],
+                                  SCAN_SCHEMA)
+    args = orders, scans, KEYS, marts.ORDER_SIDE, marts.SCAN_SIDE, timedelta(0), WINDOW
+    assert matching.candidate_pairs(*args).count() == 90_000
+    assert matching.nearest_pairs(*args).count() == 599
+    assert [(r[0], r[2]) for r in matching.mutual_nearest_match(*args).collect()] == [("O299", "S0")]
