@@ -9,9 +9,9 @@ suffixes are sorted by ``DEPTH`` words only, which keeps all intervals up to tha
 exact. A phrase's count in the corpus is the sum over the shards.
 
 A frequent phrase has only frequent parts. Words are summed first, then pairs of frequent
-words as 64-bit hashes, and only phrases made of frequent pairs are summed as texts. What
-is frequent goes back to the shards as a bit table of fixed size. A bit set by another
-phrase costs a needless sum and never changes a result.
+words by hash, and only phrases made of frequent pairs are summed as texts. What
+is frequent goes back to the shards as a bit table of fixed size, and pairs are summed per
+bit. A bit set by other phrases costs a needless sum and never changes a result.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from salesrecon.session import materialize, run_dir
 
 PIECE_BREAKS = b".,;:!?\x0a\x0b\x0c\x0d"
 DEPTH = 4
-# 16 MB; with more frequent pairs than bits the table stops saving work.
+# At most 31. 2**27 bits are 16 MB; with more frequent pairs than bits the table saves no work.
 FILTER_BITS = 27
 PORTION = 1 << 18
 COUNTS = "lang string, phrase string, a long"
@@ -146,19 +146,23 @@ def _pair_hashes(hashes: np.ndarray, pairs: np.ndarray) -> np.ndarray:
 class BitTable:
     """A set of hashes as one bit each in a table of fixed size; it may hold more than was put in."""
 
-    def __init__(self, hashes: DataFrame, bits: int):
-        self.shift = np.uint64(64 - bits)
-        place = F.shiftrightunsigned("hash", 64 - bits)
-        words = (hashes.select((place / 64).cast("long").alias("word"), (place % 64).cast("int").alias("bit"))
+    def __init__(self, places: DataFrame, bits: int):
+        self.bits = bits
+        words = (places.select(F.shiftright("place", 6).alias("word"), (F.col("place") % 64).alias("bit"))
                  .groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("held")).toArrow())
-        self.held = np.zeros(max(1, 1 << bits - 6), np.int64)
+        self.held = np.zeros(1 << bits - 6, np.int64)
         self.held[words["word"].to_numpy()] = words["held"].to_numpy()
 
     def has(self, hashes: np.ndarray) -> np.ndarray:
-        place = (hashes >> self.shift).astype(np.int64)
+        place = _places(hashes, self.bits)
         return self.held[place >> 6] >> (place & 63) & 1 > 0
 
 
+def _places(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """The bit of each hash in a table of ``2 ** bits``."""
+    return (hashes >> np.uint64(64 - bits)).astype(np.int32)
+
+
 def _frequent_pairs(index: ShardIndex, hashes: np.ndarray, words: BitTable) -> Iterator[Phrases]:
     known = words.has(hashes)
     for some in index.single_words().where(known).portions():
@@ -170,7 +174,7 @@ def _pair_counts(words: BitTable) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, hashes, index in _indexed(batches):
             for pairs in _frequent_pairs(index, hashes, words):
-                yield pa.record_batch({"hash": pa.array(_pair_hashes(hashes, pairs.words).view(np.int64)),
+                yield pa.record_batch({"place": pa.array(_places(_pair_hashes(hashes, pairs.words), words.bits)),
                                        "a": pa.array(pairs.counts, pa.int64())})
     return run
 
@@ -217,15 +221,16 @@ def phrase_counts(docs: DataFrame, min_count: int = 30, lang_col: str = "lang",
     totals = words.where("phrase is null").select("lang", F.col("a").alias("n"))
     words = words.where("phrase is not null")
 
-    def word_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def word_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang in pc.unique(batch.column("lang")):
                 chosen = batch.column("phrase").filter(pc.equal(batch.column("lang"), lang))
-                yield pa.record_batch({"hash": pa.array(_word_hashes(lang.as_py(), chosen).view(np.int64))})
+                places = _places(_word_hashes(lang.as_py(), chosen), filter_bits)
+                yield pa.record_batch({"place": pa.array(places)})
 
-    known = BitTable(words.mapInArrow(word_hashes, "hash long"), filter_bits)
-    pairs = (texts.mapInArrow(_pair_counts(known), "hash long, a long")
-             .groupBy("hash").agg(F.sum("a").alias("a")).where(F.col("a") >= min_count))
+    known = BitTable(words.mapInArrow(word_places, "place int"), filter_bits)
+    pairs = (texts.mapInArrow(_pair_counts(known), "place int, a long")
+             .groupBy("place").agg(F.sum("a").alias("a")).where(F.col("a") >= min_count))
     phrases = texts.mapInArrow(_phrase_counts(known, BitTable(pairs, filter_bits)), COUNTS)
     longer = materialize(phrases.groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
                          .where(F.col("a") >= min_count), os.path.join(folder, "longer"))
