@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from salesrecon.llm.training_pages import MARK, labelled_pages
 from salesrecon.llm.words import slices
 
-# Comments, elements whose content is not text, and tags with their attributes. A name ends
+# Comments (<!--> is an empty one), elements whose content is not text, and tags with their attributes. A name ends
 # at white space, a slash or >: <svg-icon> is no <svg>. Only <svg/> closes itself; HTML
 # ignores the slash in the other elements without text.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
     r"|<svg(?![^\s/>])(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"
     r"|<(?P<raw>script|style|noscript|template|title|textarea|select|svg|iframe|button)(?![^\s/>]).*?"
     r"(?:</(?P=raw)\s*>|\Z)"

@@ -74,7 +74,8 @@ class _Composer:
     def fill(self, template: str) -> str:
         out = template.replace("{m}", MARK)
         while "{s}" in out:
-            sentence = self.words(3, 40).capitalize() + self.random.choice("...!?")
+            # Text may stop without a mark wherever it stands, so its end alone tells nothing.
+            sentence = self.words(3, 40).capitalize() + self.random.choice((".", ".", ".", "!", "?", "", ""))
             out = out.replace("{s}", sentence, 1)
         while "{l}" in out:
             out = out.replace("{l}", f"<a href='/{self.words(1, 1)}'>{self.words(1, 4)}</a>", 1)

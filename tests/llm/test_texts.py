@@ -153,3 +153,29 @@ def test_search_with_repeated_ids(spark, monkeypatch):
         order = sorted((-score, i) for i, score in best.items())[:5]
         want += [(q, rank, i, -score) for rank, (score, i) in enumerate(order, 1)]
     assert found == want
+
+
+def test_given_pages_keep_their_whole_article():
+    import pyarrow.parquet as pq
+
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "pages.parquet")
+    field = html_text.train(labelled_pages())
+    articles = 0
+    for page in pq.read_table(path, columns=["html"])["html"].to_pylist():
+        blocks = html_text.leaf_blocks(page or "")
+        wanted = ["in article" in features and "in advert" not in features for _, features in blocks]
+        assert field.decode([features for _, features in blocks]) == wanted
+        articles += any(wanted)
+    assert articles > 1000
+
+
+def test_last_paragraph_may_end_without_a_mark():
+    field = html_text.train(labelled_pages())
+    for length in (1, 4, 12, 40, 300):
+        page = f"<nav><a>Menu</a></nav><article><p>First one.</p><p>{'word ' * length}</p></article><footer>End</footer>"
+        assert html_text.main_text(page, field) == "First one.\n" + " ".join(["word"] * length)
+
+
+@pytest.mark.parametrize("comment", ["<!-->", "<!--->", "<!---->", "<!-- a > b -->", "<!-- a --!>", "<!-- <p>x</p> -->"])
+def test_text_after_comments_is_kept(comment):
+    assert [text for text, _ in html_text.leaf_blocks(f"<p>Before.{comment}</p><p>After.</p>")] == ["Before.", "After."]
