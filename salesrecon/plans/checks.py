@@ -74,24 +74,6 @@ def run_checks(tables: dict[str, DataFrame], constraints: list[tuple[str, str, s
     return result.withColumn("passed", F.col("failures") == 0)
 
 
-def layer_tables_of(orders_raw: DataFrame, scans_raw: DataFrame, members_raw: DataFrame,
-                    folder: str) -> dict[str, DataFrame]:
-    """Build the six checked tables in dependency order, each written under ``folder``.
-
-    Each table is built from the written tables before it, so the raw feeds
-    are read and typed once, and the checks read stored tables.
-    """
-    tables = {
-        "stg_online_orders": materialize(staging.stage(orders_raw, "online_orders"),
-                                         os.path.join(folder, "stg_online_orders")),
-        "stg_pos_transactions": materialize(staging.stage(scans_raw, "pos_transactions"),
-                                            os.path.join(folder, "stg_pos_transactions")),
-        "stg_loyalty_members": materialize(staging.stage(members_raw, "loyalty_members"),
-                                           os.path.join(folder, "stg_loyalty_members")),
-    }
-    return add_marts(tables, folder)
-
-
 def add_marts(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Add the three marts to the staged ``tables``, each written under ``folder``."""
     orders, scans = tables["stg_online_orders"], tables["stg_pos_transactions"]
@@ -139,6 +121,7 @@ class ChecksFailed(RuntimeError):
     """A declared constraint or the count reconciliation does not hold."""
 
     report: DataFrame | None = None  # what a failed run has to say, if it wrote a report
+    tables: dict[str, DataFrame] | None = None  # what it built but did not publish
 
 
 def require_passed(*results: DataFrame) -> None:

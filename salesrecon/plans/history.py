@@ -176,7 +176,7 @@ def _merge_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[
     target = lasting_dir(spark, "merge_history", data_dir, *inputs)
 
     def stored(name, build):
-        return stored_table(spark, os.path.join(target, name), name, build)
+        return stored_table(spark, os.path.join(target, name), name, **{name: build})
 
     files = deliveries.read_feed_files(spark, data_dir).where(F.col("feed").isin(*SALES_MERGE_FEEDS))
     parsed = stored("parsed", lambda: deliveries.parse_deliveries(files))

@@ -87,20 +87,30 @@ def stage_members(raw: DataFrame) -> DataFrame:
 
 # Part of the stored layer's folder name. Raise it when a staging rule changes, so that
 # tables typed by the old rule are left aside.
-RULES_VERSION = 1
+RULES_VERSION = 2
+
+
+def _stored(spark: SparkSession, data_dir: str, feed: str, name: str) -> DataFrame:
+    """The typed rows of a feed or its ``quarantine``, stored together on first use.
+
+    They are kept until the feed's files change.
+    """
+    staged = STAGED_NAMES[feed]
+    target = lasting_dir(spark, f"{staged}-{RULES_VERSION}", data_dir, table_path(data_dir, feed))
+    raw = read_feed(spark, data_dir, feed)
+    return stored_table(spark, target, name, **{staged: lambda: stage(raw, feed),
+                                                "quarantine": lambda: quarantine(raw, feed)})
 
 
 def staged_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """The typed rows of a feed, stored on first use and kept until the feed's files change.
+    """The typed rows of a feed.
 
-    Every mart and report starts from these rows, so the feed's text is read and typed
-    once, not once per branch of every plan. The session also finds the table as a view
-    under its staging name.
+    Every mart and report starts from these stored rows, so the feed's text is typed once,
+    not once per branch of every plan. The session also finds the table as a view under its
+    staging name.
     """
-    name = STAGED_NAMES[feed]
-    target = lasting_dir(spark, f"{name}-{RULES_VERSION}", data_dir, table_path(data_dir, feed))
-    table = stored_table(spark, target, name, lambda: stage(read_feed(spark, data_dir, feed), feed))
-    table.createOrReplaceTempView(name)
+    table = _stored(spark, data_dir, feed, STAGED_NAMES[feed])
+    table.createOrReplaceTempView(STAGED_NAMES[feed])
     return table
 
 
@@ -120,8 +130,8 @@ def stage_loyalty_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw row that staging sets aside, across the three feeds."""
-    parts = [quarantine(read_feed(spark, data_dir, feed), feed) for feed in SPECS]
+    """Every raw row that staging set aside, from the tables stored beside the staged ones."""
+    parts = [_stored(spark, data_dir, feed, "quarantine") for feed in SPECS]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 

@@ -21,18 +21,16 @@ from pyspark.sql import functions as F
 
 from salesrecon.functions.csv_text import split_records
 from salesrecon.session import lasting_dir, materialize
-from salesrecon.sources.published import publish, run_folder
-from salesrecon.sources.tables import FEED_COLUMNS, FEEDS, read_table
+from salesrecon.sources.published import publish, run_folder, stored_table
+from salesrecon.sources.tables import FEED_COLUMNS, FEEDS, read_table, table_path
 
 PARSED_SCHEMA = ("file_name string, feed string, delivered_at timestamp_ntz, record_no bigint, "
                  "fields array<string>, reason string, data_records bigint")
 
 
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The records of one file after another, so that a task holds those of one file."""
     for batch in batches:
-        out: dict[str, list] = {k: [] for k in
-                                ("file_name", "feed", "delivered_at", "record_no", "fields",
-                                 "reason", "data_records")}
         for name, feed, at, content in zip(batch["file_name"], batch["feed"],
                                            batch["delivered_at"], batch["content"]):
             records = split_records(content)
@@ -45,16 +43,9 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 reason = "field_count"
             else:
                 reason = None
-            rows = [(0, header)] + [(i, r) for i, r in enumerate(data, start=1)]
-            for record_no, fields in rows:
-                out["file_name"].append(name)
-                out["feed"].append(feed)
-                out["delivered_at"].append(at)
-                out["record_no"].append(record_no)
-                out["fields"].append(fields)
-                out["reason"].append(reason)
-                out["data_records"].append(len(data))
-        yield pd.DataFrame(out)
+            yield pd.DataFrame({"file_name": name, "feed": feed, "delivered_at": at,
+                                "record_no": range(len(data) + 1), "fields": pd.Series([header, *data]),
+                                "reason": reason, "data_records": len(data)})
 
 
 def parse_deliveries(files: DataFrame) -> DataFrame:
@@ -131,10 +122,38 @@ def read_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_files")
 
 
+def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files under ``folder`` in the form of delivered files, one a row.
+
+    A file belongs to the feed that its own folder is named after, or else it is itself:
+    ``online_orders/july.csv`` or ``online_orders.csv``. Its modification time counts as
+    the delivery. A record may span lines, so a file is read whole, by one task, and must
+    stay under 2 GB; a large feed comes as many files.
+    """
+    path = F.col("path")
+    parent = F.element_at(F.split(path, "/"), -2)
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+            .option("pathGlobFilter", "*.csv").load(folder)
+            .select(path.alias("file_name"),
+                    F.when(parent.isin(FEEDS), parent).otherwise(F.regexp_extract(path, r"([^/]*)\.csv$", 1)).alias("feed"),
+                    F.col("modificationTime").cast("timestamp_ntz").alias("delivered_at"),
+                    F.col("content").cast("string").alias("content")))
+
+
 def file_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered file: accepted or rejected with the reason, records, earlier twin."""
+    """Every delivered file: accepted or rejected with the reason, records, earlier twin.
+
+    Stored on first use, with the content of rejected files beside it, until the files change.
+    """
+    target = lasting_dir(spark, "file_audit", data_dir, table_path(data_dir, "feed_files"))
     files = read_feed_files(spark, data_dir)
-    return file_audit_of(files, parse_deliveries(files))
+
+    def rejected() -> DataFrame:
+        verdicts = parse_deliveries(files).where("record_no = 0 and reason is not null")
+        return files.join(verdicts.select("file_name", "reason"), "file_name")
+
+    return stored_table(spark, target, "audit", quarantine=rejected,
+                        audit=lambda: file_audit_of(files, parse_deliveries(files)))
 
 
 def load_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:

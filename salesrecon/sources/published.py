@@ -50,11 +50,29 @@ def published_table(spark: SparkSession, target: str, name: str) -> DataFrame |
     return folder and spark.read.parquet(os.path.join(folder, name))
 
 
-def stored_table(spark: SparkSession, target: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """The published table ``name`` under ``target``; ``build`` makes it when there is none yet."""
+def stored_table(spark: SparkSession, target: str, name: str,
+                 **builds: Callable[[], DataFrame]) -> DataFrame:
+    """The published table ``name`` under ``target``.
+
+    When there is none yet, all tables of ``builds`` are made and published together.
+    """
     table = published_table(spark, target, name)
     if table is None:
         run_id = uuid.uuid4().hex
-        table = materialize(build(), os.path.join(run_folder(target, run_id), name))
+        made = {n: materialize(build(), os.path.join(run_folder(target, run_id), n)) for n, build in builds.items()}
         publish(spark, target, run_id)
+        table = made[name]
     return table
+
+
+def name_published(spark: SparkSession, target: str, names: list[str], database: str) -> None:
+    """Let the catalog's users read the published ``names`` as ``database.<name>``.
+
+    A name is a view of the run published last, replaced in one step, so a reader sees the
+    old table or the new one. Names last as long as the catalog: with a metastore every
+    application finds them, without one only this application.
+    """
+    folder = published_folder(spark, target)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for name in names:
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT * FROM parquet.`{folder}/{name}`")

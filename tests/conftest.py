@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "salesrecon-tests", master="local[*]", shuffle_partitions=8,
         extra={"spark.checkpoint.dir": str(checkpoints),
+               "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
                "spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(str(checkpoints))

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from salesrecon.plans import checks, consolidation
+from salesrecon.plans import checks, consolidation, staging
 from salesrecon.sources.published import published_table
-from salesrecon.sources.tables import text_schema
+from salesrecon.sources.tables import FEED_COLUMNS, text_schema
 
 CLEAN = {
     "online_orders": [
@@ -44,6 +44,8 @@ def test_publish_only_when_checks_pass(spark, tmp_path):
         consolidation.run_consolidation(spark, dirty, target)
     second = {r.table_name: r for r in failed.value.report.collect()}
     assert second["stg_online_orders"].published and not second["fct_sales"].published
+    staged = published_table(spark, f"{target}/staging", "stg_online_orders")
+    assert sorted(r.order_id for r in staged.collect()) == ["W1", "W2", "W2"]
     still = published_table(spark, target, "fct_sales")
     assert sorted(r.sale_id for r in still.collect()) == ["P2", "W1", "W2"]
 
@@ -53,3 +55,44 @@ def test_supplied_count_decides_reconciliation(spark):
     checks.require_passed(checks.reconcile_counts(sales, None, None, expected=3))
     with pytest.raises(checks.ChecksFailed):
         checks.require_passed(checks.reconcile_counts(sales, None, None, expected=4))
+
+
+def _write_csv(path, feed, rows):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("\r\n".join(map(",".join, [FEED_COLUMNS[feed], *rows])), encoding="utf-8", newline="")
+
+
+def test_folder_of_csv_files_becomes_named_tables(spark, tmp_path):
+    folder, target = tmp_path / "in", str(tmp_path / "out")
+    orders = CLEAN["online_orders"]
+    _write_csv(folder / "online_orders" / "a.csv", "online_orders", orders[:1])
+    _write_csv(folder / "online_orders" / "b.csv", "online_orders", orders[1:])
+    (folder / "online_orders" / "c.csv").write_text("wrong,header\n1,2\n")
+    _write_csv(folder / "pos_transactions.csv", "pos_transactions", CLEAN["pos_transactions"])
+    _write_csv(folder / "loyalty_members.csv", "loyalty_members", CLEAN["loyalty_members"])
+
+    def sales_ids(table):
+        return sorted(r.sale_id for r in table.collect())
+
+    sales = consolidation.consolidate_folder(spark, str(folder), target, true_count=3, database="shop")
+    assert sales_ids(sales) == sales_ids(spark.newSession().table("shop.fct_sales")) == ["P2", "W1", "W2"]
+    loaded = {r.feed: r for r in published_table(spark, f"{target}/load", "loaded").collect()}
+    assert (loaded["online_orders"].files_accepted, loaded["online_orders"].files_rejected,
+            loaded["online_orders"].rows_loaded) == (2, 1, 2)
+    assert [r.reason for r in published_table(spark, f"{target}/load", "quarantine").collect()] == ["header"]
+
+    _write_csv(folder / "online_orders" / "b.csv", "online_orders", [("W9", *orders[1][1:])])
+    with pytest.raises(checks.ChecksFailed) as failed:
+        consolidation.consolidate_folder(spark, str(folder), target, true_count=4, database="shop")
+    assert sales_ids(failed.value.tables["fct_sales"]) == ["P2", "W1", "W9"]
+    assert sales_ids(spark.table("shop.fct_sales")) == ["P2", "W1", "W2"]
+    assert {r.order_id for r in spark.table("shop.stg_online_orders").collect()} == {"W1", "W9"}
+
+
+def test_rejected_rows_are_stored_beside_the_staged(spark, tmp_path):
+    feeds = dict(CLEAN, online_orders=[*CLEAN["online_orders"], ("W3", None, "n/a", None, "1", "1", None, None)])
+    _write_feeds(spark, str(tmp_path), feeds)
+    assert staging.stage_online_orders(spark, str(tmp_path)).count() == 2
+    rows = staging.staging_quarantine(spark, str(tmp_path))
+    assert [(r.record_id, r.raw_value) for r in rows.collect()] == [("W3", "n/a")]
+    assert all("/quarantine/" in f for f in rows.inputFiles())
