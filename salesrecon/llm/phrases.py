@@ -8,10 +8,11 @@ the longer phrase, and the reversed text gives those that follow it. Phrases are
 suffixes are sorted by ``DEPTH`` words only, which keeps all intervals up to that length
 exact. A phrase's count in the corpus is the sum over the shards.
 
-A frequent phrase has only frequent parts. Words are summed first, then pairs of frequent
-words by hash, and only phrases made of frequent pairs are summed as texts. What
-is frequent goes back to the shards as a bit table of fixed size, and pairs are summed per
-bit. A bit set by other phrases costs a needless sum and never changes a result.
+A frequent phrase has only frequent parts. So words are summed first, then pairs of
+frequent words, then triples of frequent pairs, and only phrases made of frequent triples
+are summed as texts. What is frequent goes back to the shards as a bit table of fixed size
+for each length, and pairs and triples are summed per bit. A bit set by other phrases costs
+a needless sum and never changes a result.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from salesrecon.session import materialize, run_dir
 
 PIECE_BREAKS = b".,;:!?\x0a\x0b\x0c\x0d"
 DEPTH = 4
-# At most 31. 2**27 bits are 16 MB; with more frequent pairs than bits the table saves no work.
+# At most 31. 2**27 bits are 16 MB; with more frequent sequences than bits the table saves no work.
 FILTER_BITS = 27
 PORTION = 1 << 18
 COUNTS = "lang string, phrase string, a long"
@@ -139,8 +140,11 @@ def _word_hashes(lang: str, words: pa.Array) -> np.ndarray:
     return mix(hash_strings(words) + hash_strings(pa.array([lang]))[0])
 
 
-def _pair_hashes(hashes: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    return mix(mix(hashes[pairs[:, 0] - 1]) + hashes[pairs[:, 1] - 1])
+def _sequence_hashes(hashes: np.ndarray, sequences: np.ndarray) -> np.ndarray:
+    out = hashes[sequences[:, 0] - 1]
+    for column in sequences.T[1:]:
+        out = mix(mix(out) + hashes[column - 1])
+    return out
 
 
 class BitTable:
@@ -163,35 +167,43 @@ def _places(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - bits)).astype(np.int32)
 
 
-def _frequent_pairs(index: ShardIndex, hashes: np.ndarray, words: BitTable) -> Iterator[Phrases]:
-    known = words.has(hashes)
-    for some in index.single_words().where(known).portions():
-        pairs = index.extend(some, right=False)
-        yield pairs.where(known[pairs.words[:, 0] - 1])
-
+def _sequences(index: ShardIndex, hashes: np.ndarray, frequent: list[BitTable]) -> Iterator[Phrases]:
+    """The shard's sequences of two and more words whose parts may all be frequent.
 
-def _pair_counts(words: BitTable) -> Callable:
+    ``frequent`` has a table for each length summed so far; the longest sequences are one word longer.
+    """
+    known = frequent[0].has(hashes)
+    for some in index.single_words().where(known).portions():
+        found = index.extend(some, right=False)
+        found = found.where(known[found.words[:, 0] - 1])
+        for length in range(2, len(frequent) + 2):
+            if length > 2:
+                found = index.extend(found, right=True)
+                found = found.where(frequent[length - 2].has(_sequence_hashes(hashes, found.words[:, 1:])))
+            if length <= len(frequent):
+                found = found.where(frequent[length - 1].has(_sequence_hashes(hashes, found.words)))
+            yield found
+
+
+def _place_counts(frequent: list[BitTable]) -> Callable:
+    """Counts of the longest sequences, per bit of the table that is to hold them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, hashes, index in _indexed(batches):
-            for pairs in _frequent_pairs(index, hashes, words):
-                yield pa.record_batch({"place": pa.array(_places(_pair_hashes(hashes, pairs.words), words.bits)),
-                                       "a": pa.array(pairs.counts, pa.int64())})
+            for found in _sequences(index, hashes, frequent):
+                if found.words.shape[1] > len(frequent):
+                    places = _places(_sequence_hashes(hashes, found.words), frequent[0].bits)
+                    yield pa.record_batch({"place": pa.array(places), "a": pa.array(found.counts, pa.int64())})
     return run
 
 
-def _phrase_counts(words: BitTable, pairs: BitTable) -> Callable:
+def _phrase_counts(frequent: list[BitTable]) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, texts, hashes, index in _indexed(batches):
-            for found in _frequent_pairs(index, hashes, words):
-                found = found.where(pairs.has(_pair_hashes(hashes, found.words)))
-                for length in range(2, DEPTH + 1):
-                    if length > 2:
-                        found = index.extend(found, right=True)
-                        found = found.where(pairs.has(_pair_hashes(hashes, found.words[:, -2:])))
-                    parts = [texts.take(pa.array(column - 1)) for column in found.words.T]
-                    yield pa.record_batch({"lang": pa.array([lang] * len(found.counts), pa.string()),
-                                           "phrase": pc.binary_join_element_wise(*parts, " "),
-                                           "a": pa.array(found.counts, pa.int64())})
+            for found in _sequences(index, hashes, frequent):
+                parts = [texts.take(pa.array(column - 1)) for column in found.words.T]
+                yield pa.record_batch({"lang": pa.array([lang] * len(found.counts), pa.string()),
+                                       "phrase": pc.binary_join_element_wise(*parts, " "),
+                                       "a": pa.array(found.counts, pa.int64())})
     return run
 
 
@@ -209,7 +221,7 @@ def phrase_counts(docs: DataFrame, min_count: int = 30, lang_col: str = "lang",
 
     The first result has ``lang, phrase, a`` for every sequence of one to four words with
     ``a >= min_count`` occurrences, overlapping ones included; the second ``lang, n``.
-    The texts are read three times, and the frequent counts stored in the session's shared folder.
+    The texts are read once for each length, and the frequent counts stored in the session's shared folder.
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "phrases")
@@ -228,10 +240,12 @@ def phrase_counts(docs: DataFrame, min_count: int = 30, lang_col: str = "lang",
                 places = _places(_word_hashes(lang.as_py(), chosen), filter_bits)
                 yield pa.record_batch({"place": pa.array(places)})
 
-    known = BitTable(words.mapInArrow(word_places, "place int"), filter_bits)
-    pairs = (texts.mapInArrow(_pair_counts(known), "place int, a long")
-             .groupBy("place").agg(F.sum("a").alias("a")).where(F.col("a") >= min_count))
-    phrases = texts.mapInArrow(_phrase_counts(known, BitTable(pairs, filter_bits)), COUNTS)
+    frequent = [BitTable(words.mapInArrow(word_places, "place int"), filter_bits)]
+    while len(frequent) < DEPTH - 1:
+        sums = (texts.mapInArrow(_place_counts(frequent), "place int, a long")
+                .groupBy("place").agg(F.sum("a").alias("a")))
+        frequent = [*frequent, BitTable(sums.where(F.col("a") >= min_count), filter_bits)]
+    phrases = texts.mapInArrow(_phrase_counts(frequent), COUNTS)
     longer = materialize(phrases.groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
                          .where(F.col("a") >= min_count), os.path.join(folder, "longer"))
     return words.unionByName(longer), totals
