@@ -67,6 +67,12 @@ def lower_email(text: Column) -> Column:
     return F.lower(text)
 
 
+def email_address(text: Column) -> Column:
+    """The address whatever its spelling: lower-cased, without white space around it; NULL if nothing is left."""
+    address = F.lower(F.regexp_replace(text, r"(?U)\A\s+|\s+\z", ""))
+    return F.when(address != "", address)
+
+
 def sale_amount(quantity: Column, price: Column) -> Column:
     """Exact product of an integer quantity and a decimal price."""
     return quantity * price

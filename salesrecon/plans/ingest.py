@@ -178,7 +178,7 @@ def dim_customers_current(spark: SparkSession, data_dir: str) -> DataFrame:
                              lasting_dir(spark, "customers_current", data_dir))
 
 
-def _changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     diff = quality.diff_rows(before, after)
     return diff.select(F.when(F.col("side") == "missing", "added").otherwise("removed").alias("change"),
                        *marts.SALES_COLUMNS)
@@ -189,7 +189,7 @@ def sales_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_dir(spark, "sales_change_log")
     before = materialize(marts.fct_sales(spark, data_dir), os.path.join(run, "before"))
     after = materialize(merged_sales(spark, data_dir), os.path.join(run, "after"))
-    return _changed_rows(before, after)
+    return changed_rows(before, after)
 
 
 def loyalty_tier_history_of(raw: DataFrame, records: DataFrame) -> DataFrame:
@@ -513,4 +513,4 @@ def retract_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     before = incremental_sales_merge(spark, data_dir)
     after = retract_days(raw, deliveries.read_feed_files(spark, data_dir),
                          lasting_dir(spark, "sales_retraction", data_dir, *paths), RETRACTED_DAY)
-    return _changed_rows(before, after)
+    return changed_rows(before, after)
