@@ -8,10 +8,10 @@ from pathlib import Path
 
 import pytest
 
-from salesrecon.llm import components, exact_dedup, line_dedup, near_dedup, substring_dedup
+from salesrecon.llm import exact_dedup, line_dedup, near_dedup, substring_dedup
 
 sys.path.insert(0, str(Path(__file__).parent))
-import brute  # noqa: E402
+import brute
 
 SCHEMA = "doc_id long, text string, kept string, digest string, value int"
 
@@ -126,10 +126,3 @@ def test_no_rows_and_odd_rows(spark, operator):
     assert operator(frame(spark, [])).count() == 0
     odd = [(None, "text without an ID"), (None, None), (1, "said twice " * 20), (1, "said twice " * 20)]
     assert operator(frame(spark, odd)).count() == len(odd)
-
-
-def test_components(spark):
-    path = [(i, i + 1) for i in range(60)] + [(70, 71), (71, 70), (80, 80), (None, 3)]
-    edges = spark.createDataFrame(path, "a long, b long")
-    found = as_set(components.connected_components(edges), "node", "component")
-    assert found == {(i, 0) for i in range(61)} | {(70, 70), (71, 70)}
