@@ -95,8 +95,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     two named ones are ignored. An empty table gives an empty result.
     """
     folder = run_dir(docs.sparkSession, "exact-dedup")
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    prints = materialize(fingerprints(numbered, id_col, text_col), f"{folder}/prints")
+    numbered = docs.select(F.monotonically_increasing_id().alias("_row"), F.col(id_col).alias("doc_id"),
+                           F.col(text_col).alias("text"))
+    prints = materialize(fingerprints(numbered), f"{folder}/prints")
     index = build_index(prints, folder, bucket_rows)
     return (prints.join(index, ["slot", "digest"])
             .select("doc_id", "keep_id", "group_size",
@@ -109,12 +110,14 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id",
     """``docs`` with exactly one row of each text; all columns stay.
 
     Rows are numbered and stored first, so that one row can go while others with
-    its ID, or also without one, stay.
+    its ID, or also without one, stay. The number stands beside the row, not in it,
+    so ``docs`` may have columns of any name.
     """
     folder = run_dir(docs.sparkSession, "exact-dedup")
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), f"{folder}/rows")
-    prints = materialize(fingerprints(rows, id_col, text_col), f"{folder}/prints")
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("_row"), F.struct(*docs.columns).alias("doc")),
+                       f"{folder}/rows")
+    prints = materialize(fingerprints(rows, f"doc.{id_col}", f"doc.{text_col}"), f"{folder}/prints")
     kept = build_index(prints, folder).select(F.col("keep_row").alias("_row"))
     # Stored, so that its size is known: a short list is sent to the texts, which then don't move.
     dropped = materialize(prints.select("_row").join(kept, "_row", "left_anti"), f"{folder}/dropped")
-    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
+    return rows.join(dropped, "_row", "left_anti").select("doc.*")

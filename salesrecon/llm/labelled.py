@@ -22,7 +22,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int,
     chosen = (labels.where(F.col(label).isNotNull() & F.col(id_col).isNotNull() & ~held_out(id_col))
               .select(F.col(id_col).alias("_id"), F.col(label).cast("int").alias("y"))
               .orderBy(F.xxhash64("_id"), "_id", "y").limit(limit))
-    rows = docs.join(chosen, docs[id_col] == chosen["_id"]).select(
-        "_id", F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"), "y").toPandas()
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    rows = texts.join(chosen, F.col("doc_id") == F.col("_id")).select("_id", "text", "y").toPandas()
     order = pd.util.hash_array(rows["_id"].to_numpy())
     return rows.assign(order=order).sort_values(["order", "_id", "y"])[["text", "y"]]

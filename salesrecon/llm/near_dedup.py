@@ -12,10 +12,10 @@ Steps, all linear in the number of documents:
    smallest ID, so any number of exact copies costs one row from here on;
 2. representatives that share a table key are linked to the key's smallest
    holder; the connected groups of these links are the candidates;
-3. each candidate group compares full sets. Comparing one document with all
-   others is one vector operation, and only documents outside the group's
-   largest component so far need it: any link between two components has an end
-   outside the largest. No pair is written out. Groups above
+3. each candidate group compares full sets, and only those that share one of
+   their rarest elements, as any two linked sets do. Only documents outside the
+   group's largest component so far look for others: any link between two
+   components has an end outside the largest. No pair is written out. Groups above
    ``GROUP_SHINGLES`` are cut into blocks and every two blocks meet in a task of
    their own, so no task holds an unbounded group and no link is lost.
 
@@ -40,7 +40,7 @@ SHINGLE = 5
 
 # Short keys per collection and minhashes per short key. 11 x 11 tables of six minhashes
 # miss a pair of similarity 0.85 with probability 6e-5 and one of 0.9 with 1e-6, while a
-# pair of similarity 0.3 meets in one of twelve cases.
+# pair of similarity 0.3 meets in one of fifteen cases.
 COLLECTION = 11
 PER_KEY = 3
 
@@ -128,28 +128,61 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 None, pa.py_buffer((8 * bounds).astype(np.int32)), pa.py_buffer(shingles)])})
 
 
+def rare_first(sets: list[np.ndarray]) -> np.ndarray:
+    """The elements of all sets, flat, as numbers that rise with how many sets hold them; sorted per set."""
+    _, codes, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.empty(len(held), np.int64)
+    rank[np.argsort(held, kind="stable")] = np.arange(len(held))
+    of_set = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    return np.sort(of_set * len(held) + rank[codes]) % len(held)
+
+
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions ``start, start + 1, ...`` of several ranges, one range after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
 def link_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the smallest of ``ids`` it reaches over links of at least ``percent`` similarity."""
+    """For each set the smallest of ``ids`` it reaches over links of at least ``percent`` similarity.
+
+    A link needs so many shared elements that one of them is among the rarest
+    ``100 - percent`` percent (and one more) of either set. Each set is therefore
+    compared only with those that share such a rare element with it.
+    """
     sizes = np.array([len(s) for s in sets], np.int64)
-    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    distinct, members = np.unique(np.concatenate(sets), return_inverse=True)
-    marked = np.zeros(len(distinct), bool)
+    starts = np.cumsum(sizes) - sizes
+    members = rare_first(sets)
+    n_rare = sizes - -(-percent * sizes // 100) + 1
+    rare = members[ranges(starts, n_rare)]
+    order = np.argsort(rare, kind="stable")
+    holders = np.repeat(np.arange(len(sets)), n_rare)[order]
+    first = np.searchsorted(rare[order], np.arange(members.max() + 2))
+
+    marked = np.zeros(len(first), bool)
     label, done = np.arange(len(ids)), np.zeros(len(ids), bool)
-    while True:
-        largest = np.argmax(np.bincount(label))
-        open_ = np.flatnonzero(~done & (label != largest))
-        if not len(open_):
-            break
-        pivot = open_[0]
-        own = members[starts[pivot]:starts[pivot] + sizes[pivot]]
-        marked[own] = True
-        shared = np.add.reduceat(marked[members], starts, dtype=np.int64)
-        marked[own] = False
-        linked = 100 * shared >= percent * (sizes + sizes[pivot] - shared)
-        joined = np.unique(label[linked])
-        if len(joined) > 1:
-            label[np.isin(label, joined)] = joined[0]
-        done[pivot] = True
+    count, largest = np.ones(len(ids), np.int64), 0
+    while len(open_ := np.flatnonzero(~done & (label != largest))):
+        for pivot in open_:
+            if label[pivot] == largest:  # joined since; any link leaving it has another end
+                continue
+            done[pivot] = True
+            own = members[starts[pivot]:starts[pivot] + sizes[pivot]]
+            keys = own[:n_rare[pivot]]
+            others = np.unique(holders[ranges(first[keys], first[keys + 1] - first[keys])])
+            others = others[label[others] != label[pivot]]
+            if not len(others):
+                continue
+            marked[own] = True
+            held = marked[members[ranges(starts[others], sizes[others])]]
+            shared = np.add.reduceat(held, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
+            marked[own] = False
+            linked = others[100 * shared >= percent * (sizes[others] + sizes[pivot] - shared)]
+            if len(linked):
+                joined = np.unique(label[np.append(linked, pivot)])
+                label[np.isin(label, joined)] = joined[0]
+                count[joined[0]] = count[joined].sum()
+                if count[joined[0]] > count[largest] or largest in joined:
+                    largest = joined[0]
     smallest = np.full(len(ids), np.iinfo(np.int64).max)
     np.minimum.at(smallest, label, ids)
     return smallest[label]
@@ -197,9 +230,12 @@ def _verdicts(docs: DataFrame, id_col: str, text_col: str, percent: int) -> Data
     groups = materialize(groups.select(F.col("node").alias("row_key"), F.col("component").alias("grp")),
                          f"{folder}/groups")
 
-    sized = (groups.join(classes.select("row_key", "n_shingles"), "row_key")
-             .groupBy("grp").agg(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).cast("int").alias("blocks")))
-    sets = (docs.select("row_key", "text").join(groups.join(sized, "grp"), "row_key")
+    # Only groups too large for one task are listed: the join with this short table moves no group.
+    large = materialize(groups.join(classes.select("row_key", "n_shingles"), "row_key")
+                        .groupBy("grp").agg(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).cast("int").alias("blocks"))
+                        .where("blocks > 1"), f"{folder}/large")
+    sized = groups.join(large, "grp", "left").fillna(1, ["blocks"])
+    sets = (docs.select("row_key", "text").join(sized, "row_key")
             .mapInArrow(_sets, "row_key long, grp long, blocks int, shingles binary"))
     # With b blocks a document meets each of them once; with one block, its whole group.
     own = F.pmod(F.xxhash64("row_key"), F.col("blocks")).cast("int")

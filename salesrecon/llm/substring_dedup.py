@@ -170,10 +170,9 @@ def strip_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: s
     its words is dropped. Repeated rows stay as often as they occur.
     """
     cut = (remove_repeated_passages(docs, id_col, text_col, window, with_text=True)
-           .where("n_removed > 0").groupBy("row_key")
-           .agg(F.first("kept_text").alias("_kept")))
-    columns = docs.columns
-    return (docs.withColumn("_row", F.xxhash64(id_col, text_col))
-            .join(cut, F.col("_row") == cut["row_key"], "left")
-            .where("_kept is null or _kept <> ''")
-            .withColumn(text_col, F.coalesce("_kept", text_col)).select(*columns))
+           .where("n_removed > 0").groupBy("row_key").agg(F.first("kept_text").alias("left")))
+    left, text = cut["left"], docs[text_col]
+    # Columns are named by their table, as docs may have some of the same names.
+    return (docs.join(cut, F.xxhash64(docs[id_col], text) == cut["row_key"], "left")
+            .where(left.isNull() | (left != ""))
+            .select(*(F.coalesce(left, text).alias(c) if c == text_col else docs[c] for c in docs.columns)))

@@ -6,6 +6,7 @@ import random
 import sys
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from salesrecon.llm import exact_dedup, line_dedup, near_dedup, substring_dedup
@@ -95,6 +96,22 @@ def test_near(spark, corpus, percent):
     assert as_set(found, "doc_id", "n_shingles", "component_id", "kept") == brute.near(corpus, percent)
 
 
+def test_links_within_a_group_equal_all_pairs():
+    pick = np.random.default_rng(3)
+    for percent in (50, 80, 85, 100):
+        for _ in range(60):
+            bases = [pick.choice(200, pick.integers(1, 40), replace=False) for _ in range(4)]
+            sets = [np.unique(np.append(b[pick.random(len(b)) < 0.9], pick.integers(0, 200, pick.integers(1, 4))))
+                    .astype(np.uint64) for b in bases for _ in range(pick.integers(1, 12))]
+            ids = pick.permutation(len(sets)) + 10
+            reach = list(ids)
+            held = [set(s.tolist()) for s in sets]
+            for _ in sets:  # the smallest ID travels one link further each time
+                reach = [min(reach[j] for j, b in enumerate(held) if 100 * len(a & b) >= percent * len(a | b))
+                         for a in held]
+            assert near_dedup.link_sets(ids, sets, percent).tolist() == reach
+
+
 def test_near_in_blocks(spark, corpus, monkeypatch):
     monkeypatch.setattr(near_dedup, "GROUP_SHINGLES", 100)
     found = near_dedup.near_duplicates(frame(spark, corpus))

@@ -11,6 +11,9 @@ import corpus_pipeline
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, score string"
 
+# Names that the stages might use for columns of their own.
+TAKEN = ["_row", "_kept", "_dropped", "_id", "row_key", "left", "doc", "y", "digest", "first", "stays", "blocks"]
+
 
 def write_corpus(spark, folder: str) -> dict[str, list[int]]:
     """Good and bad documents with labels, copies, a shared passage and odd rows; IDs by kind."""
@@ -59,3 +62,14 @@ def test_stages_take_odd_rows_and_no_rows(spark, corpus, name, stage):
     if name != corpus_pipeline.STAGES[-1][0]:
         assert out.columns == docs.columns
     assert stage(spark, docs.limit(0), folder).count() == 0
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
+def test_columns_of_any_name_keep_their_values(spark, corpus, name, stage):
+    folder, kinds = corpus
+    ids = kinds["good"][6:] + kinds["sharing"]
+    docs = spark.read.parquet(f"{folder}/documents.parquet").where(F.col("doc_id").isin(ids))
+    out = stage(spark, docs.select("*", *(F.concat(F.lit(c), "doc_id").alias(c) for c in TAKEN)), folder)
+    rows = out.select("doc_id", *TAKEN).collect()
+    assert sorted(row["doc_id"] for row in rows) == ids
+    assert all(row[c] == f"{c}{row['doc_id']}" for row in rows for c in TAKEN)
