@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesrecon.llm.words import hash_strings, mix, rolling, slices, split_words
+from salesrecon.llm.words import DENSE_SLICE_BYTES, hash_strings, mix, rolling, slices, split_words
 from salesrecon.operators.components import connected_components
 from salesrecon.session import materialize, run_dir
 
@@ -45,7 +45,7 @@ COLLECTION = 11
 PER_KEY = 3
 
 # Set elements that one comparison task holds; larger groups are compared in blocks.
-GROUP_SHINGLES = 4_000_000
+GROUP_SHINGLES = 2_000_000
 
 _random = np.random.default_rng(20260101)
 _FACTORS = _random.integers(1, 1 << 63, 2 * COLLECTION * PER_KEY, dtype=np.uint64) | np.uint64(1)
@@ -88,7 +88,7 @@ def short_keys(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def _signatures(text: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, DENSE_SLICE_BYTES):
             shingles, bounds = shingle_sets(batch.column(text))
             sizes = np.diff(bounds)
             some = np.flatnonzero(sizes)
@@ -119,7 +119,7 @@ def _once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(_once(batches), "text"):
+    for batch in slices(_once(batches), "text", DENSE_SLICE_BYTES):
         shingles, bounds = shingle_sets(batch.column("text"))
         yield pa.record_batch({
             "row_key": batch.column("row_key"), "grp": batch.column("grp"),

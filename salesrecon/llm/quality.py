@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesrecon.llm.labelled import training_sample
-from salesrecon.llm.words import hash_strings, mix, rolling, slices, split_words, text_index
+from salesrecon.llm.words import DENSE_SLICE_BYTES, hash_strings, mix, rolling, slices, split_words, text_index
 
 BITS = 18
 DIMENSIONS = 10
@@ -139,7 +139,7 @@ def score_documents(docs: DataFrame, model: Model, id_col: str = "doc_id",
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", DENSE_SLICE_BYTES):
             yield pa.record_batch({"doc_id": batch.column("doc_id"),
                                    "score": pa.array(shared.value.score(batch.column("text")))})
 
@@ -159,7 +159,7 @@ def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> Dat
     shared = docs.sparkSession.sparkContext.broadcast(fit(docs, labels))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", DENSE_SLICE_BYTES):
             yield batch.filter(pa.array(shared.value.score(batch.column("text")) >= threshold))
 
     return docs.mapInArrow(run, docs.schema)

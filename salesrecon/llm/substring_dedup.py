@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesrecon.llm.words import (hash_strings, lists_of, rolling, slices, split_words,
+from salesrecon.llm.words import (DENSE_SLICE_BYTES, hash_strings, lists_of, rolling, slices, split_words,
                                   text_index)
 
 # Words in the short runs from which anchors are chosen.
@@ -76,7 +76,7 @@ class Windows:
 
 def _anchors(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", DENSE_SLICE_BYTES):
             w = Windows(batch.column("text"), window)
             at, first = np.unique(w.anchor_at, return_index=True)
             text = w.text[first]
@@ -89,7 +89,7 @@ def _anchors(window: int):
 
 def _windows(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", DENSE_SLICE_BYTES):
             w = Windows(batch.column("text"), window)
             keep = w.candidates(batch.column("anchors"))
             yield pa.record_batch({
@@ -101,7 +101,7 @@ def _windows(window: int):
 
 def _remove(window: int, with_text: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", DENSE_SLICE_BYTES):
             w = Windows(batch.column("text"), window)
             repeated = w.candidates(batch.column("anchors")) & ~w.listed(batch.column("uniques"), w.at)
             edge = np.zeros(len(w.words) + 1, np.int64)

@@ -18,6 +18,9 @@ import pyarrow.compute as pc
 # Text bytes worked on at a time inside a task; bounds the memory of a Python worker.
 SLICE_BYTES = 8 << 20
 
+# The same for steps that hold a dozen numbers or more for each word.
+DENSE_SLICE_BYTES = 2 << 20
+
 # An odd multiplier with well-spread bits: the base of the rolling hashes.
 BASE = 6364136223846793005
 
