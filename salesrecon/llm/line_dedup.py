@@ -33,9 +33,12 @@ FANOUT = 3
 
 MIN_CHARS = 10
 
+# What tells documents apart, in the order in which they keep a line: by ID, then those without one.
+HOLDER = "struct<unnamed:boolean,number:long>"
+
 
 class LineIndex:
-    """Levelled runs of ``line, doc_id`` rows under a folder in shared storage."""
+    """Levelled runs of ``line, holder`` rows under a folder in shared storage."""
 
     def __init__(self, folder: str):
         self.folder, self.levels, self.written = folder, [], 0
@@ -48,8 +51,8 @@ class LineIndex:
         return materialize(rows.sortWithinPartitions("line"), f"{self.folder}/run-{self.written}")
 
     def add(self, lines: DataFrame) -> None:
-        """Add a batch of ``line, doc_id`` rows; its IDs must be above all earlier ones."""
-        fresh = lines.groupBy("line").agg(F.min("doc_id").alias("doc_id"))
+        """Add a batch of ``line, holder`` rows; its holders must be above all earlier ones."""
+        fresh = lines.groupBy("line").agg(F.min("holder").alias("holder"))
         for run in self.runs():
             fresh = fresh.join(run.select("line"), "line", "left_anti")
         carried, level = self._write(fresh), 0
@@ -88,7 +91,7 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, offsets, hashes, counted = _split(batch.column("text"))
         rows = text_index(offsets)[counted]
         yield pa.record_batch({"line": pa.array(hashes[counted]),
-                               "doc_id": batch.column("doc_id").take(pa.array(rows))})
+                               "holder": batch.column("holder").take(pa.array(rows))})
 
 
 def _keep_lines(with_text: bool):
@@ -122,23 +125,27 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     the first document that holds a line, all its copies stay. Returns ``doc_id,
     n_lines, n_dropped`` and ``kept_sha256`` (or ``kept_text``). A NULL or empty text
     is one empty line. Rows that repeat an ID count as one document and are each
-    returned; a row without ID comes after all others. An empty table gives an
-    empty result.
+    returned. Rows without an ID come after all others, in an order that depends on
+    their texts; each is a document of its own, unless the whole text is the same. An
+    empty table gives an empty result.
     """
     folder = run_dir(docs.sparkSession, "line-dedup")
-    docs = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1)).alias("doc_id"),
-                       F.col(id_col).cast("long").alias("shown"),
-                       F.col(text_col).cast("string").alias("text"))
-    lines = materialize(docs.select("doc_id", "text").mapInArrow(_line_rows, "line long, doc_id long")
+    number, text = F.col(id_col).cast("long"), F.col(text_col).cast("string")
+    docs = docs.select(F.struct(number.isNull().alias("unnamed"),
+                                F.coalesce(number, F.xxhash64(text)).alias("number")).alias("holder"),
+                       number.alias("doc_id"), text.alias("text"))
+    lines = materialize(docs.select("holder", "text").mapInArrow(_line_rows, f"line long, holder {HOLDER}")
                         .distinct(), f"{folder}/lines")
+    unnamed, number = F.col("holder.unnamed"), F.col("holder.number")
     shares = [i / batches for i in range(1, batches)]
-    edges = sorted(set(lines.approxQuantile("doc_id", shares, 0.01))) if shares else []
+    edges = sorted(set(lines.where(~unnamed).select(number.alias("number"))
+                       .approxQuantile("number", shares, 0.01))) if shares else []
     index = LineIndex(folder)
     for low, high in zip([None, *edges], [*edges, None]):
-        part = lines if low is None else lines.where(F.col("doc_id") > low)
-        index.add(part if high is None else part.where(F.col("doc_id") <= high))
-    own = index.first_holders().groupBy("doc_id").agg(F.collect_list("line").alias("own"))
+        inside = F.lit(True) if low is None else number > low
+        index.add(lines.where(inside | unnamed if high is None else inside & (number <= high) & ~unnamed))
+    own = index.first_holders().groupBy("holder").agg(F.collect_list("line").alias("own"))
     left = "kept_text string" if with_text else "kept_sha256 string"
-    return (docs.join(own, "doc_id", "left").select(F.col("shown").alias("doc_id"), "text", "own")
+    return (docs.join(own, "holder", "left").select("doc_id", "text", "own")
             .mapInArrow(_keep_lines(with_text),
                         f"doc_id long, n_lines long, n_dropped long, {left}"))

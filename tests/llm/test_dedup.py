@@ -134,6 +134,18 @@ def test_lines(spark, corpus, batches):
     assert as_set(found, "doc_id", "n_lines", "n_dropped", "kept_sha256") == brute.lines(corpus)
 
 
+@pytest.mark.parametrize("batches", [1, 3])
+def test_rows_without_an_id_are_documents_of_their_own(spark, batches):
+    rows = [(None, f"A shared line of text\nonly in row {i}") for i in range(20)]
+    rows += [(i, f"line number {i}\nHeld by a named row") for i in (5, 1 << 62, -3)] + [(None, "held by a named row")] * 2
+    found = line_dedup.remove_repeated_lines(frame(spark, rows), batches=batches, with_text=True).collect()
+    kept = [r["kept_text"].split("\n") for r in found]
+    assert len(found) == len(rows)
+    assert sum("A shared line of text" in k for k in kept) == 1
+    assert {f"only in row {i}" for i in range(20)} <= {line for k in kept for line in k}
+    assert [r["doc_id"] for r in found if "held by" in r["kept_text"].lower()] == [-3]
+
+
 OPERATORS = [exact_dedup.exact_duplicates, near_dedup.near_duplicates,
              substring_dedup.remove_repeated_passages, line_dedup.remove_repeated_lines]
 
