@@ -15,14 +15,13 @@ resumes where it stopped and a processed file is never applied twice.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import re
 import uuid
 from datetime import date, timedelta
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -185,11 +184,8 @@ def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def sales_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows the deliveries added to or removed from the sales table, as a bag difference."""
-    run = run_dir(spark, "sales_change_log")
-    before = materialize(marts.fct_sales(spark, data_dir), os.path.join(run, "before"))
-    after = materialize(merged_sales(spark, data_dir), os.path.join(run, "after"))
-    return changed_rows(before, after)
+    """Rows the deliveries added to or removed from the sales table, from the stored merge."""
+    return changed_rows(marts.fct_sales(spark, data_dir), incremental_sales_merge(spark, data_dir))
 
 
 def loyalty_tier_history_of(raw: DataFrame, records: DataFrame) -> DataFrame:
@@ -237,6 +233,10 @@ SALES_MERGE_FEEDS = ("online_orders", "pos_transactions")
 # Raw text column holding the event time of each merged feed.
 EVENT_TEXT = {"online_orders": "order_timestamp", "pos_transactions": "txn_datetime"}
 SALES_TABLE = "fct_sales"
+# The manifest's name for the parsed records of each batch.
+RECORDS = "records"
+# A batch's files, or the delivery days that it took back out.
+LEDGER_SCHEMA = "batch_no int, attempt string, file_name string, retracted date"
 # Stands for the time before any delivery, when there are only the raw tables.
 RAW_DAY = date(1000, 1, 1)
 # Day key of rows whose event time is missing or not a timestamp.
@@ -363,10 +363,8 @@ def _next_batch(spark: SparkSession, manifest: _Manifest, records: dict[str, Dat
     hold versions older than the stored ones, by delivery time, file name and record
     number; those are left out.
 
-    Only the days holding a replaced or a new version are rewritten, and the
-    sales table is rebuilt only for days within one pickup window of them,
-    from the orders and scans within two windows; every other partition is
-    carried over from the previous manifest.
+    Only the days holding a replaced or a new version are rewritten; every other
+    partition is carried over from the previous manifest.
     """
     changed: set[str] = set()
     for feed in SALES_MERGE_FEEDS:
@@ -389,6 +387,15 @@ def _next_batch(spark: SparkSession, manifest: _Manifest, records: dict[str, Dat
         rows = kept.unionByName(touched.where(F.col(id_col).isNull())).unionByName(newest)
         manifest = manifest.replace(feed, days, _write_days(rows, os.path.join(target, "state", attempt, feed)))
         changed |= days
+    return _refresh_sales(spark, manifest, changed, target, attempt)
+
+
+def _refresh_sales(spark: SparkSession, manifest: _Manifest, changed: set[str], target: str,
+                   attempt: str) -> _Manifest:
+    """Rebuild the sales days within one pickup window of the ``changed`` days of the feeds.
+
+    They depend on the orders and scans within two windows; every other partition stays.
+    """
     affected, context = _reaches(spark, changed, MATCH_REACH_DAYS, 2 * MATCH_REACH_DAYS)
     if not affected:
         return manifest
@@ -427,7 +434,8 @@ def merge_sales_deliveries(raw: dict[str, DataFrame], feed_files: DataFrame, tar
     resumes from the last committed batch, picks up files delivered since, and
     never applies a recorded file again; folders of an uncommitted attempt are
     never read. Batch 0 is the raw tables alone. Each batch parses only its
-    own files. Returns the latest committed sales table.
+    own files. Files of a delivery day that was retracted stay out, also those that
+    turn up later. Returns the latest committed sales table.
     """
     spark = feed_files.sparkSession
     ledger_path = os.path.join(target, "ledger")
@@ -438,11 +446,10 @@ def merge_sales_deliveries(raw: dict[str, DataFrame], feed_files: DataFrame, tar
         _first_batch(spark, raw, target, attempt).save(spark, os.path.join(target, "manifest", attempt))
         _commit(ledger_path, spark.createDataFrame([(None,)], "file_name string"), 0, attempt)
         ledger = _read_ledger(spark, ledger_path)
-    last = ledger.orderBy(F.desc("batch_no")).first()
-    batch_no, attempt = last["batch_no"], last["attempt"]
-    manifest = _Manifest.load(spark, os.path.join(target, "manifest", attempt))
+    batch_no, manifest = _last_batch(spark, target, ledger)
     done = ledger.where(F.col("file_name").isNotNull()).select("file_name")
-    pending = sales_files.join(done, "file_name", "left_anti")
+    pending = (sales_files.where(~delivery_day().isin(_retracted_days(ledger)))
+               .join(done, "file_name", "left_anti"))
     days = [r["day"] for r in pending.select(delivery_day().alias("day")).distinct().orderBy("day").collect()]
     applied = sales_files.join(done, "file_name", "left_semi").agg(F.max(delivery_day())).first()[0]
     for start in range(0, len(days), days_per_batch):
@@ -451,11 +458,12 @@ def merge_sales_deliveries(raw: dict[str, DataFrame], feed_files: DataFrame, tar
         batch_no += 1
         attempt = uuid.uuid4().hex
         # The batch's files are parsed once; every step of the batch reads the stored records.
-        parsed = materialize(deliveries.parse_deliveries(batch).where(F.col("record_no") > 0),
-                             os.path.join(target, "records", attempt))
+        folder = os.path.join(target, "records", attempt)
+        parsed = materialize(deliveries.parse_deliveries(batch).where(F.col("record_no") > 0), folder)
         records = {f: deliveries.feed_records(parsed, f) for f in SALES_MERGE_FEEDS}
         manifest = _next_batch(spark, manifest, records, target, attempt,
                                late=applied is not None and first <= applied)
+        manifest = manifest.replace(RECORDS, set(), {attempt: folder})
         manifest.save(spark, os.path.join(target, "manifest", attempt))
         _commit(ledger_path, batch.select("file_name"), batch_no, attempt)
     return manifest.read(spark, SALES_TABLE, _sales_schema(spark)).drop("_day")
@@ -463,54 +471,117 @@ def merge_sales_deliveries(raw: dict[str, DataFrame], feed_files: DataFrame, tar
 
 def _read_ledger(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(LEDGER_SCHEMA).parquet(path)
     except AnalysisException as err:
         if err.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
 
 
-def _commit(ledger_path: str, batch_files: DataFrame, batch_no: int, attempt: str) -> None:
-    """Append the batch's files to the ledger: the batch counts as done from here on."""
-    (batch_files.select(F.lit(batch_no).alias("batch_no"), F.lit(attempt).alias("attempt"),
-                        F.col("file_name").cast("string"))
+def _commit(ledger_path: str, entries: DataFrame, batch_no: int, attempt: str) -> None:
+    """Append the batch's files or retracted days to the ledger: the batch counts as done from here on."""
+    (entries.select(F.lit(batch_no).alias("batch_no"), F.lit(attempt).alias("attempt"), *entries.columns)
      .coalesce(1).write.mode("append").parquet(ledger_path))
 
 
+def _last_batch(spark: SparkSession, target: str, ledger: DataFrame) -> tuple[int, _Manifest]:
+    """The number of the batch committed last, and where its partitions lie."""
+    last = ledger.orderBy(F.desc("batch_no")).first()
+    return last["batch_no"], _Manifest.load(spark, os.path.join(target, "manifest", last["attempt"]))
+
+
+def _retracted_days(ledger: DataFrame) -> list[date]:
+    return [r["retracted"] for r in ledger.where("retracted is not null").select("retracted").distinct().collect()]
+
+
 def incremental_sales_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales table after merging every delivery day by upsert on ID, resumably."""
     raw = [table_path(data_dir, feed) for feed in SALES_MERGE_FEEDS]
     return run_sales_merge(spark, data_dir, lasting_dir(spark, "sales_merge", data_dir, *raw))
 
 
+def _delivered_on(at: Column, days: list[date]) -> Column:
+    """Is the delivery time ``at`` on one of ``days``? As ranges, which reach the Parquet scan."""
+    found = F.lit(False)
+    for day in days:
+        found |= at.isNull() if day == RAW_DAY else (at >= F.lit(day)) & (at < F.lit(day + timedelta(days=1)))
+    return found
+
+
+def _without_days(spark: SparkSession, manifest: _Manifest, raw: dict[str, DataFrame], fresh: list[date],
+                  out: list[date], target: str, attempt: str) -> _Manifest:
+    """Take the versions delivered on the ``fresh`` days out and bring back those they replaced.
+
+    What comes back is the latest version of each such ID among the raw tables and the
+    stored records of days not in ``out``. Only days that lose or regain a row are rewritten.
+    """
+    changed: set[str] = set()
+    for feed in SALES_MERGE_FEEDS:
+        id_col, schema = FEED_COLUMNS[feed][0], _state_schema(feed)
+        bad = (F.col("_version.src") == 1) & _delivered_on(F.col("_version.at"), fresh)
+        taken = manifest.read(spark, feed, schema).where(bad).select(id_col, "_day")
+        parsed = spark.read.parquet(*[manifest.parts[RECORDS, batch] for batch in sorted(manifest.days(RECORDS))])
+        records = deliveries.feed_records(parsed, feed).where(~delivery_day().isin(out))
+        back = _latest_keyed(raw[feed].join(taken, id_col, "left_semi"), records.join(taken, id_col, "left_semi"), feed)
+        back = materialize(_with_event_day(back, feed), os.path.join(target, "restored", attempt, feed))
+        days = {r["_day"] for r in taken.select("_day").union(back.select("_day")).distinct().collect()}
+        if days:
+            rows = manifest.read(spark, feed, schema, days).where(~bad).unionByName(back)
+            manifest = manifest.replace(feed, days, _write_days(rows, os.path.join(target, "state", attempt, feed)))
+            changed |= days
+    return _refresh_sales(spark, manifest, changed, target, attempt)
+
+
 def retract_days(raw: dict[str, DataFrame], feed_files: DataFrame, target: str, *days: date) -> DataFrame:
-    """The merged sales table without the files delivered on ``days`` or on days retracted before.
+    """Take delivery ``days`` back out of the merge under ``target``, as if their files had never arrived.
 
-    Retracted days are recorded under ``target`` and stay out of every later merge there,
-    also one called without ``days``. Each set of retracted days has a merge state of its
-    own, as versions that a retracted file replaced have to come back.
+    A retraction is a batch like any other: it rewrites only the days it touches and counts
+    once the ledger names it. Every later merge under ``target`` reads the same ledger, so it
+    doesn't bring the files back. A day retracted before changes nothing. Returns the sales table.
     """
-    spark, log = feed_files.sparkSession, os.path.join(target, "retracted")
-    known = _read_ledger(spark, log)
-    before = {r["day"] for r in known.select("day").distinct().collect()} if known is not None else set()
-    fresh = sorted(set(days) - before)
-    if fresh:
-        spark.createDataFrame([(d,) for d in fresh], "day date").coalesce(1).write.mode("append").parquet(log)
-    out = sorted(before | set(days))
-    name = hashlib.sha256(",".join(map(str, out)).encode()).hexdigest()
-    files = feed_files.where(~delivery_day().isin(out)) if out else feed_files
+    spark, ledger_path = feed_files.sparkSession, os.path.join(target, "ledger")
     # Nobody reads the states in between, so all days up to now are one batch.
-    return merge_sales_deliveries(raw, files, os.path.join(target, "without", name), days_per_batch=366)
+    sales = merge_sales_deliveries(raw, feed_files, target, days_per_batch=366)
+    ledger = _read_ledger(spark, ledger_path)
+    before = _retracted_days(ledger)
+    fresh = sorted(set(days) - set(before))
+    if not fresh:
+        return sales
+    batch_no, manifest = _last_batch(spark, target, ledger)
+    attempt = uuid.uuid4().hex
+    if manifest.days(RECORDS):
+        manifest = _without_days(spark, manifest, raw, fresh, [*before, *fresh], target, attempt)
+    manifest.save(spark, os.path.join(target, "manifest", attempt))
+    _commit(ledger_path, spark.createDataFrame([(d,) for d in fresh], "retracted date"), batch_no + 1, attempt)
+    return manifest.read(spark, SALES_TABLE, _sales_schema(spark)).drop("_day")
+
+
+def branch_merge(spark: SparkSession, source: str, target: str) -> None:
+    """Start a merge under ``target`` from the last batch under ``source``, unless it has begun.
+
+    Stored partitions never change, so both merges share them and only the ledger and the
+    manifest are copied. What is retracted or merged in one doesn't show in the other.
+    """
+    if _read_ledger(spark, os.path.join(target, "ledger")) is None:
+        ledger = _read_ledger(spark, os.path.join(source, "ledger"))
+        last = ledger.orderBy(F.desc("batch_no")).first()
+        _last_batch(spark, source, ledger)[1].save(spark, os.path.join(target, "manifest", last["attempt"]))
+        ledger.coalesce(1).write.mode("errorifexists").parquet(os.path.join(target, "ledger"))
 
 
 RETRACTED_DAY = date(2026, 7, 15)
 
 
 def retract_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales rows that change when the files of one bad delivery day are taken back out."""
+    """Sales rows that change when the files of one bad delivery day are taken back out.
+
+    The day leaves a branch of the merge, so the merged table that other jobs read keeps it
+    until someone retracts it there.
+    """
     paths = [table_path(data_dir, feed) for feed in SALES_MERGE_FEEDS]
     raw = {f: read_feed(spark, data_dir, f) for f in SALES_MERGE_FEEDS}
     before = incremental_sales_merge(spark, data_dir)
-    after = retract_days(raw, deliveries.read_feed_files(spark, data_dir),
-                         lasting_dir(spark, "sales_retraction", data_dir, *paths), RETRACTED_DAY)
+    target = lasting_dir(spark, "sales_retraction", data_dir, *paths)
+    branch_merge(spark, lasting_dir(spark, "sales_merge", data_dir, *paths), target)
+    after = retract_days(raw, deliveries.read_feed_files(spark, data_dir), target, RETRACTED_DAY)
     return changed_rows(before, after)

@@ -185,11 +185,35 @@ def test_late_file_does_not_replace_a_newer_version(spark, tmp_path):
     assert_same_bag(merged.collect(), _one_pass(spark, files).select(*merged.columns).collect())
 
 
-def test_retracted_day_stays_out(spark, tmp_path):
-    files, target, day = _files(spark), str(tmp_path / "retraction"), date(2026, 7, 4)
+def test_retracted_day_stays_out_of_every_later_merge(spark, tmp_path):
+    files, target, day = _files(spark), str(tmp_path / "merge"), date(2026, 7, 4)
     expected = _one_pass(spark, files.where(F.to_date("delivered_at") != F.lit(day))).collect()
+    ingest.merge_sales_deliveries(_raw(spark), files, target)
     assert_same_bag(ingest.retract_days(_raw(spark), files, target, day).collect(), expected)
-    # Later merges keep it out without being told again; W2 has its first quantity back.
-    again = ingest.retract_days(_raw(spark), files, target).collect()
-    assert_same_bag(again, expected)
+    # A file of that day that turns up afterwards stays out too; one of another day is merged.
+    order = "W2,b@example.com,2026-07-01T11:00:00,SKU-2,{},7.50,app,ship\n"
+    more = files.union(spark.createDataFrame(
+        [("stray.csv", "online_orders", datetime(2026, 7, 4, 23), f"{ORDER_HEADER}\n{order.format(8)}"),
+         ("next.csv", "pos_transactions", datetime(2026, 7, 5), SCAN_HEADER
+          + "\nP3,a@example.com,2026-07-01T10:30:00,SKU-1,1,5.00,S1\n")], FILES_SCHEMA))
+    again = ingest.merge_sales_deliveries(_raw(spark), more, target).collect()
+    assert_same_bag(again, _one_pass(spark, more.where(F.to_date("delivered_at") != F.lit(day))).collect())
     assert {r.quantity for r in again if r.sale_id == "W2"} == {2}
+    ledger = spark.read.parquet(f"{target}/ledger").count()
+    assert_same_bag(ingest.retract_days(_raw(spark), more, target, day).collect(), again)
+    assert spark.read.parquet(f"{target}/ledger").count() == ledger
+
+
+def test_retraction_on_a_branch_leaves_the_merge_and_its_partitions(spark, tmp_path):
+    far = f"{ORDER_HEADER}\nW9,z@example.com,2026-08-20T10:00:00,SKU-1,1,5.00,web,ship\n"
+    files = _files(spark).union(spark.createDataFrame(
+        [("far.csv", "online_orders", datetime(2026, 8, 21), far)], FILES_SCHEMA))
+    source, branch = str(tmp_path / "merge"), str(tmp_path / "branch")
+    before = ingest.merge_sales_deliveries(_raw(spark), files, source).collect()
+    ingest.branch_merge(spark, source, branch)
+    after = ingest.retract_days(_raw(spark), files, branch, date(2026, 8, 21)).collect()
+    assert [r.sale_id for r in before if r not in after] == ["W9"] and len(after) == len(before) - 1
+    assert_same_bag(ingest.merge_sales_deliveries(_raw(spark), files, source).collect(), before)
+    # No stored row had to be written again: the branch reads the merge's own partitions.
+    stored = spark.read.parquet(f"{branch}/manifest/*").where("table_name = 'online_orders'").collect()
+    assert stored and all(r.path.startswith(source) for r in stored)
