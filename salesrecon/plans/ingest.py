@@ -569,6 +569,19 @@ def branch_merge(spark: SparkSession, source: str, target: str) -> None:
         ledger.coalesce(1).write.mode("errorifexists").parquet(os.path.join(target, "ledger"))
 
 
+def merge_changes(spark: SparkSession, before: str, after: str) -> DataFrame:
+    """Sales rows to remove from the merge under ``before`` and to add to it, to get the one under ``after``.
+
+    A stored partition never changes, so days that both merges read from the same folder are
+    equal, and only the others are compared.
+    """
+    old, new = (_last_batch(spark, target, _read_ledger(spark, os.path.join(target, "ledger")))[1]
+                for target in (before, after))
+    days = {day for table, day in dict(old.parts.items() ^ new.parts.items()) if table == SALES_TABLE}
+    schema = _sales_schema(spark)
+    return changed_rows(old.read(spark, SALES_TABLE, schema, days), new.read(spark, SALES_TABLE, schema, days))
+
+
 RETRACTED_DAY = date(2026, 7, 15)
 
 
@@ -579,9 +592,9 @@ def retract_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     until someone retracts it there.
     """
     paths = [table_path(data_dir, feed) for feed in SALES_MERGE_FEEDS]
+    merge, branch = (lasting_dir(spark, job, data_dir, *paths) for job in ("sales_merge", "sales_retraction"))
+    run_sales_merge(spark, data_dir, merge)
+    branch_merge(spark, merge, branch)
     raw = {f: read_feed(spark, data_dir, f) for f in SALES_MERGE_FEEDS}
-    before = incremental_sales_merge(spark, data_dir)
-    target = lasting_dir(spark, "sales_retraction", data_dir, *paths)
-    branch_merge(spark, lasting_dir(spark, "sales_merge", data_dir, *paths), target)
-    after = retract_days(raw, deliveries.read_feed_files(spark, data_dir), target, RETRACTED_DAY)
-    return changed_rows(before, after)
+    retract_days(raw, deliveries.read_feed_files(spark, data_dir), branch, RETRACTED_DAY)
+    return merge_changes(spark, merge, branch)

@@ -217,3 +217,8 @@ def test_retraction_on_a_branch_leaves_the_merge_and_its_partitions(spark, tmp_p
     # No stored row had to be written again: the branch reads the merge's own partitions.
     stored = spark.read.parquet(f"{branch}/manifest/*").where("table_name = 'online_orders'").collect()
     assert stored and all(r.path.startswith(source) for r in stored)
+    changes = ingest.merge_changes(spark, source, branch)
+    assert [(r.change, r.sale_id) for r in changes.collect()] == [("removed", "W9")]
+    # Only the day that lost its row is compared, and it has no partition left in the branch.
+    assert {f.rsplit("/", 2)[1] for f in changes.inputFiles()} == {"_part=2026-08-20"}
+    assert ingest.merge_changes(spark, source, source).count() == 0
