@@ -13,8 +13,10 @@ Reading stops once fewer than a handful of candidates have an upper bound that
 reaches the k-th best lower bound; only their scores are worked out in full.
 
 Lists are kept per block of candidates, and both bounds are matrix products, so a
-block answers a block of queries at once. Each block returns at most ``k`` rows per
-query, and the best of those are the exact result.
+block answers a block of queries at once. A task takes a block of queries through its
+blocks of candidates one after the other. The ``k`` best scores so far go along: what can't
+reach them needs no further reading, so later blocks are settled much earlier than the
+first. Each task returns at most ``k`` rows per query, and the best of those are the exact result.
 """
 
 from __future__ import annotations
@@ -31,8 +33,9 @@ from pyspark.sql import functions as F
 CANDIDATES = 4096
 QUERIES = 1024
 
-# How far down the sorted lists the bounds are taken, as shares of their length.
-STRETCHES = (0.75, 0.95, 1.0)
+# How far down the sorted lists the bounds are taken, as shares of their length. The first
+# settles most queries that bring good scores along, the second most of those that don't.
+STRETCHES = (0.6, 0.95, 1.0)
 
 # With this many candidates left per query, working out their scores beats reading on.
 FEW = 64
@@ -51,11 +54,21 @@ def _bounds(queries: np.ndarray, rows: np.ndarray, ordered: np.ndarray, depth: i
     return lower, upper
 
 
+Found = tuple[np.ndarray, np.ndarray, np.ndarray]
+NOTHING: Found = (np.empty(0, np.int64),) * 3
+
+
+def _places(q: np.ndarray) -> np.ndarray:
+    """Each row's place, from 0, among those of its query; ``q`` is sorted."""
+    return np.arange(len(q)) - np.searchsorted(q, q)
+
+
 def best_of_block(query_ids: np.ndarray, queries: np.ndarray, row_ids: np.ndarray,
-                  rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query ID, row ID and score of each query's ``k`` best row IDs, its own left out.
+                  rows: np.ndarray, k: int, known: Found = NOTHING) -> Found:
+    """Query's position, row ID and score of each query's ``k`` best row IDs, its own left out.
 
-    An ID on several rows counts once, with its best score.
+    ``known`` is the result for earlier blocks and takes part in this one. An ID on
+    several rows counts once, with its best score.
     Vectors hold whole numbers. Arithmetic is in single precision where the largest
     possible score fits it without rounding, else in double, else in 64-bit integers.
     """
@@ -65,6 +78,10 @@ def best_of_block(query_ids: np.ndarray, queries: np.ndarray, row_ids: np.ndarra
     ordered = np.sort(rows, axis=0)
     own = query_ids[:, None] == row_ids[None, :]
     lowest = np.iinfo(exact).min if exact is np.int64 else -np.inf
+    # The score that a query's k-th best row so far has; a candidate below it is out.
+    reached = np.full(len(queries), lowest, exact)
+    last = _places(known[0]) == k - 1
+    reached[known[0][last]] = known[2][last]
     out = []
     open_ = np.arange(len(queries))
     # Any k rows and as many more as repeat an ID have k different IDs among them.
@@ -75,7 +92,7 @@ def best_of_block(query_ids: np.ndarray, queries: np.ndarray, row_ids: np.ndarra
         lower, upper = _bounds(queries[open_], rows, ordered, depth)
         lower = np.where(own[open_], lowest, lower)
         bar = np.partition(lower, len(rows) - need, axis=1)[:, len(rows) - need]
-        able = (upper >= bar[:, None]) & ~own[open_]
+        able = (upper >= np.maximum(bar, reached[open_])[:, None]) & ~own[open_]
         ready = (able.sum(axis=1) <= max(FEW, need)) | (depth == len(rows))
         q, r = np.nonzero(able & ready[:, None])
         out.append((open_[q], r, upper[q, r] if depth == len(rows) else
@@ -84,16 +101,15 @@ def best_of_block(query_ids: np.ndarray, queries: np.ndarray, row_ids: np.ndarra
         if not len(open_):
             break
     q, r, score = (np.concatenate(x) for x in zip(*out))
-    score = score.astype(np.int64)
-    if repeats:
-        order = np.lexsort((-score, row_ids[r], q))
-        q, r, score = q[order], r[order], score[order]
-        first = np.append(True, (np.diff(q) != 0) | (np.diff(row_ids[r]) != 0))[:len(q)]
-        q, r, score = q[first], r[first], score[first]
-    order = np.lexsort((row_ids[r], -score, q))
-    q, r, score = q[order], r[order], score[order]
-    place = np.arange(len(q)) - np.searchsorted(q, q)
-    return query_ids[q[place < k]], row_ids[r[place < k]], score[place < k]
+    q, ids, score = (np.concatenate(x) for x in zip((q, row_ids[r], score.astype(np.int64)), known))
+    order = np.lexsort((-score, ids, q))
+    q, ids, score = q[order], ids[order], score[order]
+    first = np.append(True, (np.diff(q) != 0) | (np.diff(ids) != 0))[:len(q)]
+    q, ids, score = q[first], ids[first], score[first]
+    order = np.lexsort((ids, -score, q))
+    q, ids, score = q[order], ids[order], score[order]
+    best = _places(q) < k
+    return q[best], ids[best], score[best]
 
 
 def _pack(size: int):
@@ -114,19 +130,33 @@ def _pack(size: int):
 
 
 def _search(k: int):
+    """Each query's best rows of a part; rows that share a block of queries follow each other.
+
+    Were they to come in another order, a query would only have several lists, of which
+    the final ranking takes the best rows.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                value = lambda name, kind: np.frombuffer(batch.column(name)[row].as_py(), kind)
-                width = batch.column("width")[row].as_py()
-                found = best_of_block(value("query_ids", np.int64),
-                                      value("queries", np.int64).reshape(-1, width),
-                                      value("ids", np.int64),
-                                      value("vectors", np.int64).reshape(-1, width), k)
-                yield pa.record_batch(dict(zip(("query_id", "vec_id", "score"), map(pa.array, found))))
+        asked, query_ids, found = None, None, NOTHING
+        rows = (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows))
+        for row in rows:
+            value = lambda name, kind: np.frombuffer(row.column(name)[0].as_py(), kind)
+            block, width = row.column("query_block")[0].as_py(), row.column("width")[0].as_py()
+            if block != asked:
+                if len(found[0]):
+                    yield _named(query_ids, found)
+                asked, query_ids, found = block, value("query_ids", np.int64), NOTHING
+            found = best_of_block(query_ids, value("queries", np.int64).reshape(-1, width), value("ids", np.int64),
+                                  value("vectors", np.int64).reshape(-1, width), k, found)
+        if len(found[0]):
+            yield _named(query_ids, found)
     return run
 
 
+def _named(query_ids: np.ndarray, found: Found) -> pa.RecordBatch:
+    q, ids, score = found
+    return pa.record_batch({"query_id": pa.array(query_ids[q]), "vec_id": pa.array(ids), "score": pa.array(score)})
+
+
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id",
           vector_col: str = "embedding", scale: int = 256) -> DataFrame:
     """The ``k`` rows with the highest inner product for every row that ``is_query`` selects.
@@ -150,11 +180,15 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_i
     queries = (rows.where("asks").select("id", "vector").distinct()
                .mapInArrow(_pack(QUERIES), block)
                .select("width", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")))
-    # Candidate blocks are dealt over parts, and each part gets every block of queries.
-    parts = max(1, -(-vectors.count() // CANDIDATES))
+    # Candidate blocks are dealt over parts, and each part gets every block of queries. There
+    # are no more parts than tasks, so copies of the queries don't grow with the candidates.
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = min(tasks, max(1, -(-vectors.count() // CANDIDATES)))
     candidates = candidates.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts)))
-    queries = queries.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<long>")))
-    found = (candidates.join(queries, ["part", "width"])
+    queries = (queries.withColumn("query_block", F.monotonically_increasing_id())
+               .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<long>"))))
+    # A merge join takes one block of queries through all candidates of its part, then the next.
+    found = (queries.join(candidates.hint("merge"), ["part", "width"])
              .mapInArrow(_search(k), "query_id long, vec_id long, score long")
              .groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
