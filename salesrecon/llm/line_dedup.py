@@ -17,12 +17,14 @@ row returns.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesrecon.llm.words import hash_strings, slices, text_index
@@ -38,20 +40,45 @@ HOLDER = "struct<unnamed:boolean,number:long>"
 
 
 class LineIndex:
-    """Levelled runs of ``line, holder`` rows under a folder in shared storage."""
+    """Levelled runs of ``line, holder`` rows under a folder in shared storage.
 
-    def __init__(self, folder: str):
-        self.folder, self.levels, self.written = folder, [], 0
+    After each batch a log names the runs in use, so the index can be opened again for
+    later batches. Runs of a batch that was stopped are in no log entry and are never read.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder, self.levels, self.batch = spark, folder, [], 0
+        try:
+            log = spark.read.schema("batch int, level int, run string").parquet(f"{folder}/log")
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return
+        newest = log.groupBy("batch").agg(F.collect_list(F.struct("level", "run"))).orderBy(F.desc("batch")).first()
+        if newest:
+            self.batch, runs = newest
+            self.levels = [[r["run"] for r in runs if r["level"] == level]
+                           for level in range(1 + max(r["level"] for r in runs))]
+
+    def _read(self, run: str) -> DataFrame:
+        return self.spark.read.schema(f"line long, holder {HOLDER}").parquet(f"{self.folder}/{run}")
 
     def runs(self) -> list[DataFrame]:
-        return [run for level in self.levels for run in level]
+        return [self._read(run) for level in self.levels for run in level]
 
-    def _write(self, rows: DataFrame) -> DataFrame:
-        self.written += 1
-        return materialize(rows.sortWithinPartitions("line"), f"{self.folder}/run-{self.written}")
+    def _write(self, rows: DataFrame) -> str:
+        run = f"run-{uuid.uuid4().hex}"
+        rows.sortWithinPartitions("line").write.mode("errorifexists").parquet(f"{self.folder}/{run}")
+        return run
+
+    def _log(self) -> None:
+        self.batch += 1
+        rows = [(self.batch, level, run) for level, runs in enumerate(self.levels) for run in runs]
+        (self.spark.createDataFrame(rows, "batch int, level int, run string")
+         .coalesce(1).write.mode("append").parquet(f"{self.folder}/log"))
 
     def add(self, lines: DataFrame) -> None:
-        """Add a batch of ``line, holder`` rows; its holders must be above all earlier ones."""
+        """Add a batch of ``line, holder`` rows; lines that an earlier batch holds stay with it."""
         fresh = lines.groupBy("line").agg(F.min("holder").alias("holder"))
         for run in self.runs():
             fresh = fresh.join(run.select("line"), "line", "left_anti")
@@ -61,10 +88,10 @@ class LineIndex:
                 self.levels.append([])
             self.levels[level].append(carried)
             if len(self.levels[level]) < FANOUT:
-                return
-            merged = self.levels[level][0]
+                return self._log()
+            merged = self._read(self.levels[level][0])
             for run in self.levels[level][1:]:
-                merged = merged.union(run)
+                merged = merged.union(self._read(run))
             carried, self.levels[level] = self._write(merged.repartition("line")), []
             level += 1
 
@@ -117,7 +144,7 @@ def _keep_lines(with_text: bool):
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          batches: int = 4, with_text: bool = False) -> DataFrame:
+                          batches: int = 4, with_text: bool = False, index_folder: str | None = None) -> DataFrame:
     """Per document, its lines and those it loses because a smaller ID has them already.
 
     Lines are the parts between ``\\n``; their key ignores A-Z case and ASCII white
@@ -128,6 +155,10 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     returned. Rows without an ID come after all others, in an order that depends on
     their texts; each is a document of its own, unless the whole text is the same. An
     empty table gives an empty result.
+
+    A corpus that grows keeps its index in ``index_folder``. Documents of earlier calls with
+    that folder then come before those of this one, whatever their IDs. A document that is
+    given again under its ID keeps the lines it held.
     """
     folder = run_dir(docs.sparkSession, "line-dedup")
     number, text = F.col(id_col).cast("long"), F.col(text_col).cast("string")
@@ -140,7 +171,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     shares = [i / batches for i in range(1, batches)]
     edges = sorted(set(lines.where(~unnamed).select(number.alias("number"))
                        .approxQuantile("number", shares, 0.01))) if shares else []
-    index = LineIndex(folder)
+    index = LineIndex(docs.sparkSession, index_folder or f"{folder}/index")
     for low, high in zip([None, *edges], [*edges, None]):
         inside = F.lit(True) if low is None else number > low
         index.add(lines.where(inside | unnamed if high is None else inside & (number <= high) & ~unnamed))

@@ -134,6 +134,20 @@ def test_lines(spark, corpus, batches):
     assert as_set(found, "doc_id", "n_lines", "n_dropped", "kept_sha256") == brute.lines(corpus)
 
 
+def test_line_index_is_opened_again_for_later_documents(spark, tmp_path):
+    corpus = sorted(build_corpus(3), key=lambda doc: doc[0])
+    found, columns = set(), ("doc_id", "n_lines", "n_dropped", "kept_sha256")
+    for start in range(0, len(corpus), 1 + len(corpus) // 3):
+        part = frame(spark, corpus[start:start + 1 + len(corpus) // 3])
+        found |= as_set(line_dedup.remove_repeated_lines(part, batches=2, index_folder=str(tmp_path)), *columns)
+    assert found == brute.lines(corpus)
+    # Given once more, documents keep the lines they held, and the index doesn't grow.
+    again = line_dedup.remove_repeated_lines(part, index_folder=str(tmp_path))
+    assert as_set(again, *columns) <= found
+    lines = line_dedup.LineIndex(spark, str(tmp_path)).first_holders()
+    assert lines.count() == lines.select("line").distinct().count()
+
+
 @pytest.mark.parametrize("batches", [1, 3])
 def test_rows_without_an_id_are_documents_of_their_own(spark, batches):
     rows = [(None, f"A shared line of text\nonly in row {i}") for i in range(20)]
