@@ -504,7 +504,9 @@ def _delivered_on(at: Column, days: list[date]) -> Column:
     """Is the delivery time ``at`` on one of ``days``? As ranges, which reach the Parquet scan."""
     found = F.lit(False)
     for day in days:
-        found |= at.isNull() if day == RAW_DAY else (at >= F.lit(day)) & (at < F.lit(day + timedelta(days=1)))
+        # A file without a delivery time counts to ``RAW_DAY`` and is on no other day.
+        found |= at.isNull() if day == RAW_DAY else (
+            at.isNotNull() & (at >= F.lit(day)) & (at < F.lit(day + timedelta(days=1))))
     return found
 
 

@@ -207,18 +207,20 @@ def test_retracted_day_stays_out_of_every_later_merge(spark, tmp_path):
 def test_retraction_on_a_branch_leaves_the_merge_and_its_partitions(spark, tmp_path):
     far = f"{ORDER_HEADER}\nW9,z@example.com,2026-08-20T10:00:00,SKU-1,1,5.00,web,ship\n"
     files = _files(spark).union(spark.createDataFrame(
-        [("far.csv", "online_orders", datetime(2026, 8, 21), far)], FILES_SCHEMA))
+        [("far.csv", "online_orders", datetime(2026, 8, 21), far),
+         ("untimed.csv", "online_orders", None, far.replace("W9", "W8"))], FILES_SCHEMA))
     source, branch = str(tmp_path / "merge"), str(tmp_path / "branch")
     before = ingest.merge_sales_deliveries(_raw(spark), files, source).collect()
     ingest.branch_merge(spark, source, branch)
     after = ingest.retract_days(_raw(spark), files, branch, date(2026, 8, 21)).collect()
     assert [r.sale_id for r in before if r not in after] == ["W9"] and len(after) == len(before) - 1
     assert_same_bag(ingest.merge_sales_deliveries(_raw(spark), files, source).collect(), before)
-    # No stored row had to be written again: the branch reads the merge's own partitions.
-    stored = spark.read.parquet(f"{branch}/manifest/*").where("table_name = 'online_orders'").collect()
-    assert stored and all(r.path.startswith(source) for r in stored)
+    # Other days were not written again: the branch reads the merge's own partitions.
+    last = spark.read.parquet(f"{branch}/ledger").orderBy(F.desc("batch_no")).first()["attempt"]
+    stored = spark.read.parquet(f"{branch}/manifest/{last}").where("table_name = 'online_orders'").collect()
+    assert {r.day for r in stored if not r.path.startswith(source)} == {"2026-08-20"} and len(stored) > 1
     changes = ingest.merge_changes(spark, source, branch)
     assert [(r.change, r.sale_id) for r in changes.collect()] == [("removed", "W9")]
-    # Only the day that lost its row is compared, and it has no partition left in the branch.
+    # Only days within a pickup window of the lost row are compared.
     assert {f.rsplit("/", 2)[1] for f in changes.inputFiles()} == {"_part=2026-08-20"}
     assert ingest.merge_changes(spark, source, source).count() == 0
