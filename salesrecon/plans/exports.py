@@ -11,13 +11,14 @@ refused before anything is written.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesrecon.functions.casts import format_decimal, format_iso
-from salesrecon.functions.csv_text import split_records
+from salesrecon.functions.csv_text import iter_records
 from salesrecon.plans import marts
 from salesrecon.session import run_dir
 
@@ -59,10 +60,13 @@ def export_csv(df: DataFrame, target: str, rows_per_file: int = 500_000) -> None
     df.write.mode("errorifexists").options(**CSV_OPTIONS).option("maxRecordsPerFile", rows_per_file).csv(target)
 
 
-def _data_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _data_records(batches: Iterator[pd.DataFrame], rows_per_frame: int = 10_000) -> Iterator[pd.DataFrame]:
+    """The records after each file's header, a few at a time: split, they take far more memory than as text."""
     for batch in batches:
-        fields = [record for text in batch["value"] for record in split_records(text)[1:]]
-        yield pd.DataFrame({"fields": fields}, dtype=object)
+        for text in batch["value"]:
+            records = islice(iter_records(text), 1, None)
+            while rows := list(islice(records, rows_per_frame)):
+                yield pd.DataFrame({"fields": rows}, dtype=object)
 
 
 def read_export(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:

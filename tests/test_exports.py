@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 from decimal import Decimal
 
+import pandas as pd
 import pytest
 
 from salesrecon.plans import exports
@@ -45,6 +46,13 @@ def test_files_hold_a_bounded_number_of_rows(spark, tmp_path):
     assert exports.read_export(spark, str(tmp_path / "out"), ["id"]).exceptAll(table).isEmpty()
 
 
+def test_a_file_is_read_a_few_records_at_a_time():
+    files = pd.DataFrame({"value": ["id\n" + "".join(f"{i}\n" for i in range(25)), "id\n", "id\nlast\n"]})
+    frames = [list(f["fields"]) for f in exports._data_records(iter([files]), rows_per_frame=10)]
+    assert [len(f) for f in frames] == [10, 10, 5, 1]
+    assert [r for f in frames for r in f] == [*([str(i)] for i in range(25)), ["last"]]
+
+
 def test_empty_export_is_refused(spark, tmp_path):
     empty = exports.sales_as_text(spark.createDataFrame([], SALES_SCHEMA))
     with pytest.raises(exports.EmptyExportError):
