@@ -53,7 +53,7 @@ def merged_lives(raw: DataFrame, records: DataFrame, feed: str) -> DataFrame:
     by_day = Window.partitionBy("_id").orderBy("_from")
     row = F.col("_row")
     named = (versions.where(F.col(cols[0]).isNotNull()).groupBy(F.col(cols[0]).alias("_id"), "_from")
-             .agg(F.max_by(F.struct(*cols), "_key").alias("_row"))
+             .agg(F.max("_key").getField("row").alias("_row"))
              .withColumn("_last", F.lag("_row").over(by_day))
              .where(F.col("_last").isNull() | ~row.eqNullSafe(F.col("_last")))
              .withColumn("_to", F.coalesce(F.lead("_from").over(by_day), F.lit(OPEN_END)))

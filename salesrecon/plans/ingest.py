@@ -35,9 +35,11 @@ from salesrecon.sources.tables import FEED_COLUMNS, read_feed, table_path, text_
 
 
 def keyed_versions(raw: DataFrame | None, records: DataFrame | None, feed: str) -> DataFrame:
-    """Raw rows and file records of one feed with a delivery-order key per row."""
+    """Raw rows and file records of one feed with a delivery-order key per row.
+
+    The key ends with the row itself, so the greatest key is all that is left of an ID.
+    """
     cols = FEED_COLUMNS[feed]
-    row_type = "struct<" + ",".join(f"{c}:string" for c in cols) + ">"
     parts = []
     if raw is not None:
         parts.append(raw.select(*cols, F.struct(F.lit(0).alias("src"),
@@ -51,7 +53,7 @@ def keyed_versions(raw: DataFrame | None, records: DataFrame | None, feed: str)
                                                     F.col("delivered_at").alias("at"),
                                                     F.col("file_name").alias("file"),
                                                     F.col("record_no").alias("rec"),
-                                                    F.lit(None).cast(row_type).alias("row")).alias("_key"),
+                                                    F.struct(*cols).alias("row")).alias("_key"),
                                     F.col("delivered_at").alias("_delivered_at")))
     out = parts[0]
     for part in parts[1:]:
@@ -72,7 +74,7 @@ def _latest_keyed(raw: DataFrame | None, records: DataFrame | None, feed: str) -
     cols = FEED_COLUMNS[feed]
     versions = keyed_versions(raw, records, feed)
     keyed = (versions.where(F.col(cols[0]).isNotNull()).groupBy(cols[0])
-             .agg(F.max_by(F.struct(*cols, _version()), F.col("_key")).alias("_v")).select("_v.*"))
+             .agg(F.max("_key").alias("_key")).select("_key.row.*", _version()))
     return keyed.unionByName(versions.where(F.col(cols[0]).isNull()).select(*cols, _version()))
 
 
@@ -107,7 +109,7 @@ def _installed_members(raw: DataFrame | None, records: DataFrame | None) -> Data
     versions = keyed_versions(raw, records, "loyalty_members").select(
         *cols, "_key", "_key.src", "_key.at", "_key.file")
     named = (versions.where(F.col("member_id").isNotNull()).groupBy("member_id", "src", "at", "file")
-             .agg(F.max_by(F.struct(*cols), F.col("_key")).alias("_v")).select("_v.*", "src", "at", "file"))
+             .agg(F.max("_key").alias("_key")).select("_key.row.*", "src", "at", "file"))
     return named.unionByName(versions.where(F.col("member_id").isNull()).drop("_key"))
 
 

@@ -224,3 +224,11 @@ def test_retraction_on_a_branch_leaves_the_merge_and_its_partitions(spark, tmp_p
     # Only days within a pickup window of the lost row are compared.
     assert {f.rsplit("/", 2)[1] for f in changes.inputFiles()} == {"_part=2026-08-20"}
     assert ingest.merge_changes(spark, source, source).count() == 0
+
+
+def test_a_version_travels_once(spark):
+    """The row is part of the key that orders the versions, so no second copy goes along."""
+    raw = spark.createDataFrame([("W1", *"abcdefg"), ("W1", *"bbcdefg")], text_schema("online_orders"))
+    latest = ingest.latest_versions(raw, None, "online_orders")
+    assert [tuple(r) for r in latest.collect()] == [("W1", *"bbcdefg")]
+    assert "max_by" not in latest._jdf.queryExecution().optimizedPlan().toString()
