@@ -43,63 +43,79 @@ NO_MATCH_HOURS = 24.0 * 30
 # and the sign it has in the 48-hour window and in the whole span.
 READINGS = [(-240, False, 0, -1), (-48, False, -1, 0), (0, True, 1, 0), (72, True, 0, 1)]
 HOUR = 3_600_000_000
+# Width of a time bucket: the whole span.
+SPAN = (240 + 72) * HOUR
 
 
 def _micros(ts: str) -> Column:
     return F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col(ts))
 
 
-def _running_counts(events: DataFrame, keys: list[str]) -> DataFrame:
-    """Each reading with the orders and pickups up to it and the nearest order on either side.
+def _reading(hours: int, place: int, inside: int, near: int) -> Column:
+    return F.struct(F.lit(hours * HOUR).cast("long").alias("shift"), F.lit(place).alias("place"),
+                    F.lit(inside).alias("inside"), F.lit(near).alias("near"))
 
-    Rows are ordered within one day of a key; what lies outside the day comes from one
-    summary row per key and day. A busy key is so spread over its days, and the work
-    follows the number of rows, not of pairs.
+
+def _events(orders: DataFrame, scans: DataFrame, keys: list[str], more: list[str]) -> DataFrame:
+    """Orders and readings of scans in time buckets of ``keys``, to be counted bucket by bucket.
+
+    A scan lies in its own bucket and an order in the two that hold all scans it is near.
+    Each row is shuffled once; the readings are added where the scan has arrived.
     """
-    day = [*keys, "day"]
-    up = Window.partitionBy(*day).orderBy("at", "place").rowsBetween(Window.unboundedPreceding, 0)
-    down = (Window.partitionBy(*day).orderBy(F.desc("at"), F.desc("place"))
-            .rowsBetween(Window.unboundedPreceding, 0))
-    past = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    future = Window.partitionBy(*keys).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
-    days = (events.groupBy(*day).agg(F.sum("order").alias("n"), F.sum("pickup").alias("p"),
-                                     F.max("ordered").alias("last"), F.min("ordered").alias("first"))
-            .select(*day, F.sum("n").over(past).alias("n_past"), F.sum("p").over(past).alias("p_past"),
-                    F.max("last").over(past).alias("last_past"), F.min("first").over(future).alias("first_next")))
-    total = lambda own, carried: F.sum(own).over(up) + F.coalesce(F.col(carried), F.lit(0))
-    return (events.join(days, day)
-            .withColumn("orders", total("order", "n_past")).withColumn("pickups", total("pickup", "p_past"))
-            .withColumn("before", F.coalesce(F.max("ordered").over(up), "last_past"))
-            .withColumn("after", F.coalesce(F.min("ordered").over(down), "first_next"))
-            .where("order = 0"))
-
-
-def _near(orders: DataFrame, scans: DataFrame, keys: list[str], prefix: str) -> DataFrame:
-    """Per scan ID: nearest signed lag in hours, and counts of orders in and around the window."""
-    readings = F.explode(F.array(*[
-        F.struct(F.lit(hours * HOUR).cast("long").alias("shift"), F.lit(2 if included else 0).alias("place"),
-                 F.lit(inside).alias("inside"), F.lit(near).alias("near"))
-        for hours, included, inside, near in READINGS]))
-    held = matching.eligible(orders, keys).select(
-        *keys, _micros("order_ts").alias("at"), F.lit(1).alias("place"), F.lit(1).alias("order"),
-        F.col("pickup").cast("int").alias("pickup"), _micros("order_ts").alias("ordered"))
-    asked = matching.eligible(scans, keys).select("txn_id", *keys, _micros("txn_ts").alias("at"), readings.alias("r"))
-    asked = asked.select("txn_id", *keys, (F.col("at") + F.col("r.shift")).alias("at"), "r.*",
-                         F.lit(0).alias("order"), F.lit(0).alias("pickup"))
-    events = held.unionByName(asked, allowMissingColumns=True).withColumn(
-        "day", F.floor(F.col("at") / F.lit(24 * HOUR)))
-    back = (F.col("at") - F.col("before")) / F.lit(HOUR)
-    ahead = (F.col("at") - F.col("after")) / F.lit(HOUR)
+    first = F.floor((_micros("order_ts") - F.lit(72 * HOUR)) / F.lit(SPAN))
+    held = orders.select(*keys, *more, _micros("order_ts").alias("ordered"), F.col("pickup").cast("int").alias("pickup"),
+                         F.explode(F.array(first, first + 1)).alias("bucket"))
+    asked = scans.select("txn_id", *keys, *more, _micros("txn_ts").alias("scanned"),
+                         F.floor(_micros("txn_ts") / F.lit(SPAN)).alias("bucket"))
+    rows = matching.eligible(held.unionByName(asked, allowMissingColumns=True), keys)
+    readings = F.array(*[_reading(hours, 2 if included else 0, inside, near)
+                         for hours, included, inside, near in READINGS])
+    return (rows.repartition(*keys, "bucket")
+            .withColumn("r", F.explode(F.when(F.col("ordered").isNull(), readings)
+                                       .otherwise(F.array(_reading(0, 1, 0, 0)))))
+            .select("*", "r.*", (F.coalesce("ordered", "scanned") + F.col("r.shift")).alias("at")).drop("r"))
+
+
+def _with_counts(events: DataFrame, keys: list[str], prefix: str) -> DataFrame:
+    """Each event with the orders and pickups of its keys up to it, and the signed lag to the nearest order."""
+    up = (Window.partitionBy(*keys, "bucket").orderBy("at", "place")
+          .rowsBetween(Window.unboundedPreceding, 0))
+    by = ", ".join(f"`{k}`" for k in [*keys, "bucket"])
+    following = F.expr(f"lead(ordered) IGNORE NULLS OVER (PARTITION BY {by} ORDER BY at, place)")
+    counted = events.select("*", F.count("ordered").over(up).alias(f"{prefix}_orders"),
+                            F.coalesce(F.sum("pickup").over(up), F.lit(0)).alias(f"{prefix}_pickups"),
+                            F.max("ordered").over(up).alias("_before"), following.alias("_after"))
+    back = (F.col("at") - F.col("_before")) / F.lit(HOUR)
+    ahead = (F.col("at") - F.col("_after")) / F.lit(HOUR)
     lag = F.when((back <= 240) & (F.coalesce(ahead < -72, F.lit(True)) | (back <= -ahead)), back
                  ).when(ahead >= -72, ahead)
-    inside, near = F.col("inside"), F.col("near")
-    found = _running_counts(events, keys).withColumn("_lag", F.when(F.col("shift") == 0, lag))
-    return (found.groupBy("txn_id").agg(
-        F.min_by("_lag", F.abs("_lag")).alias(f"{prefix}_nearest"),
-        F.sum(inside * F.col("pickups")).alias(f"{prefix}_pickups_in_window"),
-        F.sum(inside * F.col("orders")).alias(f"{prefix}_orders_in_window"),
-        F.sum((near - inside) * F.col("pickups")).alias(f"{prefix}_pickups_near"),
-        F.sum(near * F.col("orders")).alias(f"{prefix}_orders_near")))
+    return counted.withColumn(f"{prefix}_lag", F.when(F.col("shift") == 0, lag)).drop("_before", "_after")
+
+
+def _near(orders: DataFrame, scans: DataFrame, keys: list[str], prefix: str,
+          finer: dict[str, list[str]] | None = None) -> DataFrame:
+    """Per scan ID: nearest signed lag in hours, and counts of orders in and around the window.
+
+    ``finer`` names further prefixes with the keys they have besides ``keys``. Rows that agree on
+    those lie together already, so all prefixes are counted after the same shuffle.
+    """
+    kinds = {prefix: []} | (finer or {})
+    found = _events(orders, scans, keys, sorted({k for more in kinds.values() for k in more}))
+    for name, more in kinds.items():
+        found = _with_counts(found, [*keys, *more], name)
+    inside, near, totals = F.col("inside"), F.col("near"), []
+    for name, more in kinds.items():
+        # A NULL key matches nothing.
+        complete = F.lit(True)
+        for key in more:
+            complete = complete & F.col(key).isNotNull()
+        lag, pickups, held = (F.when(complete, F.col(f"{name}_{n}")) for n in ("lag", "pickups", "orders"))
+        totals += [F.min_by(lag, F.abs(lag)).alias(f"{name}_nearest"),
+                   F.sum(inside * pickups).alias(f"{name}_pickups_in_window"),
+                   F.sum(inside * held).alias(f"{name}_orders_in_window"),
+                   F.sum((near - inside) * pickups).alias(f"{name}_pickups_near"),
+                   F.sum(near * held).alias(f"{name}_orders_near")]
+    return found.where("ordered is null").groupBy("txn_id").agg(*totals)
 
 
 FEATURES = ["exact_found", "exact_nearest", "exact_in_window", "exact_pickups_in_window",
@@ -113,13 +129,11 @@ def scan_features(orders: DataFrame, scans: DataFrame) -> DataFrame:
     o = orders.where(F.col("order_id").isNotNull() & F.col("order_ts").isNotNull()).withColumn(
         "pickup", F.coalesce(F.col("fulfillment_type") == "pickup", F.lit(False)))
     s = scans.where(F.col("txn_id").isNotNull() & F.col("txn_ts").isNotNull())
-    exact = _near(o, s, marts.MATCH_KEYS, "exact")
-    loose_o = o.withColumn("loose_email", F.trim("customer_email"))
-    loose_s = s.withColumn("loose_email", F.trim("customer_email"))
-    loose = _near(loose_o, loose_s, ["loose_email", "sku"], "loose")
+    o, s = (rows.withColumn("loose_email", F.trim("customer_email")) for rows in (o, s))
+    near = _near(o, s, ["loose_email", "sku"], "loose", {"exact": ["customer_email", "quantity", "unit_price"]})
     matched = marts.matched_ids_of(orders, scans).withColumn("matched", F.lit(1.0))
     ids = scans.where(F.col("txn_id").isNotNull()).select("txn_id").distinct()
-    feats = ids.join(exact, "txn_id", "left").join(loose, "txn_id", "left").join(matched, "txn_id", "left")
+    feats = ids.join(near, "txn_id", "left").join(matched, "txn_id", "left")
     cols = [F.col("txn_id")]
     for prefix in ("exact", "loose"):
         nearest = F.col(f"{prefix}_nearest")

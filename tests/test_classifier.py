@@ -35,6 +35,19 @@ def test_features_equal_counted_pairs(spark):
         assert (nearest is None) == (not lags) and (not lags or abs(nearest) == min(abs(lag) for lag, _ in lags))
 
 
+def test_orders_and_scans_are_shuffled_once_for_their_counts(spark):
+    orders = spark.createDataFrame([("a", "b", datetime(2026, 3, 1), True)],
+                                   "k string, m string, order_ts timestamp_ntz, pickup boolean")
+    scans = spark.createDataFrame([("P1", "a", "b", datetime(2026, 3, 2)), ("P2", "a", None, datetime(2026, 3, 2))],
+                                  "txn_id string, k string, m string, txn_ts timestamp_ntz")
+    near = classifier._near(orders, scans, ["k"], "x", {"y": ["m"]})
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    # One shuffle for both kinds of counts, one to add them up per scan ID.
+    assert plan.count("Exchange hashpartitioning") == 2
+    got = {r["txn_id"]: (r["x_orders_in_window"], r["y_orders_in_window"]) for r in near.collect()}
+    assert got == {"P1": (1, 1), "P2": (1, None)}
+
+
 def test_held_out_auc_and_coverage(spark):
     data_dir = os.path.join(data_root(), "sf0.01")
     scored, labelled = classifier.train_and_score(spark, data_dir)
