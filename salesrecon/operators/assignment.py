@@ -22,7 +22,7 @@ from collections import deque
 from datetime import timedelta
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesrecon.functions.casts import seconds_between
@@ -66,11 +66,37 @@ def _sweep(window: timedelta):
 SWEPT_COLUMNS = ["key", "bucket", "incoming", "own", "kind", "id", "ts"]
 
 
+def _bucket(ts: str, window: timedelta) -> Column:
+    """Number of the time bucket, one window wide, that holds ``ts``."""
+    since = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col(ts))
+    return F.floor(since / F.lit(max(1, int(window / timedelta(microseconds=1)))))
+
+
+def pairable_events(left: DataFrame, right: DataFrame, keys: list[str], lside: Side, rside: Side,
+                    window: timedelta) -> DataFrame:
+    """The distinct orders (kind 0) and scans (kind 1) that have one of the other kind within reach.
+
+    That is one of the same key in the order's bucket or the next. Most rows have none and
+    could never be paired, so they are shuffled this once and no sweep sees them.
+    """
+    sides = []
+    for kind, (df, side) in enumerate(((left, lside), (right, rside))):
+        bucket = _bucket(side.ts, window)
+        reach = F.array(bucket, bucket + 1) if kind == 0 else F.array(bucket)
+        sides.append(eligible(df, [side.id, side.ts, *keys]).select(
+            *keys, F.lit(kind).alias("_kind"), F.col(side.id).alias("_id"), F.col(side.ts).alias("_ts"),
+            F.explode(reach).alias("_bucket")))
+    place = Window.partitionBy(*keys, "_bucket")
+    return (sides[0].unionByName(sides[1])
+            .withColumn("_first", F.min("_kind").over(place)).withColumn("_last", F.max("_kind").over(place))
+            .where("_first < _last")
+            .select(F.col("_kind").alias("kind"), F.col("_id").alias("id"), F.col("_ts").alias("ts"),
+                    F.to_json(F.struct(*keys)).alias("key")).distinct())
+
+
 def _swept_pairs(events: DataFrame, window: timedelta, folder: str) -> DataFrame:
     """The pairs of one sweep over every key; ``folder`` takes what the steps store."""
-    width = max(1, int(window / timedelta(microseconds=1)))
-    since = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col("ts"))
-    rows = events.withColumn("bucket", F.floor(since / F.lit(width))).withColumn("own", F.lit(True))
+    rows = events.withColumn("bucket", _bucket("ts", window)).withColumn("own", F.lit(True))
     before = rows.where("kind = 0").withColumn("bucket", F.col("bucket") + 1).withColumn("own", F.lit(False))
     place = ["key", "bucket"]
     # Per bucket: its orders, those left open at its end, and the guess and step it was last swept with.
@@ -118,13 +144,7 @@ def max_window_assignment(left: DataFrame, right: DataFrame, keys: list[str], ls
     short of the maximum; without them, one sweep reaches it.
     """
     folder = run_dir(left.sparkSession, "assignment")
-    key = F.to_json(F.struct(*keys)).alias("key")
-    events = (eligible(left, [lside.id, lside.ts, *keys])
-              .select(F.lit(0).alias("kind"), F.col(lside.id).alias("id"), F.col(lside.ts).alias("ts"), key)
-              .unionByName(eligible(right, [rside.id, rside.ts, *keys])
-                           .select(F.lit(1).alias("kind"), F.col(rside.id).alias("id"),
-                                   F.col(rside.ts).alias("ts"), key))
-              .distinct())
+    events = pairable_events(left, right, keys, lside, rside, window)
     events = materialize(events, f"{folder}/events")
     accepted, step = None, 0
     while True:

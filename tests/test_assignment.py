@@ -9,7 +9,8 @@ from decimal import Decimal
 import pytest
 from test_matching import ORDER_SCHEMA, SCAN_SCHEMA, WINDOW, brute_force_pairs, random_feeds
 
-from salesrecon.plans import diagnostics
+from salesrecon.operators import assignment
+from salesrecon.plans import diagnostics, marts
 
 
 def max_matching_size(orders, scans, window=WINDOW) -> int:
@@ -105,3 +106,13 @@ def test_rows_that_lose_a_repeated_id_are_paired_again(spark):
     pairs = diagnostics.max_pickup_assignment_of(
         *(spark.createDataFrame(side, schema) for side, schema in zip(rows, (ORDER_SCHEMA, SCAN_SCHEMA))))
     assert {(p.order_id, p.txn_id) for p in pairs.collect()} == {("W1", "P2"), ("W2", "P1")}
+
+
+def test_only_rows_within_reach_of_the_other_kind_are_swept(spark):
+    at = lambda day: datetime(2026, 3, day)
+    orders = spark.createDataFrame([("W1", "a", at(2)), ("W1", "a", at(2)), ("W2", "b", at(2)), ("W3", "c", at(2))],
+                                   "order_id string, k string, order_ts timestamp_ntz")
+    scans = spark.createDataFrame([("P1", "a", at(4)), ("P2", "a", at(20)), ("P3", "c", at(9)), ("P4", "d", at(2))],
+                                  "txn_id string, k string, txn_ts timestamp_ntz")
+    events = assignment.pairable_events(orders, scans, ["k"], marts.ORDER_SIDE, marts.SCAN_SIDE, WINDOW)
+    assert sorted(r["id"] for r in events.collect()) == ["P1", "W1"]
