@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from salesrecon.operators import matching
 from salesrecon.plans import marts, staging
-from salesrecon.session import checkpoint_dir
+from salesrecon.session import checkpoint_dir, materialize, run_dir
 from salesrecon.sources.tables import read_table
 
 TRAIN_CUTOFF = date(2026, 8, 1)
@@ -191,8 +191,10 @@ def holdout_auc(labelled: DataFrame) -> float:
 def copy_classifier_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out area under the ROC curve of the copy score, with the label counts."""
     _, labelled = train_and_score(spark, data_dir)
-    auc = holdout_auc(labelled)
-    held_out = labelled.where(F.col("audited_on") >= F.lit(TRAIN_CUTOFF))
+    # Stored, so that scans are scored once for the curve and the counts.
+    held_out = materialize(labelled.where(F.col("audited_on") >= F.lit(TRAIN_CUTOFF)),
+                           f"{run_dir(spark, 'copy_classifier')}/held_out")
+    auc = holdout_auc(held_out)
     return held_out.agg(F.count(F.lit(1)).alias("held_out_labels"),
                         F.count_if(F.col("label") == 1).alias("held_out_copies")).select(
         F.lit(auc).alias("area_under_roc"), "held_out_labels", "held_out_copies")

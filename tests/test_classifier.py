@@ -60,3 +60,10 @@ def test_held_out_auc_and_coverage(spark):
     assert 0.0 <= bounds[0] and bounds[1] <= 1.0
     again, _ = classifier.train_and_score(spark, data_dir)
     assert scored.exceptAll(again).count() == 0
+
+
+def test_holdout_report_reads_stored_scores(spark):
+    report = classifier.copy_classifier_holdout(spark, os.path.join(data_root(), "sf0.01"))
+    assert report.inputFiles() and all("/held_out/" in file for file in report.inputFiles())
+    row = report.first()
+    assert row["area_under_roc"] >= 0.95 and 0 < row["held_out_copies"] < row["held_out_labels"]
