@@ -27,11 +27,12 @@ from pyspark.sql import types as T
 
 from salesrecon.functions.casts import parse_timestamp
 from salesrecon.operators import quality
+from salesrecon.operators.conform import ColumnSpec, conform
 from salesrecon.plans import checks, marts, staging
 from salesrecon.session import lasting_dir, materialize, run_dir
 from salesrecon.sources import deliveries
 from salesrecon.sources.published import publish, run_folder
-from salesrecon.sources.tables import FEED_COLUMNS, read_feed, table_path, text_schema
+from salesrecon.sources.tables import FEED_COLUMNS, read_feed, table_path
 
 
 def keyed_versions(raw: DataFrame | None, records: DataFrame | None, feed: str) -> DataFrame:
@@ -78,6 +79,26 @@ def _latest_keyed(raw: DataFrame | None, records: DataFrame | None, feed: str) -
     return keyed.unionByName(versions.where(F.col(cols[0]).isNull()).select(*cols, _version()))
 
 
+# Up to this many repeated IDs are sent to the rows; with more, the rows are grouped by ID.
+REPEATED_IDS = 1_000_000
+
+
+def _latest_raw(raw: DataFrame, feed: str, folder: str) -> DataFrame:
+    """``_latest_keyed`` of a raw table, which repeats few IDs: rows of all others stay where they are.
+
+    ``folder`` takes the repeated IDs.
+    """
+    id_col = FEED_COLUMNS[feed][0]
+    repeated = materialize(raw.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(F.count("*").alias("n"))
+                           .where("n > 1").select(id_col), folder)
+    if repeated.count() > REPEATED_IDS:
+        return _latest_keyed(raw, None, feed)
+    repeated = F.broadcast(repeated)
+    single = keyed_versions(raw.join(repeated, id_col, "left_anti"), None, feed)
+    return single.select(*FEED_COLUMNS[feed], _version()).unionByName(
+        _latest_keyed(raw.join(repeated, id_col, "left_semi"), None, feed))
+
+
 def latest_versions(raw: DataFrame | None, records: DataFrame | None, feed: str) -> DataFrame:
     """The surviving raw text row per ID of one feed, plus every NULL-ID row."""
     return _latest_keyed(raw, records, feed).select(*FEED_COLUMNS[feed])
@@ -232,8 +253,8 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SALES_MERGE_FEEDS = ("online_orders", "pos_transactions")
-# Raw text column holding the event time of each merged feed.
-EVENT_TEXT = {"online_orders": "order_timestamp", "pos_transactions": "txn_datetime"}
+# Typed column holding the event time of each merged feed.
+EVENT_TIME = {"online_orders": marts.ORDER_SIDE.ts, "pos_transactions": marts.SCAN_SIDE.ts}
 SALES_TABLE = "fct_sales"
 # The manifest's name for the parsed records of each batch.
 RECORDS = "records"
@@ -253,21 +274,40 @@ def _day_key(ts) -> F.Column:
     return F.coalesce(F.date_format(ts, "yyyy-MM-dd"), F.lit(NO_DAY))
 
 
-def _with_event_day(rows: DataFrame, feed: str) -> DataFrame:
-    return rows.select(*FEED_COLUMNS[feed], "_version",
-                       _day_key(parse_timestamp(F.col(EVENT_TEXT[feed]))[0]).alias("_day"))
+def _typed_versions(rows: DataFrame, feed: str) -> DataFrame:
+    """Surviving raw versions as the state keeps them: typed once, for every later batch.
+
+    Versions that don't cast are kept too, without ``_casts``: they replace earlier ones all the same.
+    """
+    specs = [*staging.SPECS[feed], ColumnSpec("_version", "_version")]
+    return conform(rows, specs, FEED_COLUMNS[feed]).select(
+        *[s.name for s in specs], F.col("failed_column").isNull().alias("_casts"),
+        _day_key(F.col(EVENT_TIME[feed])).alias("_day"))
+
+
+_TYPES = {"text": T.StringType(), "lower": T.StringType(), "timestamp": T.TimestampNTZType(),
+          "int": T.IntegerType(), "decimal": T.DecimalType(18, 2)}
 
 
 def _state_schema(feed: str) -> T.StructType:
     version = (T.StructType().add("src", T.IntegerType()).add("at", T.TimestampNTZType())
                .add("file", T.StringType()).add("rec", T.LongType()))
-    return text_schema(feed).add("_version", version).add("_day", T.StringType())
+    typed = T.StructType([T.StructField(s.name, _TYPES[s.kind]) for s in staging.SPECS[feed]])
+    return typed.add("_version", version).add("_casts", T.BooleanType()).add("_day", T.StringType())
 
 
-def _sales_of_state(orders: DataFrame, scans: DataFrame) -> DataFrame:
-    sales = marts.sales_of(staging.stage_orders(orders.select(*FEED_COLUMNS["online_orders"])),
-                           staging.stage_scans(scans.select(*FEED_COLUMNS["pos_transactions"])))
-    return sales.withColumn("_day", _day_key(F.col("sale_ts")))
+def _sales_of_state(orders: DataFrame, scans: DataFrame, days: set[str] | None = None) -> DataFrame:
+    """The sales of the stored versions, by day; only those on ``days`` if given.
+
+    The state lies by day already and so do its online sales. Only scans are gathered again.
+    """
+    orders, scans = orders.where("_casts"), scans.where("_casts")
+    online = marts.online_sales(orders)
+    tills = marts.pos_sales(scans.drop("_version", "_casts", "_day"), marts.matched_ids_of(orders, scans))
+    online, tills = (sales.withColumn("_day", _day_key(F.col("sale_ts"))) for sales in (online, tills))
+    if days is not None:
+        online, tills = (sales.where(F.col("_day").isin(sorted(days))) for sales in (online, tills))
+    return online.unionByName(_gathered(tills))
 
 
 def _reaches(spark: SparkSession, days: set[str], near: int, far: int) -> tuple[set[str], set[str]]:
@@ -325,14 +365,18 @@ class _Manifest:
         return _Manifest({(r["table_name"], r["day"]): r["path"] for r in spark.read.parquet(path).collect()})
 
 
+def _gathered(df: DataFrame) -> DataFrame:
+    """``df`` with its rows gathered by day, so that a day gets a few files of even size, not one from every task."""
+    return df.hint("rebalance", F.col("_day"))
+
+
 def _write_days(df: DataFrame, folder: str) -> dict[str, str]:
     """Write ``df`` partitioned by its day key under ``folder``; the folder of each day written.
 
-    Rows are gathered by day first, so that a day gets a few files of even size, not one
-    from every task. The written days are read off the file listing, so no job rereads the data.
+    The written days are read off the file listing, so no job rereads the data.
     Day keys are ISO dates or the no-day key, which need no escaping in paths.
     """
-    (df.withColumn("_part", F.col("_day")).hint("rebalance", F.col("_part"))
+    (df.withColumn("_part", F.col("_day"))
      .write.mode("errorifexists").partitionBy("_part").parquet(folder))
     schema = T.StructType([*df.schema.fields, T.StructField("_part", T.StringType())])
     files = df.sparkSession.read.schema(schema).parquet(folder).inputFiles()
@@ -349,8 +393,8 @@ def _first_batch(spark: SparkSession, raw: dict[str, DataFrame], target: str, at
     """Batch 0: the surviving raw versions and the sales table built from them, stored by day."""
     manifest = _Manifest({})
     for feed in SALES_MERGE_FEEDS:
-        written = _write_days(_with_event_day(_latest_keyed(raw[feed], None, feed), feed),
-                              os.path.join(target, "state", attempt, feed))
+        latest = _latest_raw(raw[feed], feed, os.path.join(target, "repeated", attempt, feed))
+        written = _write_days(_gathered(_typed_versions(latest, feed)), os.path.join(target, "state", attempt, feed))
         manifest = manifest.replace(feed, set(), written)
     state = {f: manifest.read(spark, f, _state_schema(f)) for f in SALES_MERGE_FEEDS}
     sales = _sales_of_state(state["online_orders"], state["pos_transactions"])
@@ -372,7 +416,7 @@ def _next_batch(spark: SparkSession, manifest: _Manifest, records: dict[str, Dat
     for feed in SALES_MERGE_FEEDS:
         id_col = FEED_COLUMNS[feed][0]
         schema = _state_schema(feed)
-        newest = _with_event_day(_latest_keyed(None, records[feed], feed), feed)
+        newest = _typed_versions(_latest_keyed(None, records[feed], feed), feed)
         if late:
             stored = manifest.read(spark, feed, schema).select(
                 F.col(id_col).alias("_id"), F.col("_version").alias("_stored"))
@@ -387,7 +431,7 @@ def _next_batch(spark: SparkSession, manifest: _Manifest, records: dict[str, Dat
         touched = manifest.read(spark, feed, schema, days)
         kept = touched.where(F.col(id_col).isNotNull()).join(ids, id_col, "left_anti").select(*schema.names)
         rows = kept.unionByName(touched.where(F.col(id_col).isNull())).unionByName(newest)
-        manifest = manifest.replace(feed, days, _write_days(rows, os.path.join(target, "state", attempt, feed)))
+        manifest = manifest.replace(feed, days, _write_days(_gathered(rows), os.path.join(target, "state", attempt, feed)))
         changed |= days
     return _refresh_sales(spark, manifest, changed, target, attempt)
 
@@ -402,8 +446,7 @@ def _refresh_sales(spark: SparkSession, manifest: _Manifest, changed: set[str],
     if not affected:
         return manifest
     state = {f: manifest.read(spark, f, _state_schema(f), context) for f in SALES_MERGE_FEEDS}
-    sales = (_sales_of_state(state["online_orders"], state["pos_transactions"])
-             .where(F.col("_day").isin(sorted(affected))))
+    sales = _sales_of_state(state["online_orders"], state["pos_transactions"], affected)
     return manifest.replace(SALES_TABLE, affected, _write_days(sales, os.path.join(target, "sales", attempt)))
 
 
@@ -496,10 +539,15 @@ def _retracted_days(ledger: DataFrame) -> list[date]:
     return [r["retracted"] for r in ledger.where("retracted is not null").select("retracted").distinct().collect()]
 
 
+def _merge_dir(spark: SparkSession, job: str, data_dir: str, *inputs: str) -> str:
+    """Where ``job`` keeps its merge until the raw tables, ``inputs`` or the staging rules change."""
+    names = (*SALES_MERGE_FEEDS, *inputs)
+    return lasting_dir(spark, f"{job}-{staging.RULES_VERSION}", data_dir, *[table_path(data_dir, n) for n in names])
+
+
 def incremental_sales_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales table after merging every delivery day by upsert on ID, resumably."""
-    raw = [table_path(data_dir, feed) for feed in SALES_MERGE_FEEDS]
-    return run_sales_merge(spark, data_dir, lasting_dir(spark, "sales_merge", data_dir, *raw))
+    return run_sales_merge(spark, data_dir, _merge_dir(spark, "sales_merge", data_dir))
 
 
 def _delivered_on(at: Column, days: list[date]) -> Column:
@@ -527,11 +575,11 @@ def _without_days(spark: SparkSession, manifest: _Manifest, raw: dict[str, DataF
         parsed = spark.read.parquet(*[manifest.parts[RECORDS, batch] for batch in sorted(manifest.days(RECORDS))])
         records = deliveries.feed_records(parsed, feed).where(~delivery_day().isin(out))
         back = _latest_keyed(raw[feed].join(taken, id_col, "left_semi"), records.join(taken, id_col, "left_semi"), feed)
-        back = materialize(_with_event_day(back, feed), os.path.join(target, "restored", attempt, feed))
+        back = materialize(_typed_versions(back, feed), os.path.join(target, "restored", attempt, feed))
         days = {r["_day"] for r in taken.select("_day").union(back.select("_day")).distinct().collect()}
         if days:
             rows = manifest.read(spark, feed, schema, days).where(~bad).unionByName(back)
-            manifest = manifest.replace(feed, days, _write_days(rows, os.path.join(target, "state", attempt, feed)))
+            manifest = manifest.replace(feed, days, _write_days(_gathered(rows), os.path.join(target, "state", attempt, feed)))
             changed |= days
     return _refresh_sales(spark, manifest, changed, target, attempt)
 
@@ -595,8 +643,7 @@ def retract_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     The day leaves a branch of the merge, so the merged table that other jobs read keeps it
     until someone retracts it there.
     """
-    paths = [table_path(data_dir, feed) for feed in SALES_MERGE_FEEDS]
-    merge, branch = (lasting_dir(spark, job, data_dir, *paths) for job in ("sales_merge", "sales_retraction"))
+    merge, branch = (_merge_dir(spark, job, data_dir) for job in ("sales_merge", "sales_retraction"))
     run_sales_merge(spark, data_dir, merge)
     branch_merge(spark, merge, branch)
     raw = {f: read_feed(spark, data_dir, f) for f in SALES_MERGE_FEEDS}

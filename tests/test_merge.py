@@ -232,3 +232,25 @@ def test_a_version_travels_once(spark):
     latest = ingest.latest_versions(raw, None, "online_orders")
     assert [tuple(r) for r in latest.collect()] == [("W1", *"bbcdefg")]
     assert "max_by" not in latest._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_stored_versions_are_typed_once(spark, tmp_path):
+    raw = _raw(spark)
+    # Made up: W2's last version has no valid quantity, yet it replaces the one before.
+    bad = ORDER_HEADER + "\nW2,b@example.com,2026-07-01T11:00:00,SKU-2,many,7.50,app,ship\n"
+    files = spark.createDataFrame([("o.csv", "online_orders", datetime(2026, 7, 2, 20), bad)], FILES_SCHEMA)
+    sales = ingest.merge_sales_deliveries(raw, files, str(tmp_path))
+    assert_same_bag(sales.select("sale_id", "quantity").collect(), [("W1", 1), (None, 1)])
+    state = spark.createDataFrame([], ingest._state_schema("online_orders"))
+    again = ingest._sales_of_state(state, spark.createDataFrame([], ingest._state_schema("pos_transactions")))
+    assert "regexp" not in again._jdf.queryExecution().analyzed().toString()
+
+
+@pytest.mark.parametrize("limit", [0, 10])
+def test_repeated_raw_ids_keep_their_greatest_row(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(ingest, "REPEATED_IDS", limit)
+    raw = _raw(spark)["online_orders"]
+    latest = ingest._latest_raw(raw, "online_orders", str(tmp_path / "repeated"))
+    assert_same_bag(latest.select("order_id", "order_timestamp").collect(), [
+        ("W1", "2026-07-01T10:00:00"), ("W2", "2026-07-01T11:00:00"), (None, "2026-07-01T12:00:00")])
+    assert latest.select("_version.src").distinct().collect() == [(0,)]
