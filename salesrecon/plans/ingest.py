@@ -501,16 +501,30 @@ def merge_sales_deliveries(raw: dict[str, DataFrame], feed_files: DataFrame, tar
         first, final = days[start], days[min(start + days_per_batch, len(days)) - 1]
         batch = pending.where(delivery_day().between(F.lit(first), F.lit(final)))
         batch_no += 1
-        attempt = uuid.uuid4().hex
-        # The batch's files are parsed once; every step of the batch reads the stored records.
-        folder = os.path.join(target, "records", attempt)
-        parsed = materialize(deliveries.parse_deliveries(batch).where(F.col("record_no") > 0), folder)
-        records = {f: deliveries.feed_records(parsed, f) for f in SALES_MERGE_FEEDS}
-        manifest = _next_batch(spark, manifest, records, target, attempt,
-                               late=applied is not None and first <= applied)
-        manifest = manifest.replace(RECORDS, set(), {attempt: folder})
-        manifest.save(spark, os.path.join(target, "manifest", attempt))
-        _commit(ledger_path, batch.select("file_name"), batch_no, attempt)
+        manifest = _apply(manifest, deliveries.parse_deliveries(batch).where(F.col("record_no") > 0),
+                          batch.select("file_name"), batch_no, target, late=applied is not None and first <= applied)
+    return manifest.read(spark, SALES_TABLE, _sales_schema(spark)).drop("_day")
+
+
+def _apply(manifest: _Manifest, parsed: DataFrame, names: DataFrame, batch_no: int, target: str,
+           late: bool) -> _Manifest:
+    """Merge the ``parsed`` records of the files ``names`` as one batch and enter it in the ledger."""
+    spark, attempt = parsed.sparkSession, uuid.uuid4().hex
+    # The batch's files are parsed once; every step of the batch reads the stored records.
+    folder = os.path.join(target, "records", attempt)
+    parsed = materialize(parsed, folder)
+    records = {f: deliveries.feed_records(parsed, f) for f in SALES_MERGE_FEEDS}
+    manifest = _next_batch(spark, manifest, records, target, attempt, late).replace(RECORDS, set(), {attempt: folder})
+    manifest.save(spark, os.path.join(target, "manifest", attempt))
+    _commit(os.path.join(target, "ledger"), names, batch_no, attempt)
+    return manifest
+
+
+def merge_late_records(parsed: DataFrame, target: str) -> DataFrame:
+    """Merge ``parsed`` records under ``target``, each at its file's place in delivery order; the sales table."""
+    spark = parsed.sparkSession
+    batch_no, manifest = _last_batch(spark, target, _read_ledger(spark, os.path.join(target, "ledger")))
+    manifest = _apply(manifest, parsed, parsed.select("file_name").distinct(), batch_no + 1, target, late=True)
     return manifest.read(spark, SALES_TABLE, _sales_schema(spark)).drop("_day")
 
 
@@ -539,7 +553,7 @@ def _retracted_days(ledger: DataFrame) -> list[date]:
     return [r["retracted"] for r in ledger.where("retracted is not null").select("retracted").distinct().collect()]
 
 
-def _merge_dir(spark: SparkSession, job: str, data_dir: str, *inputs: str) -> str:
+def merge_dir(spark: SparkSession, job: str, data_dir: str, *inputs: str) -> str:
     """Where ``job`` keeps its merge until the raw tables, ``inputs`` or the staging rules change."""
     names = (*SALES_MERGE_FEEDS, *inputs)
     return lasting_dir(spark, f"{job}-{staging.RULES_VERSION}", data_dir, *[table_path(data_dir, n) for n in names])
@@ -547,7 +561,7 @@ def _merge_dir(spark: SparkSession, job: str, data_dir: str, *inputs: str) -> st
 
 def incremental_sales_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales table after merging every delivery day by upsert on ID, resumably."""
-    return run_sales_merge(spark, data_dir, _merge_dir(spark, "sales_merge", data_dir))
+    return run_sales_merge(spark, data_dir, merge_dir(spark, "sales_merge", data_dir))
 
 
 def _delivered_on(at: Column, days: list[date]) -> Column:
@@ -643,7 +657,7 @@ def retract_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     The day leaves a branch of the merge, so the merged table that other jobs read keeps it
     until someone retracts it there.
     """
-    merge, branch = (_merge_dir(spark, job, data_dir) for job in ("sales_merge", "sales_retraction"))
+    merge, branch = (merge_dir(spark, job, data_dir) for job in ("sales_merge", "sales_retraction"))
     run_sales_merge(spark, data_dir, merge)
     branch_merge(spark, merge, branch)
     raw = {f: read_feed(spark, data_dir, f) for f in SALES_MERGE_FEEDS}

@@ -15,11 +15,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesrecon.plans import ingest, marts, staging
-from salesrecon.session import lasting_dir, materialize
+from salesrecon.plans import ingest
+from salesrecon.session import materialize
 from salesrecon.sources import deliveries
-from salesrecon.sources.published import publish, published_table, run_folder
-from salesrecon.sources.tables import FEED_COLUMNS, read_feed, table_path
+from salesrecon.sources.published import publish, published_folder, run_folder
+from salesrecon.sources.tables import FEED_COLUMNS, read_feed
 
 ID_PREFIX = {"online_orders": "WEB-", "pos_transactions": "POS-"}
 
@@ -44,32 +44,35 @@ def judge_rejected(parsed: DataFrame) -> DataFrame:
 def recover_files(raw: dict[str, DataFrame], feed_files: DataFrame, target: str) -> DataFrame:
     """The merged sales table with the usable records of rejected files, written under ``target``.
 
-    ``target/unusable`` holds the records that stay out, with file, position and reason.
+    ``target`` is new or a branch of a merge. The records are one more batch, so only the days
+    that they touch are written again. ``target/unusable`` holds those that stay out, with
+    file, position and reason.
     """
-    parsed = materialize(deliveries.parse_deliveries(feed_files.where(F.col("feed").isin(*ID_PREFIX))),
-                         os.path.join(target, "parsed"))
-    judged = judge_rejected(parsed)
+    ingest.merge_sales_deliveries(raw, feed_files, target)
+    rejected = materialize(deliveries.parse_deliveries(feed_files.where(F.col("feed").isin(*ID_PREFIX)))
+                           .where("record_no > 0 and reason is not null"), os.path.join(target, "rejected"))
+    judged = judge_rejected(rejected)
     materialize(judged.where("unusable is not null").select("file_name", "feed", "record_no", "fields", "unusable"),
                 os.path.join(target, "unusable"))
     usable = judged.where("unusable is null").drop("unusable").withColumn("reason", F.lit(None).cast("string"))
-    records = parsed.where("reason is null").unionByName(usable)
-    orders, scans = (staging.stage(ingest.latest_versions(raw[f], deliveries.feed_records(records, f), f), f)
-                     for f in ID_PREFIX)
-    return materialize(marts.sales_of(orders, scans), os.path.join(target, ingest.SALES_TABLE))
+    return ingest.merge_late_records(usable, target)
 
 
 def recover_rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales rows that change when the usable records of rejected files are merged too.
 
-    The recovered table is kept until the feeds or files change, so recovering the same
-    files again changes nothing.
+    They are merged into a branch, which is kept until the feeds or files change, so
+    recovering the same files again changes nothing.
     """
-    paths = [table_path(data_dir, name) for name in (*ID_PREFIX, "feed_files")]
-    target = lasting_dir(spark, "recovered_files", data_dir, *paths)
-    after = published_table(spark, target, ingest.SALES_TABLE)
-    if after is None:
+    merge = ingest.merge_dir(spark, "sales_merge", data_dir)
+    ingest.run_sales_merge(spark, data_dir, merge)
+    target = ingest.merge_dir(spark, "recovered_files", data_dir, "feed_files")
+    branch = published_folder(spark, target)
+    if branch is None:
         run_id = uuid.uuid4().hex
-        after = recover_files({f: read_feed(spark, data_dir, f) for f in ID_PREFIX},
-                              deliveries.read_feed_files(spark, data_dir), run_folder(target, run_id))
+        branch = run_folder(target, run_id)
+        ingest.branch_merge(spark, merge, branch)
+        recover_files({f: read_feed(spark, data_dir, f) for f in ID_PREFIX},
+                      deliveries.read_feed_files(spark, data_dir), branch)
         publish(spark, target, run_id)
-    return ingest.changed_rows(ingest.incremental_sales_merge(spark, data_dir), after)
+    return ingest.merge_changes(spark, merge, branch)

@@ -102,3 +102,21 @@ def test_without_rejected_files_nothing_changes(spark, small_dir, tmp_path):
     orders, scans = (staging.stage(ingest.merged_feed_of(raw[f], good, f), f) for f in recovery.ID_PREFIX)
     after = recovery.recover_files(raw, good, str(tmp_path / "recovered"))
     assert ingest.changed_rows(marts.sales_of(orders, scans), after).isEmpty()
+
+
+def test_recovered_records_rewrite_only_their_days(spark, tmp_path):
+    rows = [(f"WEB-{n}", "a@x.org", f"2026-0{n}-01T10:00:00", "S", "1", "5.00", "web", "shipped") for n in (1, 7)]
+    raw = {"online_orders": spark.createDataFrame(rows, text_schema("online_orders")),
+           "pos_transactions": spark.createDataFrame([], text_schema("pos_transactions"))}
+    # Made up: the second record is short, so the file is rejected.
+    text = f"{ORDER_HEADER}\nWEB-7,a@x.org,2026-07-01T10:00:00,S,2,5.00,web,shipped\nWEB-8,a@x.org\n"
+    files = spark.createDataFrame([("1.csv", "online_orders", datetime(2026, 7, 2), text)], FILE)
+    merge, branch = str(tmp_path / "merge"), str(tmp_path / "branch")
+    ingest.merge_sales_deliveries(raw, files, merge)
+    ingest.branch_merge(spark, merge, branch)
+    recovery.recover_files(raw, files, branch)
+    assert_same_bag(ingest.merge_changes(spark, merge, branch).select("change", "sale_id", "quantity").collect(),
+                    [("removed", "WEB-7", 1), ("added", "WEB-7", 2)])
+    before, after = (ingest._last_batch(spark, t, ingest._read_ledger(spark, f"{t}/ledger"))[1].parts for t in (merge, branch))
+    january = ingest.SALES_TABLE, "2026-01-01"
+    assert before[january] == after[january]
