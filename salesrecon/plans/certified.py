@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesrecon.plans import checks, staging
+from salesrecon.plans.ingest import REPEATED_IDS
 from salesrecon.session import lasting_dir, materialize
 from salesrecon.sources.published import publish, run_folder
 
@@ -44,6 +45,36 @@ def judge_sales(rows: DataFrame, others: DataFrame, id_col: str, other_id: str)
         (F.col("_again"), f"{id_col} unique"), (F.col("_shared"), "sale_id unique")))
 
 
+def ids_seen_again(orders: DataFrame, scans: DataFrame, folder: str) -> DataFrame:
+    """IDs on several rows of the two feeds, with how many each has; stored in ``folder``. Only IDs are shuffled."""
+    ids = orders.select(F.col("order_id").alias("id"), F.lit(1).alias("order"), F.lit(0).alias("scan")).unionByName(
+        scans.select(F.col("txn_id").alias("id"), F.lit(0).alias("order"), F.lit(1).alias("scan")))
+    return materialize(ids.where("id is not null").groupBy("id")
+                       .agg(F.sum("order").alias("orders"), F.sum("scan").alias("scans"))
+                       .where("orders + scans > 1"), folder)
+
+
+def rows_seen_once(rows: DataFrame, id_col: str, again: DataFrame) -> DataFrame:
+    """Rows with an ID that is not in ``again``. No other row can repeat or contradict them."""
+    return rows.where(F.col(id_col).isNotNull()).join(again, id_col, "left_anti")
+
+
+def judge_feed(rows: DataFrame, others: DataFrame, id_col: str, other_id: str, again: DataFrame) -> DataFrame:
+    """``judge_sales``, with only the rows whose ID is in ``again`` brought together; few are.
+
+    ``again`` holds every ID of ``rows`` that stands on another row of either feed.
+    """
+    if again.count() <= REPEATED_IDS:
+        again = F.broadcast(again)
+    again, theirs = again.select(F.col("id").alias(id_col)), again.select(F.col("id").alias(other_id))
+    nameless = rows.where(F.col(id_col).isNull()).distinct()
+    alone = rows_seen_once(rows, id_col, again).unionByName(nameless).select(*rows.columns, _first_broken(
+        (F.col(id_col).isNull(), f"{id_col} not_null"),
+        (F.col("customer_email").isNull(), "customer_email not_null")))
+    return alone.unionByName(judge_sales(rows.join(again, id_col, "left_semi"), others.join(theirs, other_id, "left_semi"),
+                                         id_col, other_id))
+
+
 def judge_members(rows: DataFrame) -> DataFrame:
     """Distinct member rows with the constraint each breaks, if any."""
     marked = _repeated(rows.distinct(), "member_id", F.count("*"), "_again")
@@ -61,8 +92,9 @@ def certify(orders: DataFrame, scans: DataFrame, members: DataFrame, target: str
     """
     spark, run_id = orders.sparkSession, uuid.uuid4().hex
     run = run_folder(target, run_id)
-    judged = {"stg_online_orders": judge_sales(orders, scans, "order_id", "txn_id"),
-              "stg_pos_transactions": judge_sales(scans, orders, "txn_id", "order_id"),
+    again = ids_seen_again(orders, scans, os.path.join(run, "ids_seen_again"))
+    judged = {"stg_online_orders": judge_feed(orders, scans, "order_id", "txn_id", again.where("orders > 0")),
+              "stg_pos_transactions": judge_feed(scans, orders, "txn_id", "order_id", again.where("scans > 0")),
               "stg_loyalty_members": judge_members(members)}
     tables = {}
     for name, rows in judged.items():

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from salesrecon.plans import certified, staging
 from salesrecon.sources.tables import text_schema
 
@@ -37,3 +39,14 @@ def test_offending_rows_are_set_aside(spark, tmp_path):
     view = spark.newSession().table("global_temp.certified_dim_customers")
     assert {(r.customer_email, r.member_id) for r in view.collect()} == {
         ("a@example.com", "L1"), ("b@example.com", None), ("", None)}
+
+
+def test_rows_with_an_id_of_their_own_are_judged_where_they_lie(spark, tmp_path):
+    orders = staging.stage(spark.createDataFrame(ORDERS, text_schema("online_orders")), "online_orders")
+    scans = staging.stage(spark.createDataFrame(SCANS, text_schema("pos_transactions")), "pos_transactions")
+    again = certified.ids_seen_again(orders, scans, str(tmp_path / "again"))
+    assert {tuple(r) for r in again.collect()} == {("W1", 2, 0), ("W3", 2, 0), ("X1", 1, 1)}
+    ids = F.broadcast(again.select(F.col("id").alias("order_id")))
+    alone = certified.rows_seen_once(orders, "order_id", ids)
+    assert sorted(r.order_id for r in alone.collect()) == ["W2", "W4"]
+    assert "Exchange hashpartitioning" not in alone._jdf.queryExecution().toString()
